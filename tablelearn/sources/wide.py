@@ -53,7 +53,10 @@ def current_cells(cells: Column) -> Column:
 
 def scan_current_cells(rows: DataFrame) -> DataFrame:
     """One row per (row_key, family, qualifier) with its current ts and value."""
-    return rows.select("row_key", F.inline(current_cells(F.col("cells")))).select(
+    cells = rows.select("row_key", current_cells(F.col("cells")).alias("_cells"))
+    # The outer generator stops Spark from copying the cell expression into an
+    # inferred ``size(...) > 0`` filter below the projection.
+    return cells.select("row_key", F.inline_outer("_cells")).where(F.col("versions").isNotNull()).select(
         "row_key", "family", "qualifier", "ts", "value", F.col("versions").cast("int").alias("versions")
     )
 
