@@ -10,9 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = f"^{NUMBER}$"
 # An integer: optional sign and digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER = r"[+-]?[0-9]+"
+INTEGER_PATTERN = f"^{INTEGER}$"
+# The characters that Java's \s matches, stripped by trim_ws.
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -21,11 +25,17 @@ def _col(c) -> Column:
 
 def trim_ws(c) -> Column:
     """Strip leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
+def strip_trailing(c, chars: str) -> Column:
+    """Remove any run of ``chars`` at the end (SQL ``rtrim(trimStr, str)``,
+    whose first argument is the character set)."""
+    return F.call_function("rtrim", F.lit(chars), _col(c))
 
 
 def drop_trailing_commas(c) -> Column:
-    return F.regexp_replace(_col(c), r",+$", "")
+    return strip_trailing(c, ",")
 
 
 def clean_csv_line(c) -> Column:
@@ -56,6 +66,19 @@ def numbers_in(arr, start: int, stop: int) -> Column:
     return F.forall(F.slice(_col(arr), start + 1, stop - start), lambda x: x.rlike(NUMBER_PATTERN))
 
 
+def numeric_fields_pattern(count: int, head: str = NUMBER, rest_any: bool = False) -> str:
+    """A whole-line pattern: ``head``, then ``count - 1`` comma-separated
+    numbers, then (with ``rest_any``) any further fields."""
+    tail = r"(,.*)?" if rest_any else ""
+    return f"^{head}(,{NUMBER}){{{count - 1}}}{tail}$"
+
+
+def fields_as_doubles(arr, start: int, count: int) -> Column:
+    """Elements ``start .. start+count-1`` cast to double, unrolled so the
+    casts are code-generated."""
+    return F.array(*[F.get(_col(arr), i).try_cast("double") for i in range(start, start + count)])
+
+
 def to_doubles(arr) -> Column:
     return F.transform(_col(arr), lambda x: x.try_cast("double"))
 

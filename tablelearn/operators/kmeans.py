@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.hashing import keyed_hex
+from tablelearn.session import spread
 
 
 @dataclass
@@ -102,7 +103,7 @@ def lloyd(
     stops after ``max_iter`` iterations, or after an iteration in which no
     assignment changed.
     """
-    data = train.select(key, features).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread(train.select(key, features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centers = initial_centers(data, k, seed, key, features)
         dim = width or len(centers[0])
@@ -149,7 +150,7 @@ def fit_kmeans_parallel(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vec = train.select(array_to_vector(F.col(features)).alias("_vec"))
+    vec = spread(train.select(array_to_vector(F.col(features)).alias("_vec")))
     model = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="k-means||", featuresCol="_vec").fit(vec)
     return order_centers([c.tolist() for c in model.clusterCenters()])
 

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelearn.session import spread
+
 NODE_SCHEMA = T.StructType(
     [
         T.StructField("node_id", T.IntegerType(), False),
@@ -212,7 +214,7 @@ def fit_tree(
             data = train.withColumn(features, _remap(F.col(features), codes, width))
             categorical = {i: max(len(c), 2) for i, c in codes.items()}
 
-    data = as_ml_vectors(data, width, categorical, features, "_vec")
+    data = as_ml_vectors(spread(data), width, categorical, features, "_vec")
     if kind == "classifier" and num_classes is not None:
         data = data.withColumn(label, F.col(label).alias(label, metadata=label_metadata(num_classes)))
     model = est.setFeaturesCol("_vec").setLabelCol(label).fit(data)

@@ -22,6 +22,7 @@ from tablelearn.operators.postings import (
     with_row_postings,
     shard_of,
 )
+from tablelearn.operators.upsert import apply_changes, edited_rows, replace_postings
 from tablelearn.session import fresh_path, read_table
 from tablelearn.sources.sinks import write_sharded
 from tablelearn.sources.wide import extract_family, family_values, scan_current_cells
@@ -85,7 +86,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str, words: frozenset[str] | None = None) -> DataFrame:
     """(row_key, tokens) of every row of the wide table."""
-    rows = read_table(spark, folder, "wide_rows")
+    return documents_of(read_table(spark, folder, "wide_rows"), words)
+
+
+def documents_of(rows: DataFrame, words: frozenset[str] | None = None) -> DataFrame:
+    """(row_key, tokens) of ``(row_key, cells)`` rows."""
     if words is None:
         return rows.select("row_key", simple_tokens(document_text()).alias("tokens"))
     return segment_rows(rows, ["row_key"], document_text(), words)
@@ -116,6 +121,40 @@ def index_table(spark: SparkSession, folder: str, index_path: str | None = None)
     return spark.read.parquet(path).select(*POSTING_COLUMNS, "shard")
 
 
+def index_upsert(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
+    """Build the index of the snapshot, then apply the change log to it.
+
+    Only row keys with changes are re-tokenized; their postings replace the
+    old ones and all other postings are carried over. Each version goes to
+    its own folder, so a failed run never leaves a half-written index, and
+    re-applying the same changes yields the same index.
+    """
+    path = index_path or fresh_path(spark, "index")
+    words = _dictionary(spark, folder)
+    rows = read_table(spark, folder, "wide_rows")
+    base = postings(documents_of(rows, words)).withColumn("shard", shard_of(F.col("row_key")))
+    write_sharded(base, f"{path}/v0", "shard", ["token", "row_key"])
+    updated = apply_change_log(spark, f"{path}/v0", f"{path}/v1", rows, read_table(spark, folder, "wide_changes"), words)
+    return updated.select(*POSTING_COLUMNS)
+
+
+def apply_change_log(
+    spark: SparkSession,
+    index_in: str,
+    index_out: str,
+    rows: DataFrame,
+    changes: DataFrame,
+    words: frozenset[str] | None,
+) -> DataFrame:
+    """Write to ``index_out`` the index at ``index_in`` with the changed
+    keys' postings rebuilt from ``rows`` plus ``changes``; return it."""
+    index = spark.read.parquet(index_in)
+    changed = edited_rows(rows, changes)
+    fresh = postings(documents_of(changed, words)).withColumn("shard", shard_of(F.col("row_key")))
+    write_sharded(replace_postings(index, changed, fresh), index_out, "shard", ["token", "row_key"])
+    return spark.read.parquet(index_out)
+
+
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     words = _dictionary(spark, folder)
     return document_frequency(postings(documents(spark, folder, words)))

@@ -44,3 +44,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the input has fewer
+    partitions than cores (a single-row-group file reads as one task).
+
+    Used before iterative fits, which rescan their input many times. A
+    large input already has many partitions and is returned unchanged, so
+    the extra shuffle only happens where it is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.text import all_numbers, to_doubles
+from tablelearn.functions.text import NUMBER, to_doubles
+
+# Every tab-separated field empty or a number, checked on the whole line.
+_ALL_FIELDS_NUMERIC = f"^({NUMBER})?(\t({NUMBER})?)*$"
 
 CENSUS_WIDTH = 24
 
@@ -26,8 +29,9 @@ def parse_census_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     Lines with no fields are skipped. ``not_a_number`` marks any other field;
     with ``width`` set, ``width`` marks a line of another length.
     """
-    p = lines.select("line_no", "line", _fields().alias("_f")).where(F.size("_f") > 0)
-    reason = F.when(~all_numbers("_f"), F.lit("not_a_number"))
+    replaced = F.regexp_replace("line", "P", "111")
+    p = lines.select("line_no", "line", replaced.alias("_r"), _fields().alias("_f")).where(F.size("_f") > 0)
+    reason = F.when(~F.col("_r").rlike(_ALL_FIELDS_NUMERIC), F.lit("not_a_number"))
     if width is not None:
         reason = reason.when(F.size("_f") != width, F.lit("width"))
     reason = reason.otherwise(F.lit(None).cast("string"))
@@ -46,7 +50,7 @@ def width_profile(lines: DataFrame) -> DataFrame:
     return (
         lines.select(
             F.size(f).alias("width"),
-            all_numbers(f).alias("valid"),
+            F.regexp_replace("line", "P", "111").rlike(_ALL_FIELDS_NUMERIC).alias("valid"),
             F.col("line").contains("P").alias("has_p"),
         )
         .groupBy("width", "valid")

@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.text import (
-    all_numbers,
+    INTEGER,
+    NUMBER,
     clean_csv_line,
+    fields_as_doubles,
     is_integer,
     is_whole_in_range,
-    numbers_in,
+    numeric_fields_pattern,
     split_fields,
+    strip_trailing,
     to_doubles,
     trim_ws,
 )
@@ -37,13 +40,15 @@ BANDS_CLASSES = 8
 
 
 def _prepare(lines: DataFrame, key: str = "line_no") -> DataFrame:
-    """Add the cleaned text, its fields and a blank-line flag."""
-    clean = clean_csv_line("line")
-    return lines.select(
-        F.col(key),
-        F.col("line"),
-        (trim_ws("line") == "").alias("_blank"),
-        split_fields(clean).alias("_fields"),
+    """Add the cleaned text, its fields and a blank-line flag.
+
+    Blank lines are dropped here, so every reader skips them silently.
+    """
+    return (
+        lines.select(F.col(key), F.col("line"), trim_ws("line").alias("_trimmed"))
+        .where(F.col("_trimmed") != "")
+        .select(key, "line", strip_trailing(F.col("_trimmed"), ",").alias("_clean"))
+        .select(key, "line", "_clean", split_fields("_clean").alias("_fields"))
     )
 
 
@@ -76,20 +81,19 @@ def parse_numeric_lines(lines: DataFrame) -> DataFrame:
     Valid when there are at least two fields and all are numbers. Blank lines
     are dropped; no width or category is imposed.
     """
-    p = _prepare(lines).where(~F.col("_blank"))
+    p = _prepare(lines)
     reason = _first_failure(
         [
             ("field_count", F.size("_fields") < 2),
-            ("not_a_number", ~all_numbers("_fields")),
+            ("not_a_number", ~F.col("_clean").rlike(f"^{NUMBER}(,{NUMBER})*$")),
         ]
     )
-    doubles = to_doubles("_fields")
     return p.select(
         "line_no",
         "line",
         reason.alias("reason"),
-        F.when(reason.isNull(), F.get(doubles, 0)).alias("label"),
-        F.when(reason.isNull(), F.slice(doubles, 2, F.size(doubles) - 1)).alias("features"),
+        F.when(reason.isNull(), F.get(F.col("_fields"), 0).try_cast("double")).alias("label"),
+        F.when(reason.isNull(), to_doubles(F.slice("_fields", 2, F.size("_fields") - 1))).alias("features"),
     )
 
 
@@ -100,13 +104,12 @@ def parse_history_lines(lines: DataFrame, categorical: dict[int, int] | None = N
     order: ``field_count``, ``not_a_number``, ``bad_category``.
     """
     categorical = HISTORY_CATEGORICAL if categorical is None else categorical
-    p = _prepare(lines).where(~F.col("_blank"))
-    doubles = to_doubles("_fields")
-    features = F.slice(doubles, 2, HISTORY_WIDTH)
+    p = _prepare(lines)
+    features = fields_as_doubles("_fields", 1, HISTORY_WIDTH)
     reason = _first_failure(
         [
             ("field_count", F.size("_fields") != HISTORY_WIDTH + 1),
-            ("not_a_number", ~all_numbers("_fields")),
+            ("not_a_number", ~F.col("_clean").rlike(numeric_fields_pattern(HISTORY_WIDTH + 1))),
             ("bad_category", _category_failure(features, categorical)),
         ]
     )
@@ -114,7 +117,7 @@ def parse_history_lines(lines: DataFrame, categorical: dict[int, int] | None = N
         "line_no",
         "line",
         reason.alias("reason"),
-        F.when(reason.isNull(), F.get(doubles, 0)).alias("label"),
+        F.when(reason.isNull(), F.get(F.col("_fields"), 0).try_cast("double")).alias("label"),
         F.when(reason.isNull(), features).alias("features"),
     )
 
@@ -127,15 +130,19 @@ def parse_binary_lines(lines: DataFrame, require_nonnegative: bool = False) -> D
     With ``require_nonnegative`` a negative feature is a ``negative_feature``
     rejection, as naive Bayes needs.
     """
-    p = _prepare(lines).where(~F.col("_blank"))
-    features = to_doubles(F.slice("_fields", 2, HISTORY_WIDTH))
+    p = _prepare(lines)
+    features = fields_as_doubles("_fields", 1, HISTORY_WIDTH)
     checks = [
         ("field_count", F.size("_fields") < HISTORY_WIDTH + 1),
         ("bad_flag", ~is_integer(F.get(F.col("_fields"), 0))),
-        ("not_a_number", ~numbers_in("_fields", 1, HISTORY_WIDTH + 1)),
+        ("not_a_number", ~F.col("_clean").rlike(numeric_fields_pattern(HISTORY_WIDTH + 1, INTEGER, rest_any=True))),
     ]
     if require_nonnegative:
-        checks.append(("negative_feature", ~F.forall(features, lambda x: (x >= 0) & ~F.isnan(x))))
+        nonneg = F.lit(True)
+        for j in range(HISTORY_WIDTH):
+            x = F.get(features, j)
+            nonneg = nonneg & (x >= 0) & ~F.isnan(x)
+        checks.append(("negative_feature", ~nonneg))
     reason = _first_failure(checks)
     flag = F.get(F.col("_fields"), 0).try_cast("double")
     return p.select(
@@ -152,7 +159,7 @@ def binarize_flags(lines: DataFrame, positive: int = 1) -> DataFrame:
 
     Only field 0 is read; a line whose flag is not an integer is skipped.
     """
-    p = _prepare(lines).where(~F.col("_blank"))
+    p = _prepare(lines)
     head = F.get(F.col("_fields"), 0)
     return p.where(is_integer(head)).select(
         "line_no",
@@ -164,14 +171,14 @@ def binarize_flags(lines: DataFrame, positive: int = 1) -> DataFrame:
 def parse_band_lines(lines: DataFrame, categorical: dict[int, int] | None = None) -> DataFrame:
     """Delay-band history: exactly 12 numbers, a class 0-7, then 11 features."""
     categorical = BANDS_CATEGORICAL if categorical is None else categorical
-    p = _prepare(lines).where(~F.col("_blank"))
-    doubles = to_doubles("_fields")
-    features = F.slice(doubles, 2, BANDS_WIDTH)
+    p = _prepare(lines)
+    features = fields_as_doubles("_fields", 1, BANDS_WIDTH)
+    label = F.get(F.col("_fields"), 0).try_cast("double")
     reason = _first_failure(
         [
             ("field_count", F.size("_fields") != BANDS_WIDTH + 1),
-            ("not_a_number", ~all_numbers("_fields")),
-            ("bad_label", ~is_whole_in_range(F.get(doubles, 0), 0, BANDS_CLASSES)),
+            ("not_a_number", ~F.col("_clean").rlike(numeric_fields_pattern(BANDS_WIDTH + 1))),
+            ("bad_label", ~is_whole_in_range(label, 0, BANDS_CLASSES)),
             ("bad_category", _category_failure(features, categorical)),
         ]
     )
@@ -179,19 +186,19 @@ def parse_band_lines(lines: DataFrame, categorical: dict[int, int] | None = None
         "line_no",
         "line",
         reason.alias("reason"),
-        F.when(reason.isNull(), F.get(doubles, 0)).alias("label"),
+        F.when(reason.isNull(), label).alias("label"),
         F.when(reason.isNull(), features).alias("features"),
     )
 
 
 def parse_schedule_lines(lines: DataFrame) -> DataFrame:
     """Scheduled flights: a string id kept verbatim, then ten numbers."""
-    p = _prepare(lines).where(~F.col("_blank"))
+    p = _prepare(lines)
     reason = _first_failure(
         [
             ("field_count", F.size("_fields") != HISTORY_WIDTH + 1),
             ("empty_id", F.get(F.col("_fields"), 0) == ""),
-            ("not_a_number", ~numbers_in("_fields", 1, HISTORY_WIDTH + 1)),
+            ("not_a_number", ~F.col("_clean").rlike(numeric_fields_pattern(HISTORY_WIDTH + 1, "[^,]*"))),
         ]
     )
     return p.select(
@@ -199,7 +206,7 @@ def parse_schedule_lines(lines: DataFrame) -> DataFrame:
         "line",
         reason.alias("reason"),
         F.when(reason.isNull(), F.get(F.col("_fields"), 0)).alias("id"),
-        F.when(reason.isNull(), to_doubles(F.slice("_fields", 2, HISTORY_WIDTH))).alias("features"),
+        F.when(reason.isNull(), fields_as_doubles("_fields", 1, HISTORY_WIDTH)).alias("features"),
     )
 
 
@@ -209,9 +216,9 @@ def categorical_violations(lines: DataFrame, categorical: dict[int, int] | None
     Only lines of exactly 11 numbers are checked; one output row per bad value.
     """
     categorical = HISTORY_CATEGORICAL if categorical is None else categorical
-    p = _prepare(lines).where(~F.col("_blank"))
-    p = p.where((F.size("_fields") == HISTORY_WIDTH + 1) & all_numbers("_fields"))
-    features = F.slice(to_doubles("_fields"), 2, HISTORY_WIDTH)
+    p = _prepare(lines)
+    p = p.where(F.col("_clean").rlike(numeric_fields_pattern(HISTORY_WIDTH + 1)))
+    features = fields_as_doubles("_fields", 1, HISTORY_WIDTH)
     checks = F.array(
         *[
             F.struct(

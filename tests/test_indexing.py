@@ -133,3 +133,50 @@ def test_index_table_and_frequencies(spark, sf01):
 
 def test_cut_run_prefers_longest():
     assert cut_run("甲乙丙丁", frozenset({"甲乙", "甲乙丙", "丙丁"}), 3) == ["甲乙丙", "丁"]
+
+
+def test_index_upsert_equals_rebuild(spark, sf01):
+    from tablelearn.operators.upsert import apply_changes
+    from tablelearn.session import fresh_path, read_table
+
+    got = jobs.index_upsert(spark, sf01)
+    words = jobs._dictionary(spark, sf01)
+    edited = apply_changes(read_table(spark, sf01, "wide_rows"), read_table(spark, sf01, "wide_changes"))
+    rebuilt = postings(jobs.documents_of(edited, words))
+    assert got.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(got).count() == 0
+    # Applying the same changes again to the updated index changes nothing.
+    path = fresh_path(spark, "upsert-twice")
+    got.withColumn("shard", F.lit(0)).write.parquet(path + "/a")
+    again = jobs.apply_change_log(
+        spark, path + "/a", path + "/b", read_table(spark, sf01, "wide_rows"), read_table(spark, sf01, "wide_changes"), words
+    ).select(*got.columns)
+    assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+
+
+def test_change_rules(spark):
+    from tablelearn.operators.upsert import apply_changes
+
+    schema = "row_key string, cells array<struct<family:string,qualifier:string,ts:timestamp,value:string>>"
+    rows = spark.createDataFrame(
+        [("a", [("f", "q1", dt(1), "old")]), ("b", [("f", "q1", dt(1), "keep")])], schema
+    )
+    changes = spark.createDataFrame(
+        [
+            (1, "a", "put", dt(5), [("f", "q1", dt(5), "p5")]),
+            (2, "a", "delete", dt(7), []),
+            (3, "a", "put", dt(6), [("f", "q2", dt(6), "p6")]),
+            (4, "a", "put", dt(8), [("f", "q3", dt(8), "p8")]),
+            (5, "a", "put", dt(5), [("f", "q1", dt(5), "p5")]),
+            (6, "c", "put", dt(9), [("f", "q1", dt(9), "new")]),
+        ],
+        "change_id bigint, row_key string, op string, ts timestamp, "
+        "cells array<struct<family:string,qualifier:string,ts:timestamp,value:string>>",
+    )
+    got = {r.row_key: sorted(c.value for c in r.cells) for r in apply_changes(rows, changes).collect()}
+    assert got == {"a": ["p8"], "b": ["keep"], "c": ["new"]}
+
+
+def dt(second):
+    import datetime
+
+    return datetime.datetime(2026, 3, 1, 0, 0, second)
