@@ -155,6 +155,19 @@ def apply_change_log(
     return spark.read.parquet(index_out)
 
 
+def index_live_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Index the snapshot, then consume the change table as a stream (a
+    file per micro-batch) and return the index once the stream has caught
+    up. Rerunning with the same ``root`` resumes from its checkpoint."""
+    from tablelearn.streaming.bots import log_stream
+    from tablelearn.streaming.index import IndexStream
+
+    root = root or fresh_path(spark, "index-stream")
+    stream = IndexStream(spark, root, read_table(spark, folder, "wide_rows"), _dictionary(spark, folder))
+    stream.start(log_stream(spark, folder, "wide_changes"), f"{root}/checkpoint").awaitTermination()
+    return stream.result()
+
+
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     words = _dictionary(spark, folder)
     return document_frequency(postings(documents(spark, folder, words)))

@@ -94,6 +94,20 @@ def write_flagged_events(spark: SparkSession, folder: str, output_path: str | No
     return read_text_lines(spark, path, "line")
 
 
+def detect_bots_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The bot filter run as a stream over the log, a file per micro-batch,
+    with a 6-hour lateness allowance; returns the flagged events once the
+    input is exhausted. Rerunning with the same ``root`` resumes from its
+    checkpoint."""
+    from tablelearn.streaming.bots import BotStream, log_stream
+
+    root = root or fresh_path(spark, "bot-stream")
+    stream = BotStream(spark, root)
+    stream.start(log_stream(spark, folder), f"{root}/checkpoint").awaitTermination()
+    stream.finish()
+    return stream.result()
+
+
 # --- Reference SQL (DuckDB dialect) -------------------------------------
 
 EVENTS_SQL = r"""
