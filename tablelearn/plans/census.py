@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import kmeans as km
 from tablelearn.operators.sampling import with_split
-from tablelearn.session import fresh_path, read_table
+from tablelearn.session import fresh_path, read_lines
 from tablelearn.sources.census import CENSUS_WIDTH, parse_census_lines, width_profile
 from tablelearn.sources.flights import rejected_rows, valid_rows
 
@@ -28,7 +28,7 @@ K_RANGE = range(2, 9)
 
 
 def census_rows(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_census_lines(read_table(spark, folder, "census_records"), width=CENSUS_WIDTH)
+    parsed = parse_census_lines(read_lines(spark, folder, "census_records"), width=CENSUS_WIDTH)
     return with_split(valid_rows(parsed).drop("line", "width"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
@@ -38,12 +38,12 @@ def _train(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_census_records(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_census_lines(read_table(spark, folder, "census_records"))
+    parsed = parse_census_lines(read_lines(spark, folder, "census_records"))
     return valid_rows(parsed).select("line_no", "features", "width")
 
 
 def census_width_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return width_profile(read_table(spark, folder, "census_records"))
+    return width_profile(read_lines(spark, folder, "census_records"))
 
 
 def _lloyd_centers(spark: SparkSession, folder: str, k: int = K) -> tuple[DataFrame, DataFrame, km.KMeansResult]:
@@ -105,7 +105,7 @@ def cluster_records(
     """The full job: quarantine bad lines, fit 5 centres (k-means|| start)
     on 90% of rows, save the centre table, report the training cost
     (printed) and assign each held-out record."""
-    parsed = parse_census_lines(read_table(spark, folder, "census_records"), width=CENSUS_WIDTH)
+    parsed = parse_census_lines(read_lines(spark, folder, "census_records"), width=CENSUS_WIDTH)
     rejected_rows(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "census-rejects"))
     rows = with_split(valid_rows(parsed).drop("line", "width"), fraction=TRAIN_FRACTION, seed=SEED)
     train = rows.where(F.col("split") == "train")

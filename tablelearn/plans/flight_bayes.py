@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators import metrics
 from tablelearn.operators import naive_bayes as nb
 from tablelearn.operators.sampling import with_split
-from tablelearn.session import fresh_path, read_table
+from tablelearn.session import fresh_path, read_lines
 from tablelearn.sources.flights import parse_binary_lines, rejected_rows, valid_rows
 
 WIDTH = 10
@@ -27,7 +27,7 @@ SEED = 11
 
 def bayes_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Valid rows for naive Bayes (non-negative features) with their split."""
-    parsed = parse_binary_lines(read_table(spark, folder, "flight_history"), require_nonnegative=True)
+    parsed = parse_binary_lines(read_lines(spark, folder, "flight_history"), require_nonnegative=True)
     return with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
@@ -44,19 +44,19 @@ def scored_test_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_binary_history(spark: SparkSession, folder: str) -> DataFrame:
     """Flight history as a 0/1 'delayed' label and ten features."""
-    parsed = parse_binary_lines(read_table(spark, folder, "flight_history"))
+    parsed = parse_binary_lines(read_lines(spark, folder, "flight_history"))
     return valid_rows(parsed).select("line_no", "label", "features")
 
 
 def binarize_delay_flag(spark: SparkSession, folder: str) -> DataFrame:
     from tablelearn.sources.flights import binarize_flags
 
-    return binarize_flags(read_table(spark, folder, "flight_history"))
+    return binarize_flags(read_lines(spark, folder, "flight_history"))
 
 
 def require_nonnegative(spark: SparkSession, folder: str) -> DataFrame:
     """How many parsed rows would make naive Bayes training fail."""
-    parsed = parse_binary_lines(read_table(spark, folder, "flight_history"))
+    parsed = parse_binary_lines(read_lines(spark, folder, "flight_history"))
     return nb.require_nonnegative(valid_rows(parsed), width=WIDTH)
 
 
@@ -152,7 +152,7 @@ def delay_naive_bayes(
     Returns one row per test line with label, prediction, class index, log
     score and posterior probability. The accuracy is logged to stdout.
     """
-    lines = read_table(spark, folder, "flight_history")
+    lines = read_lines(spark, folder, "flight_history")
     parsed = parse_binary_lines(lines, require_nonnegative=True)
     rejected_rows(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "nb-rejects"))
     rows = with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)

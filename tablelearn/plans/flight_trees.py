@@ -20,7 +20,7 @@ from tablelearn.operators import metrics
 from tablelearn.operators import trees
 from tablelearn.operators.sampling import bernoulli_sample, with_split
 from tablelearn.plans.flight_bayes import FLIGHT_FIELDS_SQL, NUMBER_RE
-from tablelearn.session import fresh_path, read_table
+from tablelearn.session import fresh_path, read_lines, read_table
 from tablelearn.sources.flights import (
     BANDS_CATEGORICAL,
     BANDS_CLASSES,
@@ -50,7 +50,7 @@ THRESHOLD = 0.8
 
 
 def history_rows(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_history_lines(read_table(spark, folder, "flight_history"))
+    parsed = parse_history_lines(read_lines(spark, folder, "flight_history"))
     return with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
@@ -84,12 +84,12 @@ def scored_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_flight_history(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_numeric_lines(read_table(spark, folder, "flight_history"))
+    parsed = parse_numeric_lines(read_lines(spark, folder, "flight_history"))
     return valid_rows(parsed).select("line_no", "label", "features")
 
 
 def parse_flight_bands(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_band_lines(read_table(spark, folder, "flight_bands"))
+    parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
     return valid_rows(parsed).select("line_no", "label", "features")
 
 
@@ -98,22 +98,22 @@ def parse_flight_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_rows(parse_history_lines(read_table(spark, folder, "flight_history")))
+    return rejected_rows(parse_history_lines(read_lines(spark, folder, "flight_history")))
 
 
 def check_categorical_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return categorical_violations(read_table(spark, folder, "flight_history"))
+    return categorical_violations(read_lines(spark, folder, "flight_history"))
 
 
 def seeded_split(spark: SparkSession, folder: str) -> DataFrame:
     from tablelearn.operators.sampling import split_draws
 
-    return split_draws(read_table(spark, folder, "flight_history"), fraction=TRAIN_FRACTION, seed=SEED)
+    return split_draws(read_lines(spark, folder, "flight_history"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
 def bernoulli_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible sample of valid history rows, kept with a fixed probability."""
-    rows = valid_rows(parse_history_lines(read_table(spark, folder, "flight_history")))
+    rows = valid_rows(parse_history_lines(read_lines(spark, folder, "flight_history")))
     return bernoulli_sample(rows, SAMPLE_FRACTION, seed=SEED).select("line_no", "label", "features")
 
 
@@ -209,7 +209,7 @@ def delay_forecast(
     """The full job: quarantine bad history and schedule lines, train on 80%
     of history, score the schedule, save the scores as text, and report
     train and test MSE (printed)."""
-    history = parse_history_lines(read_table(spark, folder, "flight_history"))
+    history = parse_history_lines(read_lines(spark, folder, "flight_history"))
     schedule = parse_schedule_lines(read_table(spark, folder, "flight_schedule"))
     rejects = rejected_rows(history).withColumn("source", F.lit("flight_history")).unionByName(
         rejected_rows(schedule).withColumn("source", F.lit("flight_schedule"))
@@ -237,7 +237,7 @@ def write_schedule_predictions(spark: SparkSession, folder: str, output_path: st
 
 
 def delay_holdout_report(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    history = parse_history_lines(read_table(spark, folder, "flight_history"))
+    history = parse_history_lines(read_lines(spark, folder, "flight_history"))
     rejected_rows(history).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "holdout-rejects"))
     rows = with_split(valid_rows(history).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
     tree = fit_delay_tree(spark, rows)
@@ -260,7 +260,7 @@ def delay_full_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def band_rows(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_band_lines(read_table(spark, folder, "flight_bands"))
+    parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
     return with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
@@ -283,7 +283,7 @@ def tree_train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_multiclass(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
-    parsed = parse_band_lines(read_table(spark, folder, "flight_bands"))
+    parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
     rejected_rows(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "band-rejects"))
     rows = with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
     tree = fit_band_tree(spark, rows)
@@ -314,7 +314,7 @@ def libsvm_classification(
 
     if impurity not in ("gini", "entropy"):
         raise ValueError(f"impurity must be 'gini' or 'entropy', not {impurity!r}")
-    parsed = parse_libsvm_lines(read_table(spark, folder, "libsvm_examples"), integer_label=True)
+    parsed = parse_libsvm_lines(read_lines(spark, folder, "libsvm_examples"), integer_label=True)
     rejected_rows(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "libsvm-rejects"))
     valid = with_common_size(valid_rows(parsed))
     size = valid.select(F.max("size")).first()[0] or 0
@@ -349,7 +349,7 @@ def libsvm_classification(
 
 
 def parse_libsvm(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_libsvm_lines(read_table(spark, folder, "libsvm_examples"))
+    parsed = parse_libsvm_lines(read_lines(spark, folder, "libsvm_examples"))
     return with_common_size(valid_rows(parsed))
 
 

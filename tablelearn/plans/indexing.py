@@ -23,7 +23,7 @@ from tablelearn.operators.postings import (
     shard_of,
 )
 from tablelearn.operators.upsert import apply_changes, edited_rows, replace_postings
-from tablelearn.session import fresh_path, read_table
+from tablelearn.session import fresh_path, read_lines, read_table
 from tablelearn.sources.sinks import write_sharded
 from tablelearn.sources.wide import extract_family, family_values, scan_current_cells
 
@@ -36,16 +36,16 @@ def document_text(cells_col: str = "cells", family: str = FAMILY):
 
 
 def scan_wide_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_current_cells(read_table(spark, folder, "wide_rows"))
+    return scan_current_cells(read_lines(spark, folder, "wide_rows"))
 
 
 def extract_family_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return extract_family(read_table(spark, folder, "wide_rows"), FAMILY)
+    return extract_family(read_lines(spark, folder, "wide_rows"), FAMILY)
 
 
 def segment_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every text, one Han character per token."""
-    texts = read_table(spark, folder, "segment_texts")
+    texts = read_lines(spark, folder, "segment_texts")
     return texts.select("text_id", simple_tokens("text").alias("tokens"))
 
 
@@ -56,7 +56,7 @@ def _dictionary(spark: SparkSession, folder: str) -> frozenset[str]:
 def segment_with_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every text, Chinese cut by longest dictionary match."""
     words = _dictionary(spark, folder)
-    texts = read_table(spark, folder, "segment_texts")
+    texts = read_lines(spark, folder, "segment_texts")
     return segment_rows(texts, ["text_id"], F.col("text"), words)
 
 
@@ -86,7 +86,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str, words: frozenset[str] | None = None) -> DataFrame:
     """(row_key, tokens) of every row of the wide table."""
-    return documents_of(read_table(spark, folder, "wide_rows"), words)
+    return documents_of(read_lines(spark, folder, "wide_rows"), words)
 
 
 def documents_of(rows: DataFrame, words: frozenset[str] | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def index_upsert(spark: SparkSession, folder: str, index_path: str | None = None
     """
     path = index_path or fresh_path(spark, "index")
     words = _dictionary(spark, folder)
-    rows = read_table(spark, folder, "wide_rows")
+    rows = read_lines(spark, folder, "wide_rows")
     base = postings(documents_of(rows, words)).withColumn("shard", shard_of(F.col("row_key")))
     write_sharded(base, f"{path}/v0", "shard", ["token", "row_key"])
     updated = apply_change_log(spark, f"{path}/v0", f"{path}/v1", rows, read_table(spark, folder, "wide_changes"), words)
@@ -163,7 +163,7 @@ def index_live_updates(spark: SparkSession, folder: str, root: str | None = None
     from tablelearn.streaming.index import IndexStream
 
     root = root or fresh_path(spark, "index-stream")
-    stream = IndexStream(spark, root, read_table(spark, folder, "wide_rows"), _dictionary(spark, folder))
+    stream = IndexStream(spark, root, read_lines(spark, folder, "wide_rows"), _dictionary(spark, folder))
     stream.start(log_stream(spark, folder, "wide_changes"), f"{root}/checkpoint").awaitTermination()
     return stream.result()
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import bots
-from tablelearn.session import fresh_path, read_table
+from tablelearn.session import fresh_path, read_lines
 from tablelearn.sources.sinks import read_text_lines, write_text_lines
 from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_events
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_events(parse_event_lines(read_table(spark, folder, "web_log")))
+    return valid_events(parse_event_lines(read_lines(spark, folder, "web_log")))
 
 
 def parse_web_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_web_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def web_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that cannot become events, with the first reason."""
-    return rejected_events(parse_event_lines(read_table(spark, folder, "web_log")))
+    return rejected_events(parse_event_lines(read_lines(spark, folder, "web_log")))
 
 
 def event_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def bot_flags_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bot_flags_adjacent(spark: SparkSession, folder: str) -> DataFrame:
-    log = read_table(spark, folder, "web_log")
+    log = read_lines(spark, folder, "web_log")
     ev = valid_events(parse_event_lines(log))
     f = bots.flag_events_adjacent(log.select("seq"), ev)
     return f.where("is_bot").select("seq", "uid", "ts", "action", "gap_ms")
@@ -75,7 +75,7 @@ def detect_bots(
 ) -> DataFrame:
     """The full job: quarantine bad lines, flag events, write the flagged
     lines as text (one per line) and return the flagged events."""
-    parsed = parse_event_lines(read_table(spark, folder, "web_log"))
+    parsed = parse_event_lines(read_lines(spark, folder, "web_log"))
     rejected_events(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "weblog-rejects"))
     flagged = (
         bots.flag_events(valid_events(parsed))

@@ -58,3 +58,9 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a raw-text table for per-line parsing, spread over the cores
+    when the file has fewer splits than the cluster has cores."""
+    return spread(read_table(spark, folder, name))
