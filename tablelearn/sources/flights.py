@@ -60,6 +60,23 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def _staged(p: DataFrame, key: str, values: dict[str, Column], checks, outputs: dict[str, str]) -> DataFrame:
+    """Project in stages so each expensive value is computed once per line.
+
+    ``values`` are computed first; ``checks`` (name, condition) may refer to
+    them by name and give ``reason``; each output ``name -> value`` is then
+    the value where the line is valid, else null. Because every stage refers
+    to the previous one by attribute, the optimizer keeps the stages apart
+    instead of copying the checks into each output column.
+    """
+    with_values = p.select(key, "line", "_clean", "_fields", *[v.alias(k) for k, v in values.items()])
+    with_reason = with_values.select("*", _first_failure(checks).alias("reason"))
+    valid = F.col("reason").isNull()
+    return with_reason.select(
+        key, "line", "reason", *[F.when(valid, F.col(src)).alias(name) for name, src in outputs.items()]
+    )
+
+
 def _category_failure(features: Column, categorical: dict[int, int]) -> Column:
     bad = F.lit(False)
     for idx, arity in categorical.items():
@@ -81,19 +98,18 @@ def parse_numeric_lines(lines: DataFrame) -> DataFrame:
     Valid when there are at least two fields and all are numbers. Blank lines
     are dropped; no width or category is imposed.
     """
-    p = _prepare(lines)
-    reason = _first_failure(
+    return _staged(
+        _prepare(lines),
+        "line_no",
+        {
+            "_label": F.get(F.col("_fields"), 0).try_cast("double"),
+            "_x": to_doubles(F.slice("_fields", 2, F.greatest(F.size("_fields") - 1, F.lit(0)))),
+        },
         [
             ("field_count", F.size("_fields") < 2),
             ("not_a_number", ~F.col("_clean").rlike(f"^{NUMBER}(,{NUMBER})*$")),
-        ]
-    )
-    return p.select(
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.get(F.col("_fields"), 0).try_cast("double")).alias("label"),
-        F.when(reason.isNull(), to_doubles(F.slice("_fields", 2, F.size("_fields") - 1))).alias("features"),
+        ],
+        {"label": "_label", "features": "_x"},
     )
 
 
@@ -104,21 +120,19 @@ def parse_history_lines(lines: DataFrame, categorical: dict[int, int] | None = N
     order: ``field_count``, ``not_a_number``, ``bad_category``.
     """
     categorical = HISTORY_CATEGORICAL if categorical is None else categorical
-    p = _prepare(lines)
-    features = fields_as_doubles("_fields", 1, HISTORY_WIDTH)
-    reason = _first_failure(
+    return _staged(
+        _prepare(lines),
+        "line_no",
+        {
+            "_label": F.get(F.col("_fields"), 0).try_cast("double"),
+            "_x": fields_as_doubles("_fields", 1, HISTORY_WIDTH),
+        },
         [
             ("field_count", F.size("_fields") != HISTORY_WIDTH + 1),
             ("not_a_number", ~F.col("_clean").rlike(numeric_fields_pattern(HISTORY_WIDTH + 1))),
-            ("bad_category", _category_failure(features, categorical)),
-        ]
-    )
-    return p.select(
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.get(F.col("_fields"), 0).try_cast("double")).alias("label"),
-        F.when(reason.isNull(), features).alias("features"),
+            ("bad_category", _category_failure(F.col("_x"), categorical)),
+        ],
+        {"label": "_label", "features": "_x"},
     )
 
 
@@ -130,8 +144,7 @@ def parse_binary_lines(lines: DataFrame, require_nonnegative: bool = False) -> D
     With ``require_nonnegative`` a negative feature is a ``negative_feature``
     rejection, as naive Bayes needs.
     """
-    p = _prepare(lines)
-    features = fields_as_doubles("_fields", 1, HISTORY_WIDTH)
+    flag = F.get(F.col("_fields"), 0).try_cast("double")
     checks = [
         ("field_count", F.size("_fields") < HISTORY_WIDTH + 1),
         ("bad_flag", ~is_integer(F.get(F.col("_fields"), 0))),
@@ -140,17 +153,18 @@ def parse_binary_lines(lines: DataFrame, require_nonnegative: bool = False) -> D
     if require_nonnegative:
         nonneg = F.lit(True)
         for j in range(HISTORY_WIDTH):
-            x = F.get(features, j)
+            x = F.get(F.col("_x"), j)
             nonneg = nonneg & (x >= 0) & ~F.isnan(x)
         checks.append(("negative_feature", ~nonneg))
-    reason = _first_failure(checks)
-    flag = F.get(F.col("_fields"), 0).try_cast("double")
-    return p.select(
+    return _staged(
+        _prepare(lines),
         "line_no",
-        "line",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.when(flag == 1, 1.0).otherwise(0.0)).alias("label"),
-        F.when(reason.isNull(), features).alias("features"),
+        {
+            "_label": F.when(flag == 1, 1.0).otherwise(0.0),
+            "_x": fields_as_doubles("_fields", 1, HISTORY_WIDTH),
+        },
+        checks,
+        {"label": "_label", "features": "_x"},
     )
 
 
@@ -171,42 +185,35 @@ def binarize_flags(lines: DataFrame, positive: int = 1) -> DataFrame:
 def parse_band_lines(lines: DataFrame, categorical: dict[int, int] | None = None) -> DataFrame:
     """Delay-band history: exactly 12 numbers, a class 0-7, then 11 features."""
     categorical = BANDS_CATEGORICAL if categorical is None else categorical
-    p = _prepare(lines)
-    features = fields_as_doubles("_fields", 1, BANDS_WIDTH)
-    label = F.get(F.col("_fields"), 0).try_cast("double")
-    reason = _first_failure(
+    return _staged(
+        _prepare(lines),
+        "line_no",
+        {
+            "_label": F.get(F.col("_fields"), 0).try_cast("double"),
+            "_x": fields_as_doubles("_fields", 1, BANDS_WIDTH),
+        },
         [
             ("field_count", F.size("_fields") != BANDS_WIDTH + 1),
             ("not_a_number", ~F.col("_clean").rlike(numeric_fields_pattern(BANDS_WIDTH + 1))),
-            ("bad_label", ~is_whole_in_range(label, 0, BANDS_CLASSES)),
-            ("bad_category", _category_failure(features, categorical)),
-        ]
-    )
-    return p.select(
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        F.when(reason.isNull(), label).alias("label"),
-        F.when(reason.isNull(), features).alias("features"),
+            ("bad_label", ~is_whole_in_range(F.col("_label"), 0, BANDS_CLASSES)),
+            ("bad_category", _category_failure(F.col("_x"), categorical)),
+        ],
+        {"label": "_label", "features": "_x"},
     )
 
 
 def parse_schedule_lines(lines: DataFrame) -> DataFrame:
     """Scheduled flights: a string id kept verbatim, then ten numbers."""
-    p = _prepare(lines)
-    reason = _first_failure(
+    return _staged(
+        _prepare(lines),
+        "line_no",
+        {"_id": F.get(F.col("_fields"), 0), "_x": fields_as_doubles("_fields", 1, HISTORY_WIDTH)},
         [
             ("field_count", F.size("_fields") != HISTORY_WIDTH + 1),
-            ("empty_id", F.get(F.col("_fields"), 0) == ""),
+            ("empty_id", F.col("_id") == ""),
             ("not_a_number", ~F.col("_clean").rlike(numeric_fields_pattern(HISTORY_WIDTH + 1, "[^,]*"))),
-        ]
-    )
-    return p.select(
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.get(F.col("_fields"), 0)).alias("id"),
-        F.when(reason.isNull(), fields_as_doubles("_fields", 1, HISTORY_WIDTH)).alias("features"),
+        ],
+        {"id": "_id", "features": "_x"},
     )
 
 
