@@ -55,13 +55,21 @@ def token_runs(text) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(RUN_PATTERN), 0)
 
 
-def load_dictionary(words: DataFrame, column: str = "word", limit: int = MAX_DICTIONARY_WORDS) -> frozenset[str]:
-    """Trimmed, distinct, non-empty words, checked against ``limit`` before
-    they are brought to the driver."""
-    clean = words.select(trim_ws(column).alias("w")).where(F.col("w") != "").distinct()
-    probe = clean.limit(limit + 1).collect()
+def clean_dictionary(words: DataFrame, column: str = "word") -> DataFrame:
+    """Trimmed, distinct, non-empty words as a one-column DataFrame ``w``."""
+    return words.select(trim_ws(column).alias("w")).where(F.col("w") != "").distinct()
+
+
+def load_dictionary(words: DataFrame, column: str = "word", limit: int = MAX_DICTIONARY_WORDS) -> frozenset[str] | None:
+    """The word set, or None when it has more than ``limit`` words.
+
+    Only ``limit + 1`` words are ever brought to the driver, so the check
+    itself is bounded. A None result means: segment with
+    :func:`segment_rows_by_join`, which never ships the dictionary.
+    """
+    probe = clean_dictionary(words, column).limit(limit + 1).collect()
     if len(probe) > limit:
-        raise ValueError(f"dictionary has more than {limit} words; too large to broadcast")
+        return None
     return frozenset(r["w"] for r in probe)
 
 
@@ -87,14 +95,20 @@ def cut_run(run: str, words: frozenset[str], longest: int) -> list[str]:
     return out
 
 
-def segment_rows(df: DataFrame, keys: list[str], text, words: frozenset[str], out: str = "tokens") -> DataFrame:
+def segment_rows(df: DataFrame, keys: list[str], text, words, out: str = "tokens") -> DataFrame:
     """``keys`` plus ``out``: the text's tokens, Han runs cut by dictionary.
 
+    ``words`` is a word set small enough to broadcast (see
+    :func:`load_dictionary`), or a DataFrame of words of any size, which is
+    handled by :func:`segment_rows_by_join`.
+
     The text is split into runs in the JVM; ``mapInPandas`` then cuts the
     Han runs batch by batch, a narrow step that keeps the partitioning. The
     word set travels once per executor as a broadcast. A null text gives
     null tokens.
     """
+    if isinstance(words, DataFrame):
+        return segment_rows_by_join(df, keys, text, words, out)
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(words)
     longest = max((len(w) for w in words), default=1)
@@ -122,3 +136,78 @@ def segment_rows(df: DataFrame, keys: list[str], text, words: frozenset[str], ou
             yield result
 
     return runs.mapInPandas(cut_batches, schema)
+
+
+def segment_rows_by_join(
+    df: DataFrame, keys: list[str], text, words: DataFrame, out: str = "tokens", column: str = "word"
+) -> DataFrame:
+    """Dictionary segmentation for a dictionary of any size.
+
+    For every Han run, each substring of length 2..(longest word) is looked
+    up with a join, giving the longest match starting at each character.
+    The left-to-right greedy walk then only needs those lengths, and it is
+    an array fold inside the run's row. Runs are cut independently and put
+    back in text order per row. Same result as :func:`segment_rows`.
+    """
+    dictionary = clean_dictionary(words, column)
+    longest = dictionary.agg(F.max(F.length("w"))).first()[0] or 1
+    runs = df.select(*keys, token_runs(text).alias("_runs"))
+    parts = runs.select(*keys, F.posexplode_outer("_runs").alias("r", "run"))
+    han = parts.where(F.col("run").rlike(f"^{HAN_PATTERN}"))
+    candidates = han.select(
+        *keys,
+        "r",
+        F.explode(F.sequence(F.lit(0), F.length("run") - 1)).alias("i"),
+        "run",
+    ).select(
+        *keys,
+        "r",
+        "i",
+        F.explode(F.sequence(F.lit(2), F.lit(max(longest, 2)))).alias("n"),
+        "run",
+    ).where(F.col("i") + F.col("n") <= F.length("run"))
+    hits = candidates.join(
+        dictionary, F.expr("substring(run, i + 1, n)") == dictionary["w"], "left_semi"
+    ).groupBy(*keys, "r", "i").agg(F.max("n").alias("n"))
+    lengths = hits.groupBy(*keys, "r").agg(F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("m"))
+    walked = han.join(lengths, [*keys, "r"], "left").select(
+        *keys,
+        "r",
+        "run",
+        F.aggregate(
+            F.sequence(F.lit(0), F.length("run") - 1),
+            F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("starts")),
+            lambda acc, i: F.when(
+                i == acc["next"],
+                F.struct(
+                    (i + F.coalesce(F.try_element_at(F.col("m"), i), F.lit(1))).alias("next"),
+                    F.array_append(acc["starts"], i).alias("starts"),
+                ),
+            ).otherwise(acc),
+        )["starts"].alias("starts"),
+    )
+    cut = walked.select(
+        *keys,
+        "r",
+        F.transform(
+            "starts",
+            lambda s, k: F.substring(
+                F.col("run"), s + 1, F.coalesce(F.get(F.col("starts"), k + 1), F.length("run")) - s
+            ),
+        ).alias("pieces"),
+    )
+    pieces = parts.join(cut, [*keys, "r"], "left").select(
+        *keys, "r", F.when(F.col("run").isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.col("pieces"), F.array(F.col("run")))
+        ).alias("pieces")
+    )
+    ordered = pieces.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.when(F.col("r").isNotNull(), F.struct("r", "pieces")))).alias("_p")
+    )
+    empty = F.array().cast(ordered.schema["_p"].dataType)
+    return runs.select(*keys, "_runs").join(ordered, keys, "left").select(
+        *keys,
+        F.when(F.col("_runs").isNull(), F.lit(None).cast("array<string>"))
+        .otherwise(F.flatten(F.transform(F.coalesce(F.col("_p"), empty), lambda x: x["pieces"])))
+        .alias(out),
+    )

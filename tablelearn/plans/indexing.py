@@ -49,8 +49,12 @@ def segment_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("text_id", simple_tokens("text").alias("tokens"))
 
 
-def _dictionary(spark: SparkSession, folder: str) -> frozenset[str]:
-    return load_dictionary(read_table(spark, folder, "seg_words"))
+def _dictionary(spark: SparkSession, folder: str):
+    """The segmentation words: a set to broadcast when it is small enough,
+    else the word table itself, to be matched by joins."""
+    words = read_table(spark, folder, "seg_words")
+    small = load_dictionary(words)
+    return small if small is not None else words
 
 
 def segment_with_dictionary(spark: SparkSession, folder: str) -> DataFrame:

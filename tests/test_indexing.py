@@ -180,3 +180,20 @@ def dt(second):
     import datetime
 
     return datetime.datetime(2026, 3, 1, 0, 0, second)
+
+
+def test_join_segmentation_matches_broadcast(spark, sf01):
+    from tablelearn.functions.tokens import segment_rows_by_join
+    from tablelearn.session import read_table
+
+    texts = read_table(spark, sf01, "segment_texts")
+    words = read_table(spark, sf01, "seg_words")
+    by_join = {r.text_id: r.tokens for r in segment_rows_by_join(texts, ["text_id"], F.col("text"), words).collect()}
+    by_set = {r.text_id: r.tokens for r in jobs.segment_with_dictionary(spark, sf01).collect()}
+    assert by_join == by_set
+    df = spark.createDataFrame(
+        [("a", "我住在美国。"), ("b", "ab12 c-d"), ("c", None), ("d", " 　"), ("e", "")], "id string, text string"
+    )
+    small = spark.createDataFrame([("住在",), ("美国 ",), ("美国",)], "word string")
+    got = {r.id: r.tokens for r in segment_rows_by_join(df, ["id"], F.col("text"), small).collect()}
+    assert got == {"a": ["我", "住在", "美国"], "b": ["ab12", "c", "d"], "c": None, "d": [], "e": []}
