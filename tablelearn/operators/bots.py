@@ -25,7 +25,10 @@ from tablelearn.operators.sequences import previous_row, rank_in_order
 GAP_MS = 10_000
 EXEMPT_PAIRS = [("adclick", "landed")]
 # Width of the event-time buckets that split one user's history over tasks.
-TIME_BUCKET_SECONDS = 3600
+# A user holding a third of a month of 100 TB of log spreads over 44,640
+# minute buckets (under 1 GB each); the per-bucket summary that stitches them
+# together has one narrow row per (user, active minute).
+TIME_BUCKET_SECONDS = 60
 # Width of the sequence-number blocks used for arrival order.
 SEQ_BUCKET = 1 << 16
 

@@ -64,3 +64,34 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a raw-text table for per-line parsing, spread over the cores
     when the file has fewer splits than the cluster has cores."""
     return spread(read_table(spark, folder, name))
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Spark settings for a job that reads ``input_bytes`` on ``cores`` cores.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's input fits comfortably in executor memory whatever the data size;
+    adaptive execution then merges small shuffle partitions and splits
+    skewed ones at run time. Broadcasts stay behind Spark's size check.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Set each setting the session has not set explicitly; return those set."""
+    applied = {}
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied

@@ -197,3 +197,12 @@ def test_join_segmentation_matches_broadcast(spark, sf01):
     small = spark.createDataFrame([("住在",), ("美国 ",), ("美国",)], "word string")
     got = {r.id: r.tokens for r in segment_rows_by_join(df, ["id"], F.col("text"), small).collect()}
     assert got == {"a": ["我", "住在", "美国"], "b": ["ab12", "c", "d"], "c": None, "d": [], "e": []}
+
+
+def test_scale_settings_keep_explicit_values(spark):
+    from tablelearn.session import apply_unset, scale_settings
+
+    settings = scale_settings(100 * 2**40, 8000)
+    assert int(settings["spark.sql.shuffle.partitions"]) == 819200
+    applied = apply_unset(spark, {"spark.sql.shuffle.partitions": "3", "tablelearn.test.unset": "x"})
+    assert "spark.sql.shuffle.partitions" not in applied and applied == {"tablelearn.test.unset": "x"}
