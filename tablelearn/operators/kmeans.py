@@ -3,11 +3,11 @@
 Two starts are offered:
 
 * ``lloyd``: a reproducible start (the k rows with the smallest keyed hash),
-  then Lloyd iterations written as DataFrame jobs. Each iteration is one
-  scan of the cached training rows: the distances to the k centres are
-  column expressions over a literal (no join, no Python), and the new
-  centres come from a partial + final aggregate with k groups, so only k
-  rows ever reach the driver.
+  then Lloyd iterations as Spark jobs over the cached training rows. Each
+  iteration is one scan: every partition assigns its rows with a vectorised
+  numpy kernel (``mapInPandas``) and emits per-cluster partial sums, which a
+  final aggregate keyed by cluster adds up, so only k rows per model reach
+  the driver. Several k can share each scan (``lloyd_many``).
 * ``fit_kmeans_parallel``: MLlib's ``KMeans`` with the k-means|| start.
 
 Centres are numbered by ascending lexicographic order of their coordinates,
@@ -43,17 +43,13 @@ def sq_distance(features: Column, center: list[float]) -> Column:
     return total if total is not None else F.lit(0.0)
 
 
-# Above this many training rows, distances are unrolled into generated code.
-UNROLL_ROWS = 1_000_000
-
-
-def distances(features: Column, centers: list[list[float]], unrolled: bool = False) -> Column:
+def distances(features: Column, centers: list[list[float]], unrolled: bool = True) -> Column:
     """Array of squared distances to each centre.
 
-    Unrolled, the arithmetic is code-generated with the centres as literals;
-    that costs a compilation per new set of centres, worth it only on large
-    inputs. Otherwise the centres are one array literal and the distances
-    are array lambdas, so an iteration reuses the compiled plan.
+    Unrolled, the arithmetic is code-generated with the centres as literals:
+    one compilation, then native speed per row, the right trade for a single
+    pass over a large input. Otherwise the centres are one array literal and
+    the distances are interpreted array lambdas.
     """
     if unrolled:
         return F.array(*[sq_distance(features, c) for c in centers])
@@ -64,7 +60,7 @@ def distances(features: Column, centers: list[list[float]], unrolled: bool = Fal
     )
 
 
-def nearest(features: Column, centers: list[list[float]], unrolled: bool = False) -> tuple[Column, Column]:
+def nearest(features: Column, centers: list[list[float]], unrolled: bool = True) -> tuple[Column, Column]:
     """(index of the nearest centre, ties to the lower index; its distance)."""
     dists = distances(features, centers, unrolled)
     best = F.array_min(dists)
@@ -103,46 +99,109 @@ def lloyd(
     stops after ``max_iter`` iterations, or after an iteration in which no
     assignment changed.
     """
+    return lloyd_many(train, [k], max_iter, seed, key, features, width)[k]
+
+
+def lloyd_many(
+    train: DataFrame,
+    ks,
+    max_iter: int = 20,
+    seed: int = 11,
+    key: str = "line_no",
+    features: str = "features",
+    width: int | None = None,
+) -> dict[int, KMeansResult]:
+    """:func:`lloyd` for several k at once, sharing each scan.
+
+    Every iteration is a single job: each row is assigned under every
+    still-running centre set and the sums are grouped by (k, cluster), so
+    comparing k values costs no more passes than one fit.
+    """
+    ks = list(ks)
     data = spread(train.select(key, features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = initial_centers(data, k, seed, key, features)
-        dim = width or len(centers[0])
-        previous = None
-        iterations = 0
-        unrolled = False
+        start = initial_centers(data, max(ks), seed, key, features)
+        dim = width or len(start[0])
+        centers = {k: [list(c) for c in start[:k]] for k in ks}
+        previous: dict[int, list[list[float]] | None] = {k: None for k in ks}
+        iterations = {k: 0 for k in ks}
+        running = set(ks)
         for it in range(1, max_iter + 1):
-            iterations = it
-            cluster, _ = nearest(F.col(features), centers, unrolled)
-            cols = [cluster.alias("cluster")]
-            if previous is not None:
-                prev_cluster, _ = nearest(F.col(features), previous, unrolled)
-                cols.append((prev_cluster != cluster).alias("changed"))
-            else:
-                cols.append(F.lit(True).alias("changed"))
-            cols += [F.get(F.col(features), j).alias(f"x{j}") for j in range(dim)]
+            models = {k: (centers[k], previous[k]) for k in sorted(running)}
             stats = (
-                data.select(*cols)
-                .groupBy("cluster")
+                data.mapInPandas(_assignment_sums(models, features, dim), _sums_schema(dim))
+                .groupBy("k", "cluster")
                 .agg(
-                    F.count(F.lit(1)).alias("n"),
-                    F.count_if("changed").alias("changed"),
-                    *[F.sum(f"x{j}").alias(f"s{j}") for j in range(dim)],
+                    F.sum("n").alias("n"),
+                    F.sum("changed").alias("changed"),
+                    *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)],
                 )
                 .collect()
             )
-            changed = sum(r["changed"] for r in stats)
-            unrolled = sum(r["n"] for r in stats) > UNROLL_ROWS
-            new_centers = [list(c) for c in centers]
+            by_k: dict[int, list] = {k: [] for k in running}
             for r in stats:
-                new_centers[r["cluster"]] = [r[f"s{j}"] / r["n"] for j in range(dim)]
-            previous, centers = centers, new_centers
-            if changed == 0:
+                by_k[r["k"]].append(r)
+            for k in sorted(running):
+                iterations[k] = it
+                moved = [list(c) for c in centers[k]]
+                for r in by_k[k]:
+                    moved[r["cluster"]] = [r[f"s{j}"] / r["n"] for j in range(dim)]
+                previous[k], centers[k] = centers[k], moved
+                if sum(r["changed"] for r in by_k[k]) == 0:
+                    running.discard(k)
+            if not running:
                 break
-        return KMeansResult(order_centers(centers), iterations)
+        return {k: KMeansResult(order_centers(centers[k]), iterations[k]) for k in ks}
     finally:
         data.unpersist()
 
 
+def _sums_schema(dim: int) -> str:
+    cols = ", ".join(f"s{j} double" for j in range(dim))
+    return f"k int, cluster int, n bigint, changed bigint, {cols}"
+
+
+def _assignment_sums(models: dict, features: str, dim: int):
+    """A ``mapInPandas`` step: for each model k, assign the partition's rows
+    to their nearest centre (ties to the lower index) and emit, per
+    cluster, the row count, how many rows changed cluster since the
+    previous centres, and the coordinate sums. Spark adds these partial
+    sums up across partitions."""
+    import numpy as np
+    import pandas as pd
+
+    arrays = {
+        k: (np.asarray(c, dtype=float), None if p is None else np.asarray(p, dtype=float))
+        for k, (c, p) in models.items()
+    }
+
+    def nearest_index(x, c):
+        d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        return d.argmin(axis=1)
+
+    def run(batches):
+        totals = {k: (np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), dim))) for k, (c, _) in arrays.items()}
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = np.stack(batch[features].to_numpy()).astype(float)
+            for k, (c, p) in arrays.items():
+                a = nearest_index(x, c)
+                moved = np.ones(len(x), dtype=bool) if p is None else nearest_index(x, p) != a
+                n, ch, sums = totals[k]
+                np.add.at(n, a, 1)
+                np.add.at(ch, a, moved)
+                np.add.at(sums, a, x)
+        rows = []
+        for k, (n, ch, sums) in totals.items():
+            for cl in np.nonzero(n)[0]:
+                rows.append([k, int(cl), int(n[cl]), int(ch[cl]), *sums[cl].tolist()])
+        columns = ["k", "cluster", "n", "changed", *[f"s{j}" for j in range(dim)]]
+        yield pd.DataFrame(rows, columns=columns)
+
+    return run
+
+
 def fit_kmeans_parallel(
     train: DataFrame, k: int, max_iter: int = 20, seed: int = 11, features: str = "features"
 ) -> list[list[float]]:
@@ -175,3 +234,14 @@ def total_cost(train: DataFrame, centers: list[list[float]], features: str = "fe
     return assign(train, centers, features).agg(
         F.count(F.lit(1)).alias("train_rows"), F.coalesce(F.sum("sq_distance"), F.lit(0.0)).alias("cost")
     )
+
+
+def costs_by_model(train: DataFrame, models: dict, features: str = "features") -> dict:
+    """Training cost of several centre sets in one pass: model -> cost."""
+    parts = [
+        F.struct(F.lit(m).alias("m"), nearest(F.col(features), centers)[1].alias("d"))
+        for m, centers in models.items()
+    ]
+    rows = train.select(F.inline(F.array(*parts))).groupBy("m").agg(F.sum("d").alias("cost")).collect()
+    got = {r["m"]: float(r["cost"]) for r in rows}
+    return {m: got.get(m, 0.0) for m in models}

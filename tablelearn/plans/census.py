@@ -10,12 +10,14 @@ Each function takes ``(spark, folder)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import kmeans as km
 from tablelearn.operators.sampling import with_split
-from tablelearn.session import fresh_path, read_lines
+from tablelearn.session import fresh_path, read_lines, spread
 from tablelearn.sources.census import CENSUS_WIDTH, parse_census_lines, width_profile
 from tablelearn.sources.flights import rejected_rows, valid_rows
 
@@ -83,15 +85,9 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_cost_by_k(spark: SparkSession, folder: str) -> DataFrame:
     """Training cost and iterations for each k in 2..8, to choose k."""
     train, _ = _train(spark, folder)
-    train = train.select("line_no", "features").persist()
-    try:
-        out = []
-        for k in K_RANGE:
-            result = km.lloyd(train, k, MAX_ITER, SEED, width=CENSUS_WIDTH)
-            cost = km.total_cost(train, result.centers).first()["cost"]
-            out.append((k, float(cost), result.iterations))
-    finally:
-        train.unpersist()
+    results = km.lloyd_many(train, K_RANGE, MAX_ITER, SEED, width=CENSUS_WIDTH)
+    costs = km.costs_by_model(train, {k: r.centers for k, r in results.items()})
+    out = [(k, costs[k], results[k].iterations) for k in K_RANGE]
     return spark.createDataFrame(out, "k int, cost double, iterations int")
 
 
@@ -126,12 +122,15 @@ def kmeans_cost(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_best_of_runs(spark: SparkSession, folder: str, runs: int = RUNS) -> DataFrame:
     """Fit once per seed (seed + run) and mark the cheapest run."""
     train, _ = _train(spark, folder)
-    train = train.select("line_no", "features").persist()
+    train = spread(train.select("line_no", "features")).persist()
+
+    def fit(run: int) -> float:
+        centers = _parallel_centers(train, SEED + run)
+        return float(km.total_cost(train, centers).first()["cost"])
+
     try:
-        costs = []
-        for run in range(runs):
-            centers = _parallel_centers(train, SEED + run)
-            costs.append(float(km.total_cost(train, centers).first()["cost"]))
+        with ThreadPoolExecutor(max_workers=runs) as pool:
+            costs = list(pool.map(fit, range(runs)))
     finally:
         train.unpersist()
     best = min(range(runs), key=lambda r: (costs[r], r))
