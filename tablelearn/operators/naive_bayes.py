@@ -176,17 +176,16 @@ def predict_detail(model: NaiveBayesModel, df: DataFrame, features: str = "featu
     The posterior is ``exp(best - logsumexp(scores))``, computed around the
     maximum so it never overflows.
     """
-    scores = class_scores(model, F.col(features))
-    out = df.withColumn("_scores", scores).withColumn("log_score", F.array_max("_scores"))
-    idx = (F.array_position("_scores", F.col("log_score")) - 1).cast("int")
-    lse = F.col("log_score") + F.log(
-        F.aggregate("_scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - F.col("log_score")))
-    )
-    return (
-        out.withColumn("class_index", idx)
-        .withColumn("prediction", _label_of(model, F.col("class_index")))
-        .withColumn("probability", F.exp(F.col("log_score") - lse))
-        .drop("_scores")
+    scored = df.select("*", class_scores(model, F.col(features)).alias("_scores"))
+    best = F.array_max("_scores")
+    lse = best + F.log(F.aggregate("_scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - best)))
+    idx = (F.array_position("_scores", best) - 1).cast("int")
+    return scored.select(
+        *df.columns,
+        best.alias("log_score"),
+        idx.alias("class_index"),
+        _label_of(model, idx).alias("prediction"),
+        F.exp(best - lse).alias("probability"),
     )
 
 

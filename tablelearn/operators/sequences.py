@@ -35,9 +35,11 @@ def previous_row(
     b = "_bucket"
     rows = df.withColumn(b, bucket)
     inner = Window.partitionBy(*keys, b).orderBy(*order)
-    lagged = rows.withColumn("_first", F.row_number().over(inner) == 1)
-    for c in carry:
-        lagged = lagged.withColumn(prefix + c, F.lag(c).over(inner))
+    lagged = rows.select(
+        "*",
+        (F.row_number().over(inner) == 1).alias("_first"),
+        *[F.lag(c).over(inner).alias(prefix + c) for c in carry],
+    )
 
     # Last row of every (key, bucket), then the previous bucket's last row.
     order_struct = F.struct(*[F.col(c) for c in order])
@@ -46,10 +48,10 @@ def previous_row(
     carried = last.select(*keys, b, F.lag("_last").over(per_key).alias("_carry"))
 
     joined = lagged.join(carried, on=[*keys, b], how="left")
-    out = joined
-    for c in carry:
-        out = out.withColumn(prefix + c, F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)))
-    return out.drop("_first", "_carry", b)
+    fixed = {prefix + c: F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)) for c in carry}
+    return joined.select(
+        *[fixed.get(c, F.col(c)).alias(c) for c in lagged.columns if c not in ("_first", b)]
+    )
 
 
 def rank_in_order(df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "rn") -> DataFrame:
