@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators import metrics
 from tablelearn.operators import naive_bayes as nb
 from tablelearn.operators.sampling import with_split
-from tablelearn.session import fresh_path, read_lines
+from tablelearn.session import fresh_path, materialize, read_lines
 from tablelearn.sources.flights import parse_binary_lines, rejected_rows, valid_rows
 
 WIDTH = 10
@@ -160,8 +160,11 @@ def delay_naive_bayes(
     model.to_table(spark).select("class_index", "label", "log_prior", "log_theta").write.mode(
         "errorifexists"
     ).parquet(model_path or fresh_path(spark, "nb-model"))
-    scored = nb.predict_detail(model, rows.where(F.col("split") == "test")).select(
-        "line_no", "label", "prediction", "class_index", "log_score", "probability"
+    scored = materialize(
+        nb.predict_detail(model, rows.where(F.col("split") == "test")).select(
+            "line_no", "label", "prediction", "class_index", "log_score", "probability"
+        ),
+        "nb-scored",
     )
     report = metrics.accuracy(scored).first()
     print(f"naive Bayes test rows {report['test_rows']}, accuracy {report['accuracy']}")

@@ -20,7 +20,7 @@ from tablelearn.operators import metrics
 from tablelearn.operators import trees
 from tablelearn.operators.sampling import bernoulli_sample, with_split
 from tablelearn.plans.flight_bayes import FLIGHT_FIELDS_SQL, NUMBER_RE
-from tablelearn.session import fresh_path, read_lines, read_table
+from tablelearn.session import fresh_path, materialize, read_lines, read_table
 from tablelearn.sources.flights import (
     BANDS_CATEGORICAL,
     BANDS_CLASSES,
@@ -217,8 +217,11 @@ def delay_forecast(
     rejects.write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "forecast-rejects"))
     rows = with_split(valid_rows(history).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
     tree = fit_delay_tree(spark, rows)
-    scored = trees.predict(tree, valid_rows(schedule).drop("line")).select(
-        "line_no", "id", "prediction", out_line().alias("out_line")
+    scored = materialize(
+        trees.predict(tree, valid_rows(schedule).drop("line")).select(
+            "line_no", "id", "prediction", out_line().alias("out_line")
+        ),
+        "schedule-scored",
     )
     write_text_lines(scored, "out_line", output_path or fresh_path(spark, "schedule-scores"))
     for r in metrics.mse_by_split(trees.predict(tree, rows)).collect():

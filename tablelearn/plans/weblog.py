@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import bots
-from tablelearn.session import fresh_path, read_lines
+from tablelearn.session import fresh_path, materialize, read_lines
 from tablelearn.sources.sinks import read_text_lines, write_text_lines
 from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_events
 
@@ -75,12 +75,14 @@ def detect_bots(
 ) -> DataFrame:
     """The full job: quarantine bad lines, flag events, write the flagged
     lines as text (one per line) and return the flagged events."""
-    parsed = parse_event_lines(read_lines(spark, folder, "web_log"))
+    # The log is parsed once; quarantine, flags and output read the copy.
+    parsed = materialize(parse_event_lines(read_lines(spark, folder, "web_log")), "weblog-parsed")
     rejected_events(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "weblog-rejects"))
-    flagged = (
+    flagged = materialize(
         bots.flag_events(valid_events(parsed))
         .where("is_bot")
-        .select("seq", "uid", "ts", "action", "prev_action", "gap_ms", "line")
+        .select("seq", "uid", "ts", "action", "prev_action", "gap_ms", "line"),
+        "bot-events",
     )
     write_text_lines(flagged, "line", output_path or fresh_path(spark, "bot-lines"))
     return flagged

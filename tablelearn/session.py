@@ -95,3 +95,16 @@ def apply_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]
             spark.conf.set(key, value)
             applied[key] = value
     return applied
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint folder and
+    return a reader of it.
+
+    A full job that quarantines, reports on and returns the same rows would
+    otherwise recompute them for every use; the written copy is computed
+    once, survives the loss of executors and cuts the lineage.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
