@@ -105,14 +105,13 @@ def build_postings(spark: SparkSession, folder: str) -> DataFrame:
     return postings(documents(spark, folder))
 
 
-def write_index_shards(
-    spark: SparkSession, folder: str, index_path: str | None = None, overwrite: bool = False
-) -> DataFrame:
+def write_index_shards(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """Store the postings in three shard folders, sorted by token, then read
-    them back. An existing index is refused unless ``overwrite``."""
+    them back. An existing index folder is refused: a rebuild goes to a new
+    folder, and nothing the caller points at is ever deleted."""
     path = index_path or fresh_path(spark, "index")
     p = build_postings(spark, folder).withColumn("shard", shard_of(F.col("row_key")))
-    write_sharded(p, path, "shard", ["token", "row_key"], overwrite=overwrite)
+    write_sharded(p, path, "shard", ["token", "row_key"])
     return spark.read.parquet(path).select(*POSTING_COLUMNS, "shard")
 
 

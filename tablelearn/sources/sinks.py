@@ -29,9 +29,9 @@ def write_sharded(
     shard_col: str,
     sort_cols: list[str],
     num_partitions: int | None = None,
-    overwrite: bool = False,
 ) -> None:
-    """Write one folder per shard, each sorted by ``sort_cols``.
+    """Write one folder per shard, each sorted by ``sort_cols``; an existing
+    ``path`` is refused, never replaced.
 
     Rows are range-partitioned on (shard, sort keys) and sorted within each
     partition, so the part files of a shard folder, taken in name order, hold
@@ -41,7 +41,7 @@ def write_sharded(
     (
         df.repartitionByRange(parts, shard_col, *sort_cols)
         .sortWithinPartitions(shard_col, *sort_cols)
-        .write.mode("overwrite" if overwrite else "errorifexists")
+        .write.mode("errorifexists")
         .partitionBy(shard_col)
         .parquet(path)
     )

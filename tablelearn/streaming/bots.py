@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablelearn.operators import bots
 from tablelearn.operators.sequences import previous_row
 from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_events
-from tablelearn.streaming.state import BatchState
+from tablelearn.streaming.state import BatchState, fresh_folder
 
 LATENESS_SECONDS = 6 * 3600
 EVENT_COLUMNS = ["seq", "uid", "ts", "action", "line"]
@@ -49,6 +49,7 @@ class BotStream:
         self.lateness = lateness_seconds
         self.threshold_ms = threshold_ms
         self.pairs = pairs
+        self._final: str | None = None
 
     # -- one micro-batch --------------------------------------------------------
 
@@ -56,8 +57,7 @@ class BotStream:
         commit = self.state.last_commit(before=batch_id)
         if commit is None:
             return None, None, None
-        bid = commit["batch_id"]
-        return self.state.read("pending", bid), self.state.read("last", bid), commit["max_ts"]
+        return self.state.read("pending", commit), self.state.read("last", commit), commit["max_ts"]
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         parsed = parse_event_lines(lines).persist()
@@ -92,15 +92,18 @@ class BotStream:
         ).withColumn("gap_ms", bots.gap_ms())
         fast = bots.is_fast(F.col("gap_ms"), F.col("prev_action"), F.col("action"), self.threshold_ms, self.pairs)
         flagged = judged.where(F.col("_new") & fast).select(*OUTPUT_COLUMNS)
+        if batch_id == FINAL_BATCH:
+            self._final = fresh_folder(self.state.root, "flagged-final")
+            flagged.write.mode("errorifexists").parquet(self._final)
+            return
         self.state.write(flagged, "flagged", batch_id)
         last_rows = context.select("uid", "ts", "seq", "action")
         new_last = last_rows.groupBy("uid").agg(
             F.max_by(F.struct("ts", "seq", "action"), F.struct("ts", "seq")).alias("e")
         ).select("uid", "e.ts", "e.seq", "e.action")
-        if batch_id != FINAL_BATCH:
-            self.state.write(rest, "pending", batch_id)
-            self.state.write(new_last, "last", batch_id)
-            self.state.commit(batch_id, max_ts=seen)
+        self.state.write(rest, "pending", batch_id)
+        self.state.write(new_last, "last", batch_id)
+        self.state.commit(batch_id, max_ts=seen)
 
     # -- the stream ------------------------------------------------------------------
 
@@ -116,7 +119,9 @@ class BotStream:
             self._judge(pending, last, None, FINAL_BATCH, None)
 
     def result(self) -> DataFrame:
-        flagged = self.state.read_all("flagged")
+        """Every committed batch's flagged events, plus those judged by
+        :meth:`finish` in this run."""
+        flagged = self.state.read_all("flagged", extra=[self._final] if self._final else [])
         if flagged is None:
             return self.spark.createDataFrame(
                 [], "seq bigint, uid string, ts timestamp, action string, prev_action string, gap_ms bigint, line string"

@@ -42,13 +42,13 @@ class IndexStream:
             self.state.commit(BASE_BATCH, None)
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
-        prev = self.state.last_commit(before=batch_id)["batch_id"]
+        prev = self.state.last_commit(before=batch_id)
         batch = changes.select(*CHANGE_COLUMNS).persist()
         try:
-            logged = self.state.read_all("changes")
+            logged = self.state.read_all("changes", before=batch_id)
             log = batch
             if logged is not None:
-                log = logged.where(F.col("batch") <= prev).select(*CHANGE_COLUMNS).unionByName(batch)
+                log = logged.select(*CHANGE_COLUMNS).unionByName(batch)
             keys = batch.select("row_key").distinct()
             key_log = log.join(keys, "row_key", "left_semi")
             changed = edited_rows(self.rows, key_log)
@@ -69,5 +69,4 @@ class IndexStream:
         )
 
     def result(self) -> DataFrame:
-        latest = self.state.last_commit()["batch_id"]
-        return self.state.read("index", latest).select(*POSTING_COLUMNS)
+        return self.state.read("index", self.state.last_commit()).select(*POSTING_COLUMNS)

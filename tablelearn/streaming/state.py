@@ -1,54 +1,79 @@
 """Versioned state tables for ``foreachBatch`` streaming jobs.
 
-Each micro-batch writes its outputs and its new state under folders named
-by the batch id, and records a commit row last. A replayed batch (after a
-failure or restart, Structured Streaming re-runs it with the same id and
-the same input) overwrites its own folders, so every output is written
-exactly once. The next batch reads the state of the latest committed batch
-before it.
+Each micro-batch writes its outputs and its new state into new folders (one
+per batch and attempt) and then records a commit row naming them. Readers
+follow only committed folders, and when a batch was committed twice (a
+replay after a failure between our commit and the stream's own), they take
+the latest commit. Nothing is ever deleted or overwritten: a replayed batch
+writes fresh folders, and the folders of a failed attempt are simply never
+named by a commit. So every output counts exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+COMMIT_SCHEMA = "batch_id bigint, max_ts bigint, committed_at timestamp, paths map<string,string>"
+
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[str, str] = {}
 
-    def path(self, name: str, batch_id) -> str:
-        return f"{self.root}/{name}/batch={batch_id}"
-
-    def write(self, df: DataFrame, name: str, batch_id) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
-
-    def read(self, name: str, batch_id) -> DataFrame:
-        return self.spark.read.parquet(self.path(name, batch_id))
+    def write(self, df: DataFrame, name: str, batch_id) -> str:
+        """Write one table of this batch into a new folder; it becomes
+        visible with :meth:`commit`."""
+        path = f"{self.root}/{name}/batch={batch_id}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        self._pending[name] = path
+        return path
 
     def commit(self, batch_id: int, max_ts: int | None) -> None:
-        """Mark the batch done; ``max_ts`` is the largest event time seen."""
-        row = [(int(batch_id), None if max_ts is None else int(max_ts))]
-        self.spark.createDataFrame(row, "batch_id bigint, max_ts bigint").write.mode("overwrite").parquet(
-            self.path("commits", batch_id)
-        )
+        """Record the batch's folders; ``max_ts`` is the largest event time seen."""
+        paths, self._pending = self._pending, {}
+        row = [(int(batch_id), None if max_ts is None else int(max_ts), None, paths)]
+        df = self.spark.createDataFrame(row, COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp())
+        df.write.mode("errorifexists").parquet(f"{self.root}/commits/{uuid.uuid4().hex}")
 
-    def last_commit(self, before: int | None = None) -> dict | None:
-        """The commit row of the latest committed batch (before ``before``)."""
+    def _commits(self) -> DataFrame | None:
         try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
+            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits/*")
         except AnalysisException:
             return None
+        latest = Window.partitionBy("batch_id").orderBy(F.col("committed_at").desc())
+        return commits.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
+
+    def last_commit(self, before: int | None = None) -> dict | None:
+        """The commit of the latest committed batch (before ``before``)."""
+        commits = self._commits()
+        if commits is None:
+            return None
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
         row = commits.orderBy(F.col("batch_id").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
-    def read_all(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return None
+    def read(self, name: str, commit: dict) -> DataFrame:
+        return self.spark.read.parquet(commit["paths"][name])
+
+    def read_all(self, name: str, extra: list[str] = (), before: int | None = None) -> DataFrame | None:
+        """The union of one table over every committed batch (before
+        ``before``), plus ``extra`` folders written by this run."""
+        commits = self._commits()
+        paths = []
+        if commits is not None:
+            if before is not None:
+                commits = commits.where(F.col("batch_id") < before)
+            paths = [r["p"] for r in commits.select(F.col("paths")[name].alias("p")).collect() if r["p"]]
+        paths += list(extra)
+        return self.spark.read.parquet(*paths) if paths else None
+
+
+def fresh_folder(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
