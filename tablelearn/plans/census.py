@@ -139,7 +139,7 @@ def kmeans_best_of_runs(spark: SparkSession, folder: str, runs: int = RUNS) -> D
     )
 
 
-# --- Reference SQL (DuckDB dialect) -------------------------------------
+# --- The results stated in SQL (DuckDB dialect) ---------------------------
 
 CENSUS_FIELDS_SQL = r"""
 cf AS (

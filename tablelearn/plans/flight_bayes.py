@@ -171,7 +171,7 @@ def delay_naive_bayes(
     return scored
 
 
-# --- Reference SQL (DuckDB dialect) -------------------------------------
+# --- The results stated in SQL (DuckDB dialect) ---------------------------
 # Independent statements of what the jobs above return, run by the tests
 # against views named after the tables.
 

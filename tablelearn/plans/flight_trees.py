@@ -356,7 +356,7 @@ def parse_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     return with_common_size(valid_rows(parsed))
 
 
-# --- Reference SQL (DuckDB dialect) -------------------------------------
+# --- The results stated in SQL (DuckDB dialect) ---------------------------
 
 _ALL_NUMBERS = f"list_bool_and(list_transform(f, lambda v: regexp_full_match(v, '{NUMBER_RE}')))"
 

@@ -176,7 +176,7 @@ def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return document_frequency(postings(documents(spark, folder, words)))
 
 
-# --- Reference SQL (DuckDB dialect) -------------------------------------
+# --- The results stated in SQL (DuckDB dialect) ---------------------------
 
 CURRENT_CELLS_SQL = r"""
 cl AS (

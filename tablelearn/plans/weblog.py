@@ -110,7 +110,7 @@ def detect_bots_stream(spark: SparkSession, folder: str, root: str | None = None
     return stream.result()
 
 
-# --- Reference SQL (DuckDB dialect) -------------------------------------
+# --- The results stated in SQL (DuckDB dialect) ---------------------------
 
 EVENTS_SQL = r"""
 t AS (SELECT seq, line, regexp_replace(line, '^\s+|\s+$', '', 'g') AS tl FROM web_log),

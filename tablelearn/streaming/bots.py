@@ -8,13 +8,13 @@ micro-batch therefore
 
 1. parses the new lines (rejects go to a quarantine folder),
 2. adds the valid events to the pending events,
-3. judges the pending events that are now final, in time order, against
-   each user's last judged event, and appends the flagged ones,
-4. keeps the rest pending and remembers each user's last judged event.
+3. decides the pending events that are now final, in time order, against
+   each user's last decided event, and appends the flagged ones,
+4. keeps the rest pending and remembers each user's last decided event.
 
 State and outputs are versioned by batch id (:mod:`.state`), so a restart
 from the checkpoint neither loses nor repeats output. When the input ends,
-:meth:`BotStream.finish` judges what is still pending. The final output
+:meth:`BotStream.finish` decides what is still pending. The final output
 equals the batch job's.
 """
 
@@ -72,12 +72,12 @@ class BotStream:
             known = [v for v in (max_ts, batch_max) if v is not None]
             seen = max(known) if known else None
             cutoff = None if seen is None else seen - self.lateness
-            self._judge(new, last, cutoff, batch_id, seen)
+            self._decide(new, last, cutoff, batch_id, seen)
             new.unpersist()
         finally:
             parsed.unpersist()
 
-    def _judge(self, pending: DataFrame, last: DataFrame | None, cutoff, batch_id, seen) -> None:
+    def _decide(self, pending: DataFrame, last: DataFrame | None, cutoff, batch_id, seen) -> None:
         if cutoff is None:
             ready = pending
             rest = pending.limit(0)
@@ -87,11 +87,11 @@ class BotStream:
         context = ready.withColumn("_new", F.lit(True))
         if last is not None:
             context = context.unionByName(last.withColumn("line", F.lit(None).cast("string")).withColumn("_new", F.lit(False)))
-        judged = previous_row(
+        decided = previous_row(
             context, keys=["uid"], order=["ts", "seq"], bucket=bots.time_bucket("ts"), carry=["action", "ts"]
         ).withColumn("gap_ms", bots.gap_ms())
         fast = bots.is_fast(F.col("gap_ms"), F.col("prev_action"), F.col("action"), self.threshold_ms, self.pairs)
-        flagged = judged.where(F.col("_new") & fast).select(*OUTPUT_COLUMNS)
+        flagged = decided.where(F.col("_new") & fast).select(*OUTPUT_COLUMNS)
         if batch_id == FINAL_BATCH:
             self._final = fresh_folder(self.state.root, "flagged-final")
             flagged.write.mode("errorifexists").parquet(self._final)
@@ -113,13 +113,13 @@ class BotStream:
         return writer.start()
 
     def finish(self) -> None:
-        """Judge every pending event once the input has ended."""
+        """Decide every pending event once the input has ended."""
         pending, last, _ = self._previous(None)
         if pending is not None:
-            self._judge(pending, last, None, FINAL_BATCH, None)
+            self._decide(pending, last, None, FINAL_BATCH, None)
 
     def result(self) -> DataFrame:
-        """Every committed batch's flagged events, plus those judged by
+        """Every committed batch's flagged events, plus those decided by
         :meth:`finish` in this run."""
         flagged = self.state.read_all("flagged", extra=[self._final] if self._final else [])
         if flagged is None:

@@ -1,4 +1,4 @@
-"""Census parsing against reference SQL; k-means against a direct Lloyd loop."""
+"""Census parsing against SQL statements of the results; k-means against a direct Lloyd loop."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, sql):
+def test_matches_sql(spark, sf01, name, sql):
     assert_matches(getattr(jobs, name)(spark, sf01), sf01, sql)
 
 

@@ -1,4 +1,4 @@
-"""Naive Bayes jobs against their reference SQL, plus hand-worked cases."""
+"""Naive Bayes jobs against SQL statements of their results, plus hand-worked cases."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, sql):
+def test_matches_sql(spark, sf01, name, sql):
     df = getattr(jobs, name)(spark, sf01)
     assert_matches(df, sf01, sql)
 

@@ -1,4 +1,4 @@
-"""Tree jobs: parsing against reference SQL, hand-worked trees and tree laws."""
+"""Tree jobs: parsing against SQL statements of the results, hand-worked trees and tree laws."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, sql):
+def test_matches_sql(spark, sf01, name, sql):
     assert_matches(getattr(jobs, name)(spark, sf01), sf01, sql)
 
 

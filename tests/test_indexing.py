@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, sql):
+def test_matches_sql(spark, sf01, name, sql):
     assert_matches(getattr(jobs, name)(spark, sf01), sf01, sql)
 
 

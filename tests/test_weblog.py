@@ -1,4 +1,4 @@
-"""Web-log parsing and bot rules against reference SQL and a hand-made log."""
+"""Web-log parsing and bot rules against SQL statements of the results and a hand-made log."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, sql):
+def test_matches_sql(spark, sf01, name, sql):
     assert_matches(getattr(jobs, name)(spark, sf01), sf01, sql)
 
 
