@@ -117,6 +117,19 @@ def bernoulli_sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     return bernoulli_sample(rows, SAMPLE_FRACTION, seed=SEED).select("line_no", "label", "features")
 
 
+def delay_rate_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier code: valid history flights, how many were delayed (flag
+    1), and the delayed share. A single grouped aggregate, combined map-side,
+    so a dominant carrier costs no more than a rare one."""
+    rows = valid_rows(parse_history_lines(read_lines(spark, folder, "flight_history")))
+    carrier = F.get(F.col("features"), 6).cast("int")
+    return (
+        rows.groupBy(carrier.alias("carrier"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("label") == 1).alias("delayed"))
+        .select("carrier", "flights", "delayed", (F.col("delayed") / F.col("flights")).alias("delayed_share"))
+    )
+
+
 # --- The regression tree ----------------------------------------------------------
 
 
@@ -445,3 +458,9 @@ v AS (
 SELECT line_no, label, (SELECT coalesce(max(list_max(indices) + 1), 0) FROM v)::INTEGER AS size,
        indices, vals AS "values"
 FROM v"""
+
+DELAY_RATE_BY_CARRIER_SQL = f"""WITH {FLIGHT_FIELDS_SQL},{HISTORY_ROWS_SQL}
+SELECT CAST(features[7] AS INTEGER) AS carrier, count(*) AS flights,
+       count(*) FILTER (WHERE label = 1) AS delayed,
+       count(*) FILTER (WHERE label = 1) / count(*) AS delayed_share
+FROM hv GROUP BY 1"""

@@ -18,6 +18,7 @@ CASES = [
     ("parse_flight_bands", jobs.PARSE_FLIGHT_BANDS_SQL),
     ("parse_flight_schedule", jobs.PARSE_FLIGHT_SCHEDULE_SQL),
     ("parse_libsvm", jobs.PARSE_LIBSVM_SQL),
+    ("delay_rate_by_carrier", jobs.DELAY_RATE_BY_CARRIER_SQL),
 ]
 
 
