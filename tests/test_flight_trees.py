@@ -140,3 +140,17 @@ def test_band_classifier_and_libsvm(spark, sf01):
     assert 0 <= err["train"].error <= 1
     report = jobs.libsvm_classification(spark, sf01).first()
     assert report.kind == "classification" and report.num_nodes % 2 == 1 and report.depth <= 5
+
+
+def test_scan_text_feeds_the_parsers(spark, tmp_path):
+    from tablelearn.sources.flights import parse_numeric_lines, valid_rows
+    from tablelearn.sources.text import scan_text
+
+    path = tmp_path / "history.csv"
+    path.write_text("1,2.5,3\n1,2,,\n\n1,,3\n0,4,5\n")
+    lines = scan_text(spark, str(path))
+    got = lines.orderBy("line_no").collect()
+    assert [r.line for r in got] == ["1,2.5,3", "1,2,,", "", "1,,3", "0,4,5"]
+    assert len({r.line_no for r in got}) == 5
+    parsed = {r.line: (r.label, list(r.features)) for r in valid_rows(parse_numeric_lines(lines)).collect()}
+    assert parsed == {"1,2.5,3": (1.0, [2.5, 3.0]), "1,2,,": (1.0, [2.0]), "0,4,5": (0.0, [4.0, 5.0])}
