@@ -30,6 +30,7 @@ K_RANGE = range(2, 9)
 
 
 def census_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Census lines of exactly 24 numbers with their 90/10 split."""
     parsed = parse_census_lines(read_lines(spark, folder, "census_records"), width=CENSUS_WIDTH)
     return with_split(valid_rows(parsed).drop("line", "width"), fraction=TRAIN_FRACTION, seed=SEED)
 
@@ -40,11 +41,13 @@ def _train(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_census_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every census line that parses to numbers: the vector and its width."""
     parsed = parse_census_lines(read_lines(spark, folder, "census_records"))
     return valid_rows(parsed).select("line_no", "features", "width")
 
 
 def census_width_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines counted by parsed width and validity, to catch shifted fields before clustering."""
     return width_profile(read_lines(spark, folder, "census_records"))
 
 
@@ -72,12 +75,14 @@ def kmeans_train(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """The reproducible-start centres as (cluster, feature, value) rows."""
     _, _, result = _lloyd_centers(spark, folder)
     rows = [(i, j, float(v)) for i, c in enumerate(result.centers) for j, v in enumerate(c)]
     return spark.createDataFrame(rows, "cluster int, feature int, value double")
 
 
 def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
+    """Each held-out record with its nearest reproducible-start centre and squared distance."""
     _, test, result = _lloyd_centers(spark, folder)
     return km.assign(test, result.centers).select("line_no", "cluster", "sq_distance")
 
@@ -115,6 +120,7 @@ def cluster_records(
 
 
 def kmeans_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows and their summed squared distance to the k-means|| centres."""
     train, _ = _train(spark, folder)
     return km.total_cost(train, _parallel_centers(train))
 

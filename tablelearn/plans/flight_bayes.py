@@ -17,7 +17,7 @@ from tablelearn.operators import metrics
 from tablelearn.operators import naive_bayes as nb
 from tablelearn.operators.sampling import with_split
 from tablelearn.session import fresh_path, materialize, read_lines
-from tablelearn.sources.flights import parse_binary_lines, rejected_rows, valid_rows
+from tablelearn.sources.flights import binarize_flags, parse_binary_lines, rejected_rows, valid_rows
 
 WIDTH = 10
 SMOOTHING = 1.0
@@ -32,12 +32,14 @@ def bayes_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit(spark: SparkSession, folder: str) -> tuple[DataFrame, nb.NaiveBayesModel]:
+    """The naive Bayes rows and the model trained on their train split."""
     rows = bayes_rows(spark, folder)
     model = nb.train(rows.where(F.col("split") == "train"), width=WIDTH, smoothing=SMOOTHING)
     return rows, model
 
 
 def scored_test_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows with their label and naive Bayes prediction."""
     rows, model = fit(spark, folder)
     return nb.predict(model, rows.where(F.col("split") == "test")).select("line_no", "label", "prediction")
 
@@ -49,8 +51,7 @@ def parse_binary_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binarize_delay_flag(spark: SparkSession, folder: str) -> DataFrame:
-    from tablelearn.sources.flights import binarize_flags
-
+    """Each line's integer outcome flag and its 0/1 delayed label."""
     return binarize_flags(read_lines(spark, folder, "flight_history"))
 
 
@@ -61,6 +62,7 @@ def require_nonnegative(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def class_feature_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label: train rows and per-feature sums, the statistics of the model."""
     rows = bayes_rows(spark, folder).where(F.col("split") == "train")
     return nb.class_feature_sums(rows, width=WIDTH)
 
@@ -87,43 +89,52 @@ def nb_train(spark: SparkSession, folder: str, model_path: str | None = None) ->
 
 
 def nb_model_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The model as one row per (class, feature): prior and log likelihood."""
     _, model = fit(spark, folder)
     return nb.model_long(model.to_table(spark))
 
 
 def nb_class_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every test row's joint log score for each class."""
     rows, model = fit(spark, folder)
     return nb.scores_long(model, rows.where(F.col("split") == "test"))
 
 
 def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted label of every valid row, with its split."""
     rows, model = fit(spark, folder)
     return nb.predict(model, rows).select("line_no", "split", "prediction")
 
 
 def nb_predict_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid row's winning class index, its log score and its posterior."""
     rows, model = fit(spark, folder)
     return nb.predict_detail(model, rows).select("line_no", "class_index", "log_score", "probability")
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows and the share predicted right."""
     return metrics.accuracy(scored_test_rows(spark, folder))
 
 
 def count_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows, hits and misses."""
     return metrics.outcome_counts(scored_test_rows(spark, folder))
 
 
 def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows counted by (label, prediction)."""
     return metrics.confusion_counts(scored_test_rows(spark, folder))
 
 
 def misclassification_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split: rows and the share predicted wrong."""
     rows, model = fit(spark, folder)
     return metrics.misclassification_by_split(nb.predict(model, rows))
 
 
 def filter_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows tagged hit, miss or off by at least 0.5, one row per tag."""
     return metrics.filter_outcomes(scored_test_rows(spark, folder)).select("line_no", "label", "prediction", "mode")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import metrics
 from tablelearn.operators import trees
-from tablelearn.operators.sampling import bernoulli_sample, with_split
+from tablelearn.operators.sampling import bernoulli_sample, split_draws, with_split
 from tablelearn.plans.flight_bayes import FLIGHT_FIELDS_SQL, NUMBER_RE
 from tablelearn.session import fresh_path, materialize, read_lines, read_table
 from tablelearn.sources.flights import (
@@ -50,15 +50,18 @@ THRESHOLD = 0.8
 
 
 def history_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid history rows (11 numbers, codes within arity) with their split."""
     parsed = parse_history_lines(read_lines(spark, folder, "flight_history"))
     return with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
 def schedule_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid schedule rows: verbatim id and ten features."""
     return valid_rows(parse_schedule_lines(read_table(spark, folder, "flight_schedule"))).drop("line")
 
 
 def fit_delay_tree(spark: SparkSession, rows: DataFrame, model_path: str | None = None) -> trees.Tree:
+    """The depth-5 variance tree on the train split, carrier and airports categorical."""
     return trees.fit_tree(
         rows.where(F.col("split") == "train"),
         kind="regressor",
@@ -76,6 +79,7 @@ def _fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, trees.Tree]:
 
 
 def scored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid history row with its split and tree prediction."""
     rows, tree = _fitted(spark, folder)
     return trees.predict(tree, rows)
 
@@ -84,30 +88,34 @@ def scored_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_flight_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric history lines of any width: label and features."""
     parsed = parse_numeric_lines(read_lines(spark, folder, "flight_history"))
     return valid_rows(parsed).select("line_no", "label", "features")
 
 
 def parse_flight_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid delay-band lines: class and eleven features."""
     parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
     return valid_rows(parsed).select("line_no", "label", "features")
 
 
 def parse_flight_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid schedule lines: id and ten features."""
     return schedule_rows(spark, folder).select("line_no", "id", "features")
 
 
 def flight_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """History lines the tree jobs reject, with the first failed check."""
     return rejected_rows(parse_history_lines(read_lines(spark, folder, "flight_history")))
 
 
 def check_categorical_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (line, feature) whose code breaks the declared arity."""
     return categorical_violations(read_lines(spark, folder, "flight_history"))
 
 
 def seeded_split(spark: SparkSession, folder: str) -> DataFrame:
-    from tablelearn.operators.sampling import split_draws
-
+    """Every history line's keyed draw and split."""
     return split_draws(read_lines(spark, folder, "flight_history"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
@@ -134,32 +142,38 @@ def delay_rate_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_train_regressor(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """The fitted delay tree as a node table (the model is saved too)."""
     rows = history_rows(spark, folder)
     return fit_delay_tree(spark, rows, model_path).to_table(spark)
 
 
 def tree_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Each held-out row's leaf and prediction."""
     rows, tree = _fitted(spark, folder)
     test = rows.where(F.col("split") == "test")
     return trees.predict_leaf(tree, test).select("line_no", F.col("leaf_id").cast("int").alias("leaf_id"), "prediction")
 
 
 def tree_score_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scheduled flight's predicted delay score, keyed by its id."""
     _, tree = _fitted(spark, folder)
     return trees.predict(tree, schedule_rows(spark, folder)).select("line_no", "id", "prediction")
 
 
 def tree_num_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Node and leaf counts of the fitted delay tree."""
     _, tree = _fitted(spark, folder)
     return spark.createDataFrame([(tree.num_nodes, tree.leaves)], "num_nodes int, leaves int")
 
 
 def tree_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Depth of the fitted delay tree."""
     _, tree = _fitted(spark, folder)
     return spark.createDataFrame([(tree.depth,)], "depth int")
 
 
 def tree_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind, depth, node count and a one-line description of the delay tree."""
     _, tree = _fitted(spark, folder)
     return spark.createDataFrame(
         [(tree.kind, tree.depth, tree.num_nodes, tree.summary())],
@@ -168,24 +182,29 @@ def tree_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every split and leaf of the delay tree as a readable rule."""
     _, tree = _fitted(spark, folder)
     return spark.createDataFrame(trees.rules(tree), "node_id int, parent_id int, side string, rule string")
 
 
 def mse_by_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean squared error of the delay tree per split."""
     return metrics.mse_by_split(scored_history(spark, folder))
 
 
 def tolerance_error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split: rows off by at least 0.5 and their share."""
     return metrics.tolerance_by_split(scored_history(spark, folder))
 
 
 def squared_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row's label, prediction and squared residual."""
     s = scored_history(spark, folder)
     return s.select("line_no", "split", "label", "prediction", metrics.squared_error().alias("sq_error"))
 
 
 def threshold_predictions(spark: SparkSession, folder: str, cutoff: float = THRESHOLD) -> DataFrame:
+    """Held-out scores turned into 0/1 decisions at a cutoff."""
     s = scored_history(spark, folder).where(F.col("split") == "test")
     return s.select("line_no", "prediction", metrics.threshold(F.col("prediction"), cutoff).alias("decision"))
 
@@ -210,6 +229,7 @@ def spot_check_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def out_line(id_col: str = "id", prediction: str = "prediction"):
+    """The saved text form of a scored flight: (0,<id>,<prediction>,0)."""
     return F.concat(F.lit("(0,"), F.col(id_col), F.lit(","), F.col(prediction).cast("string"), F.lit(",0)"))
 
 
@@ -253,6 +273,7 @@ def write_schedule_predictions(spark: SparkSession, folder: str, output_path: st
 
 
 def delay_holdout_report(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Per split: MSE and the share off by at least 0.5; bad lines quarantined."""
     history = parse_history_lines(read_lines(spark, folder, "flight_history"))
     rejected_rows(history).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "holdout-rejects"))
     rows = with_split(valid_rows(history).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
@@ -276,11 +297,13 @@ def delay_full_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def band_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid delay-band rows with their split."""
     parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
     return with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
 
 
 def fit_band_tree(spark: SparkSession, rows: DataFrame) -> trees.Tree:
+    """The 8-class gini tree on the band train split."""
     return trees.fit_tree(
         rows.where(F.col("split") == "train"),
         kind="classifier",
@@ -295,10 +318,12 @@ def fit_band_tree(spark: SparkSession, rows: DataFrame) -> trees.Tree:
 
 
 def tree_train_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted band classifier as a node table."""
     return fit_band_tree(spark, band_rows(spark, folder)).to_table(spark)
 
 
 def delay_multiclass(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Per split: the band classifier's error rate; bad lines quarantined."""
     parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
     rejected_rows(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "band-rejects"))
     rows = with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
@@ -365,6 +390,7 @@ def libsvm_classification(
 
 
 def parse_libsvm(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid sparse examples with 0-based indices and the common width."""
     parsed = parse_libsvm_lines(read_lines(spark, folder, "libsvm_examples"))
     return with_common_size(valid_rows(parsed))
 

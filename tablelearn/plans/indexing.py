@@ -36,10 +36,12 @@ def document_text(cells_col: str = "cells", family: str = FAMILY):
 
 
 def scan_wide_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The current value of every (row, family, qualifier) and its version count."""
     return scan_current_cells(read_lines(spark, folder, "wide_rows"))
 
 
 def extract_family_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's f-family values in qualifier order."""
     return extract_family(read_lines(spark, folder, "wide_rows"), FAMILY)
 
 
@@ -172,6 +174,7 @@ def index_live_updates(spark: SparkSession, folder: str, root: str | None = None
 
 
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token of the dictionary-segmented index: documents and occurrences."""
     words = _dictionary(spark, folder)
     return document_frequency(postings(documents(spark, folder, words)))
 

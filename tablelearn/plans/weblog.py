@@ -17,6 +17,7 @@ from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid events of the log."""
     return valid_events(parse_event_lines(read_lines(spark, folder, "web_log")))
 
 
@@ -31,24 +32,29 @@ def web_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event with its user's previous action, time and the gap."""
     g = bots.event_gaps(events(spark, folder))
     return g.select("seq", "uid", "ts", "action", "prev_action", "prev_ts", "gap_ms")
 
 
 def flag_bot_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event with its bot flag (time order, 10 s, exempt pairs)."""
     return bots.flag_events(events(spark, folder)).select("seq", "uid", "ts", "action", "is_bot")
 
 
 def sort_events_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's position in its user's time order."""
     return bots.rank_events(events(spark, folder)).select("seq", "uid", "ts", "action", "rn")
 
 
 def bot_flags_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Events flagged when compared in each user's arrival order."""
     f = bots.flag_events_arrival(events(spark, folder))
     return f.where("is_bot").select("seq", "uid", "ts", "action", "gap_ms")
 
 
 def bot_flags_adjacent(spark: SparkSession, folder: str) -> DataFrame:
+    """Events flagged when compared with the line just before in the log."""
     log = read_lines(spark, folder, "web_log")
     ev = valid_events(parse_event_lines(log))
     f = bots.flag_events_adjacent(log.select("seq"), ev)
@@ -56,14 +62,17 @@ def bot_flags_adjacent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gap_threshold_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, flags and users below each candidate threshold."""
     return bots.gap_threshold_counts(bots.event_gaps(events(spark, folder)))
 
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate gap quantiles per action pair, with exact counts."""
     return bots.gap_quantiles(bots.event_gaps(events(spark, folder)))
 
 
 def bot_user_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and UTC day with a flag: events, flags, first and last times."""
     return bots.user_daily(bots.flag_events(events(spark, folder)))
 
 
