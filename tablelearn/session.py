@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -108,3 +109,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed once per row.
+
+    Spark pushes a filter on a derived column (such as "the line is valid")
+    below the projection that derives it by copying the expression, so an
+    expensive parse would run in the filter and again in the projection.
+    Filters are never pushed below a generator's output, so the row is
+    passed through a one-element ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

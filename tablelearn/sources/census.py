@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.text import NUMBER, to_doubles
+from tablelearn.session import evaluate_once
 
 # Every tab-separated field empty or a number, checked on the whole line.
 _ALL_FIELDS_NUMERIC = f"^({NUMBER})?(\t({NUMBER})?)*$"
@@ -35,12 +36,14 @@ def parse_census_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
     if width is not None:
         reason = reason.when(F.size("_f") != width, F.lit("width"))
     reason = reason.otherwise(F.lit(None).cast("string"))
-    return p.select(
-        "line_no",
-        "line",
-        reason.alias("reason"),
-        F.when(reason.isNull(), to_doubles("_f")).alias("features"),
-        F.size("_f").alias("width"),
+    return evaluate_once(
+        p.select(
+            "line_no",
+            "line",
+            reason.alias("reason"),
+            F.when(reason.isNull(), to_doubles("_f")).alias("features"),
+            F.size("_f").alias("width"),
+        )
     )
 
 

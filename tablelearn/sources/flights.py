@@ -28,6 +28,7 @@ from tablelearn.functions.text import (
     to_doubles,
     trim_ws,
 )
+from tablelearn.session import evaluate_once
 
 # Categorical features of flight history as (0-based feature index, arity):
 # carrier, origin airport, destination airport.
@@ -72,8 +73,10 @@ def _staged(p: DataFrame, key: str, values: dict[str, Column], checks, outputs:
     with_values = p.select(key, "line", "_clean", "_fields", *[v.alias(k) for k, v in values.items()])
     with_reason = with_values.select("*", _first_failure(checks).alias("reason"))
     valid = F.col("reason").isNull()
-    return with_reason.select(
-        key, "line", "reason", *[F.when(valid, F.col(src)).alias(name) for name, src in outputs.items()]
+    return evaluate_once(
+        with_reason.select(
+            key, "line", "reason", *[F.when(valid, F.col(src)).alias(name) for name, src in outputs.items()]
+        )
     )
 
 

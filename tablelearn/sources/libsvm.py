@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.text import NUMBER_PATTERN, trim_ws
+from tablelearn.session import evaluate_once
 
 PAIR_PATTERN = r"^[0-9]+:[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -41,7 +42,7 @@ def parse_libsvm_lines(lines: DataFrame, integer_label: bool = False) -> DataFra
         .otherwise(F.lit(None).cast("string"))
     )
     valid = reason.isNull()
-    return p.select(
+    return evaluate_once(p.select(
         "line_no",
         "line",
         reason.alias("reason"),
@@ -50,7 +51,7 @@ def parse_libsvm_lines(lines: DataFrame, integer_label: bool = False) -> DataFra
         F.when(valid, F.transform("_pairs", lambda x: F.substring_index(x, ":", -1).try_cast("double"))).alias(
             "values"
         ),
-    )
+    ))
 
 
 def with_common_size(valid: DataFrame) -> DataFrame:

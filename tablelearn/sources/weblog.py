@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelearn.functions.text import trim_ws
+from tablelearn.session import evaluate_once
 
 REQUIRED_FIELDS = ["visit_id", "uid", "tstamp", "experiments", "action"]
 OPTIONAL_FIELDS = ["campaign", "query"]
@@ -59,7 +60,7 @@ def parse_event_lines(log: DataFrame) -> DataFrame:
         .when(ts.isNull(), F.lit("bad_time"))
         .otherwise(F.lit(None).cast("string"))
     )
-    return p.select(
+    return evaluate_once(p.select(
         "seq",
         F.col("j.visit_id").alias("visit_id"),
         F.col("j.uid").alias("uid"),
@@ -70,7 +71,7 @@ def parse_event_lines(log: DataFrame) -> DataFrame:
         F.col("j.query").alias("query"),
         "line",
         reason.alias("reason"),
-    )
+    ))
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
