@@ -72,11 +72,12 @@ class NaiveBayesModel:
 def nonnegative_check(features: Column, width: int) -> Column:
     """True when the vector has the expected width and every value is a
     non-negative number; null and NaN values fail (NaN >= 0 is true in SQL)."""
-    return (
-        features.isNotNull()
-        & (F.size(features) == width)
-        & F.forall(features, lambda x: x.isNotNull() & ~F.isnan(x) & (x >= 0))
-    )
+    ok = features.isNotNull() & (F.size(features) == width)
+    # Unrolled over the known width so the check is code-generated.
+    for j in range(width):
+        x = F.get(features, j)
+        ok = ok & x.isNotNull() & ~F.isnan(x) & (x >= 0)
+    return F.coalesce(ok, F.lit(False))
 
 
 def require_nonnegative(examples: DataFrame, features: str = "features", width: int = 10) -> DataFrame:
