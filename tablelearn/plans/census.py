@@ -166,3 +166,72 @@ SELECT len(f)::INTEGER AS width,
          AS valid,
        count(*) AS lines, count(*) FILTER (WHERE contains(line, 'P')) AS lines_with_p
 FROM cf GROUP BY ALL"""
+
+
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_DISTANCES = "list_transform({cs}, lambda c: list_sum(list_transform(list_zip({x}, c), lambda z: (z[1] - z[2]) * (z[1] - z[2]))))"
+
+
+def _lloyd_sql(ks_sql: str) -> str:
+    """Lloyd iterations as a recursive CTE: each step carries the centres,
+    the previous centres and how many rows changed cluster; it stops after
+    20 steps or a step with no change. ``ordered`` numbers the final
+    centres by sorted coordinates; ``near`` is every row's nearest one."""
+    return rf"""WITH RECURSIVE {CENSUS_FIELDS_SQL},
+pts AS (
+  SELECT line_no, list_transform(f, lambda v: TRY_CAST(v AS DOUBLE)) AS x,
+         ('0x' || substr(md5('11:' || CAST(line_no AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.9 AS train
+  FROM cf
+  WHERE len(f) = 24 AND list_bool_and(list_transform(f, lambda v: regexp_full_match(v, '{_NUMBER}')))
+),
+tr AS (SELECT line_no, x FROM pts WHERE train),
+ks AS ({ks_sql}),
+init AS (
+  SELECT ks.k, (list(x ORDER BY md5('init:11:' || CAST(line_no AS VARCHAR)), line_no))[1:ks.k] AS cs
+  FROM tr, ks GROUP BY ks.k
+),
+lloyd(k, it, cs, prev, changed) AS (
+  SELECT k, 0, cs, NULL::DOUBLE[][], 1::BIGINT FROM init
+  UNION ALL
+  SELECT l.k, l.it + 1,
+         (SELECT list(coalesce(m.c, l.cs[j + 1]) ORDER BY j)
+            FROM range(0, l.k) r(j)
+            LEFT JOIN (
+              SELECT a, list(s / n ORDER BY d) AS c FROM (
+                SELECT a, d, sum(x[d]) AS s, count(*) AS n FROM (
+                  SELECT x, list_position(ds, list_min(ds)) - 1 AS a
+                  FROM (SELECT x, {_DISTANCES.format(cs="l.cs", x="x")} AS ds FROM tr)
+                ), range(1, 25) dd(d) GROUP BY a, d
+              ) GROUP BY a
+            ) m ON m.a = r.j),
+         l.cs,
+         (SELECT count(*) FROM (
+            SELECT list_position(ds, list_min(ds)) AS a,
+                   CASE WHEN l.prev IS NULL THEN NULL ELSE list_position(ps, list_min(ps)) END AS pa
+            FROM (SELECT {_DISTANCES.format(cs="l.cs", x="x")} AS ds,
+                         CASE WHEN l.prev IS NULL THEN NULL ELSE {_DISTANCES.format(cs="l.prev", x="x")} END AS ps
+                  FROM tr)) WHERE pa IS NULL OR pa <> a)
+  FROM lloyd l WHERE l.it < 20 AND l.changed > 0
+),
+fin AS (SELECT k, max(it) AS iterations, arg_max(cs, it) AS cs FROM lloyd GROUP BY k),
+ordered AS (SELECT k, iterations, list_sort(cs) AS cs FROM fin),
+near AS (
+  SELECT line_no, train, k, (list_position(ds, list_min(ds)) - 1)::INTEGER AS cluster, list_min(ds) AS sq_distance
+  FROM (SELECT p.line_no, p.train, o.k, {_DISTANCES.format(cs="o.cs", x="p.x")} AS ds FROM pts p, ordered o)
+)"""
+
+
+KMEANS_TRAIN_SQL = _lloyd_sql("SELECT 5 AS k") + """
+SELECT n.cluster, o.cs[n.cluster + 1] AS center, count(*) AS size, sum(n.sq_distance) AS cost
+FROM near n JOIN ordered o USING (k) WHERE n.train GROUP BY n.cluster, o.cs"""
+
+KMEANS_CENTERS_SQL = _lloyd_sql("SELECT 5 AS k") + """
+SELECT (i - 1)::INTEGER AS cluster, (j - 1)::INTEGER AS feature, cs[i][j] AS value
+FROM ordered, range(1, 6) a(i), range(1, 25) b(j)"""
+
+KMEANS_ASSIGN_SQL = _lloyd_sql("SELECT 5 AS k") + """
+SELECT line_no, cluster, sq_distance FROM near WHERE NOT train"""
+
+KMEANS_COST_BY_K_SQL = _lloyd_sql("SELECT * FROM range(2, 9) r(k)") + """
+SELECT k::INTEGER AS k, sum(sq_distance) FILTER (WHERE train) AS cost, max(o.iterations)::INTEGER AS iterations
+FROM near JOIN ordered o USING (k) GROUP BY k"""

@@ -15,6 +15,17 @@ CASES = [
     ("parse_census_records", jobs.PARSE_CENSUS_RECORDS_SQL),
     ("census_width_profile", jobs.CENSUS_WIDTH_PROFILE_SQL),
 ]
+LLOYD_CASES = [
+    ("kmeans_train", jobs.KMEANS_TRAIN_SQL),
+    ("kmeans_centers", jobs.KMEANS_CENTERS_SQL),
+    ("kmeans_assign", jobs.KMEANS_ASSIGN_SQL),
+    ("kmeans_cost_by_k", jobs.KMEANS_COST_BY_K_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", LLOYD_CASES, ids=[c[0] for c in LLOYD_CASES])
+def test_lloyd_matches_sql(spark, sf01, name, sql):
+    assert_matches(getattr(jobs, name)(spark, sf01), sf01, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
