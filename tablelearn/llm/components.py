@@ -12,22 +12,18 @@ def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable from every id in ``links`` (a, b).
 
     In each round a vertex points to its smallest neighbour if that is
-    smaller, pointers are followed up to four steps, and links are redrawn
-    between the vertices they lead to. Stars take two or three rounds, and a
-    chain shrinks to a quarter each round. Every round is written to the
-    shared folder. No links give no rows.
+    smaller, pointers are followed two steps, and links are redrawn between
+    the vertices they lead to. Stars take two or three rounds, and a chain
+    halves each round. The pointers and links of every round are written to
+    the shared folder. No links give no rows.
     """
     edges = materialize(links.select("a", "b").where("a != b").distinct(), "links")
     labels = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("component"))
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        up = materialize(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("up")), "pointers")
-        for _ in range(2):
-            above = up.select(F.col("a").alias("up"), F.col("up").alias("top"))
-            up = up.join(above, "up").select("a", F.col("top").alias("up"))
-        up = materialize(up, "pointers")
-        a, b = up.toDF("a", "x"), up.toDF("b", "y")
-        edges = materialize(edges.join(a, "a").join(b, "b").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
-        moved = up.toDF("component", "up")
-        labels = materialize(labels.join(moved, "component", "left").select("id", F.coalesce("up", "component").alias("component")), "labels")
+        near = materialize(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("up")), "pointers")
+        up = near.join(near.toDF("up", "top"), "up").select("a", F.col("top").alias("up"))
+        edges = edges.join(up.toDF("a", "x"), "a").join(up.toDF("b", "y"), "b").where("x != y")
+        edges = materialize(edges.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+        labels = labels.join(up.toDF("component", "up"), "component", "left").select("id", F.coalesce("up", "component").alias("component"))
     return labels

@@ -107,7 +107,10 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def rare_first_prefixes(classes: DataFrame, threshold: int) -> DataFrame:
-    """(gram, id, n, place): the prefix shingles that other sets hold too."""
+    """(gram, id, n, place, single): the prefix shingles that other sets hold too.
+
+    ``single`` counts the set's shingles that no other set holds.
+    """
     grams = classes.select("id", "n", F.explode("shingles").alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = grams.join(frequency, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("shared"))
@@ -115,14 +118,18 @@ def rare_first_prefixes(classes: DataFrame, threshold: int) -> DataFrame:
     length = F.col("n") - F.ceil(F.col("n") * threshold / 100) + 1 - single
     return (
         shared.where(length > 0)
-        .select("id", "n", single.alias("single"), F.posexplode(F.slice("shared", F.lit(1), length.cast("int"))).alias("at", "item"))
-        .select(F.col("item.gram").alias("gram"), "id", "n", (F.col("single") + F.col("at")).alias("place"))
+        .select("id", "n", single.cast("int").alias("single"), F.posexplode(F.slice("shared", F.lit(1), length.cast("int"))).alias("at", "item"))
+        .select(F.col("item.gram").alias("gram"), "id", "n", (F.col("single") + F.col("at")).alias("place"), "single")
     )
 
 
-def may_link(n: Column, place: Column, n2: Column, place2: Column, threshold: int) -> Column:
-    """Length and positional filter for two sets that share one shingle."""
-    most = F.least(place, place2) + 1 + F.least(n - place, n2 - place2) - 1
+def may_link(x: str, y: str, threshold: int) -> Column:
+    """Length and positional filter for two sets (column prefixes) that share one shingle.
+
+    Before the shared shingle, only shingles that some other set holds can match.
+    """
+    n, place, single, n2, place2, single2 = (F.col(side + c) for side in (x, y) for c in ("n", "place", "single"))
+    most = F.least(place - single, place2 - single2) + F.least(n - place, n2 - place2)
     return (F.least(n, n2) * 100 >= F.greatest(n, n2) * threshold) & (most * (100 + threshold) >= (n + n2) * threshold)
 
 
@@ -142,22 +149,26 @@ def verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
     return near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(similar(F.size(F.array_intersect("shingles_a", "shingles_b")))).select("a", "b")
 
 
-def link_sets(classes: DataFrame, threshold: int) -> DataFrame:
-    """(a, b): links between distinct sets that connect every group."""
+def group_sets(classes: DataFrame, threshold: int) -> DataFrame:
+    """(id, component) of every distinct set that has a similar one."""
     prefixes = materialize(rare_first_prefixes(classes, threshold), "prefixes")
-    centre = prefixes.groupBy("gram").agg(F.min(F.struct("place", "id", "n")).alias("c"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    met = prefixes.join(centre, "gram").where((F.col("id") != F.col("c.id")) & may_link(F.col("n"), F.col("place"), F.col("c.n"), F.col("c.place"), threshold))
+    centre = prefixes.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "single")).alias("c"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    met = prefixes.join(centre, "gram").where((F.col("id") != F.col("c.id")) & may_link("", "c.", threshold))
     star = materialize(met.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct(), "central-pairs")
-    links = materialize(verify(star, classes, threshold), "central-links")
-
-    group = components(links).withColumnRenamed("component", "group")
-    placed = materialize(prefixes.join(group, "id", "left").withColumn("group", F.coalesce("group", "id")), "grouped-prefixes")
-    mixed = placed.groupBy("gram").agg(F.min_by("group", F.struct("place", "id")).alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    apart = placed.join(mixed.select("gram", "main"), "gram").where("group != main").toDF("gram", "x", "n_x", "place_x", "group_x", "main")
-    across = (F.col("group") != F.col("group_x")) & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("x")))
-    rest = apart.join(placed, (apart["gram"] == placed["gram"]) & across & may_link(F.col("n"), F.col("place"), F.col("n_x"), F.col("place_x"), threshold))
-    rest = rest.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    return links.unionByName(verify(materialize(rest, "remaining-pairs"), classes, threshold))
+    group = materialize(components(verify(star, classes, threshold)), "central-groups")
+
+    placed = prefixes.join(group.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    placed = materialize(placed.select("gram", F.struct("id", "n", "place", "single", "group").alias("y")), "grouped-prefixes")
+    mixed = placed.groupBy("gram").agg(F.min_by("y.group", F.struct("y.place", "y.id")).alias("main"), F.min("y.group").alias("low"), F.max("y.group").alias("high")).where("low != high")
+    apart = placed.join(mixed.select("gram", "main"), "gram").where("y.group != main").withColumnRenamed("y", "x")
+    across = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("main")) | (F.col("x.id") < F.col("y.id")))
+    rest = apart.join(placed, (apart["gram"] == placed["gram"]) & across & may_link("x.", "y.", threshold))
+    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
+    links = verify(materialize(rest, "remaining-pairs"), classes, threshold)
+    for end in ("a", "b"):  # between the groups found first
+        links = links.join(group.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+    joined = components(links)
+    return group.join(joined.toDF("component", "joined"), "component", "full").select(F.coalesce("id", "component").alias("id"), F.coalesce("joined", "component").alias("component"))
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: int = 80, size: int = 5) -> DataFrame:
@@ -177,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 80, size: int = 5) -
     kept = members.where("doc_id = id").select("doc_id")
     classes = sets.where(F.size("shingles") > 0).join(kept, "doc_id").select(F.col("doc_id").alias("id"), F.size("shingles").alias("n"), "shingles")
     classes = materialize(classes.dropDuplicates(["id"]), "distinct-sets")
-    groups = components(link_sets(classes, threshold))
+    groups = group_sets(classes, threshold)
     found = members.join(groups, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component_id"))
     return profile.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

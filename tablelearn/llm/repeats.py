@@ -225,6 +225,27 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) without the byte ranges of ``spans`` (doc_id, start,
+    stop), which may overlap: doc_id, kept, n_bytes, and the merged spans."""
+    joined = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, sizes, removed = [], [], []
+            for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+                body = (text.as_py() or "").encode()
+                gone = merge_spans([(s["start"], s["stop"]) for s in spans or []])
+                edges = [0, *(x for span in gone for x in span), len(body)]
+                kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+                sizes.append(len(body))
+                removed.append([{"start": a, "stop": min(b, len(body))} for a, b in gone])
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, kind)], ["doc_id", "kept", "n_bytes", "spans"])
+
+    return docs.join(joined, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, spans array<struct<start: long, stop: long>>")
+
+
 def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Remove every byte covered by a repeat of at least ``min_bytes`` bytes.
 
@@ -240,22 +261,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null")
     more = compare_windows(texts, found.where("anchor is not null"), min_bytes)
     spans = found.where("anchor is null").select("doc_id", "start", "stop").unionByName(more)
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, sizes, removed = [], [], []
-            for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
-                body = (text.as_py() or "").encode()
-                gone = merge_spans([(s["start"], s["stop"]) for s in spans or []])
-                edges = [0, *(x for span in gone for x in span), len(body)]
-                kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                sizes.append(len(body))
-                removed.append([{"start": a, "stop": min(b, len(body))} for a, b in gone])
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, kind)], ["doc_id", "kept", "n_bytes", "spans"])
-
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, spans array<struct<start: long, stop: long>>")
+    return cut_out(docs, spans)
 
 
 def repeated_bytes(spark, folder: str) -> DataFrame:

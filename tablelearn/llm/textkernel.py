@@ -87,18 +87,24 @@ class WordHasher:
         raw = (total[ends] - total[starts]) * self.down[starts]
         return mix(raw + (ends - starts).astype(np.uint64) * np.uint64(WORD_STEP))
 
-    def words(self, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(hash of every word in order, offsets of the rows in that array)."""
+    def bounds(self, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First byte, and byte after the last, of every word."""
         broken = self.is_break[body]
         before = np.ones(len(body), bool)
         before[1:] = broken[:-1]
         inner = offsets[:-1][offsets[:-1] < len(body)]
         before[inner] = True
-        starts = np.flatnonzero(before & ~broken)
         after = np.ones(len(body), bool)
         after[:-1] = broken[1:]
         after[inner[inner > 0] - 1] = True
-        ends = np.flatnonzero(after & ~broken) + 1
+        return np.flatnonzero(before & ~broken), np.flatnonzero(after & ~broken) + 1
+
+    def words(self, body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(hash of every word in order, offsets of the rows in that array)."""
+        starts, ends = self.bounds(body, offsets)
+        return self.hashes(body, starts, ends), np.searchsorted(starts, offsets)
+
+    def hashes(self, body: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if self.stem:
             ends = np.minimum(ends, starts + self.stem)
         out = np.empty(len(starts), np.uint64)
@@ -108,7 +114,7 @@ class WordHasher:
             a, b = starts[i], ends[j - 1]
             out[i:j] = self._block(body[a:b], starts[i:j] - a, ends[i:j] - a)
             i = j
-        return out, np.searchsorted(starts, offsets)
+        return out
 
 
 def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
