@@ -1,10 +1,10 @@
 """Toxicity classifier that mentions of groups do not sway.
 
 A logistic regression over the words of a text. For every training text that
-names a group, a counterfactual copy names another group of the same kind,
-and the squared change of the score between the two is part of the loss
-(counterfactual logit pairing). A group's name then carries no weight of its
-own, so neutral mentions are not taken for abuse.
+names a group, counterfactual copies name each other group of the same kind,
+or nobody in particular, and the squared change of the score between them is
+part of the loss (counterfactual logit pairing). A group's name then carries
+no weight of its own, so neutral mentions are not taken for abuse.
 """
 
 from __future__ import annotations
@@ -59,8 +59,9 @@ class FeatureReader:
             features = np.stack([words for words, _ in found], axis=1).ravel()
             yield (features >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), found[0][1] * len(found)
 
-    def of(self, word: str) -> int:
-        return int(next(self.features(pa.array([word])))[0][0])
+    def of(self, word: str) -> list[int]:
+        """The features of one word: itself and its beginnings."""
+        return next(self.features(pa.array([word])))[0].tolist()
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, seed: int = 3) -> DataFrame:
@@ -111,19 +112,21 @@ def fit(
     error = np.sqrt(base * (1 - base) * (1 / positive + 1 / (n - positive))) + 1 / n
     telling = np.abs(bad / positive - (counts - bad) / (n - positive)) >= evidence * error
     reader = FeatureReader()
-    kinds = [[reader.of(w) for w in kind] for kind in groups]
+    kinds = [list(names) for kind in groups for names in zip(*(reader.of(w) for w in kind), strict=True)]
     words = np.union1d(words[telling & (counts > 3)], np.array(sum(kinds, []), words.dtype))
     owner = np.repeat(np.arange(n), [len(t) for t in texts])
     flat = np.concatenate(texts)
     column = np.searchsorted(words, flat).clip(0, len(words) - 1)
     kept = words[column] == flat
     owner, column = owner[kept], column[kept]
-    # counterfactual pairs: the text's score changes by the weight of the new name less that of the old
+    # counterfactual pairs: the text's score changes by the weight of the new name less that of the old,
+    # or by that of the old alone where nobody is named instead
     old, new = [], []
+    unnamed = np.zeros(len(words))
     for kind in kinds:
         slots = np.searchsorted(words, kind)
         for i, slot in enumerate(slots):
-            times = int((column == slot).sum())
+            times = unnamed[slot] = int((column == slot).sum())
             for step in range(1, len(slots)):
                 if times:
                     old.append((slot, times / (len(slots) - 1)))
@@ -135,7 +138,7 @@ def fit(
     for _ in range(steps):  # AdaGrad on the whole sample
         score = bias + np.bincount(owner, weights[column], n)
         slope = 1 / (1 + np.exp(-score.clip(-30, 30))) - toxic
-        gradient = np.bincount(column, slope[owner], len(words)) + ridge * weights
+        gradient = np.bincount(column, slope[owner], len(words)) + (ridge + pairing * unnamed) * weights
         if len(swap_to):
             change = pairing * swap_times * (weights[swap_to] - weights[swap_from])
             np.add.at(gradient, swap_to, change)
