@@ -91,15 +91,13 @@ class ArchiveFile:
         self.store.delete_file(self.path)
 
 
-def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``pages`` with refers_to: of pages with equal html of at least
+def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """(page_id, digest, refers_to): of pages with equal html of at least
     ``least_bytes`` bytes, all but the one with the largest id refer to it."""
-    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
-    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    large = pages.where(F.octet_length("html") >= least_bytes)
-    last = large.groupBy("digest").agg(F.max("page_id").alias("last"))
-    refers = F.when(~F.col("last").eqNullSafe(F.col("page_id")), F.col("last"))
-    return pages.join(last, "digest", "left").select("page_id", "url", "html", refers.alias("refers_to"))
+    html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
+    digests = pages.where(F.octet_length(html) >= least_bytes).select("page_id", F.sha1(html).alias("digest"))
+    last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).where("pages > 1").drop("pages")
+    return digests.join(last, "digest").where(~F.col("refers_to").eqNullSafe(F.col("page_id"))).select("page_id", "digest", "refers_to")
 
 
 def write_archives(
@@ -120,9 +118,16 @@ def write_archives(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, open_file = [], None
+        noted, revisits = None, {}  # of one page id, by digest
         try:
             for batch in batches:
-                for page_id, url, html, refers_to, shard in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for shard, page_id, digest, refers_to, url, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    if noted != page_id:
+                        noted, revisits = page_id, {}
+                    if digest is not None:
+                        revisits[digest] = refers_to
+                        continue
+                    refers_to = revisits.get(hashlib.sha1((html or "").encode()).hexdigest()) if revisits else None
                     if open_file is None or shard != open_file.shard or open_file.bytes >= file_bytes:
                         part = 0
                         if open_file is not None:
@@ -139,8 +144,12 @@ def write_archives(
         if done:
             yield pa.RecordBatch.from_pylist([dict(zip(("file", "shard", "part", "records", "bytes", "sha256"), d, strict=True)) for d in done], pa.schema([("file", pa.string()), ("shard", pa.int64()), ("part", pa.int32()), ("records", pa.int64()), ("bytes", pa.int64()), ("sha256", pa.string())]))
 
-    shards = mark_revisits(pages, least_revisit_bytes).withColumn("shard", F.floor(F.col("page_id") / ids_per_shard))
-    ordered = shards.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
+    notes = find_revisits(pages, least_revisit_bytes)
+    rows = pages.unionByName(notes, allowMissingColumns=True).withColumn("shard", F.floor(F.col("page_id") / ids_per_shard))
+    # a page's notes come right before it, so the html moves once
+    rows = rows.select("shard", "page_id", "digest", "refers_to", "url", "html").repartition("shard")
+    ordered = rows.sortWithinPartitions("shard", "page_id", F.desc_nulls_last("digest"), "url", "html")
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
