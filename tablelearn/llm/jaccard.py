@@ -10,8 +10,8 @@ The result is exact up to 64-bit hashes of shingles. Steps:
 3. Rare-first prefixes. Shingles are ordered by document frequency; two
    similar sets share one within the first ``n - ceil(t * n) + 1``. Shingles
    that occur once come first and need no partner, so most sets drop out.
-4. Candidates that share a prefix shingle pass a length and a positional
-   filter, then a suffix filter on 16 hash ranges, and are verified once.
+4. Candidates that share a prefix shingle pass a length filter, a positional
+   filter and a suffix filter on 16 hash ranges, and are verified once.
    First each set meets only the most central set of each shingle. Groups of
    thousands of copies are joined up by that, and the remaining candidates are
    pairs across groups, so no group is expanded into all pairs.
@@ -20,6 +20,8 @@ The result is exact up to 64-bit hashes of shingles. Steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -107,58 +109,58 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def rare_first_prefixes(classes: DataFrame, threshold: int) -> DataFrame:
-    """(gram, id, n, place, single): the prefix shingles that other sets hold too.
+    """(gram, id, n, place, single, ranges): the prefix shingles that other sets hold too.
 
-    ``single`` counts the set's shingles that no other set holds.
+    ``single`` counts the set's shingles that no other set holds, ``ranges``
+    the others by hash range.
     """
     grams = classes.select("id", "n", F.explode("shingles").alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     shared = grams.join(frequency, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("shared"))
     single = F.col("n") - F.size("shared")
+    ranges = F.transform(F.sequence(F.lit(0), F.lit(SUFFIX_RANGES - 1)), lambda r: F.size(F.filter("shared", lambda s: s["gram"].bitwiseAND(SUFFIX_RANGES - 1) == r)))
     length = F.col("n") - F.ceil(F.col("n") * threshold / 100) + 1 - single
     return (
         shared.where(length > 0)
-        .select("id", "n", single.cast("int").alias("single"), F.posexplode(F.slice("shared", F.lit(1), length.cast("int"))).alias("at", "item"))
-        .select(F.col("item.gram").alias("gram"), "id", "n", (F.col("single") + F.col("at")).alias("place"), "single")
+        .select("id", "n", single.cast("int").alias("single"), ranges.alias("ranges"), F.posexplode(F.slice("shared", F.lit(1), length.cast("int"))).alias("at", "item"))
+        .select(F.col("item.gram").alias("gram"), "id", "n", (F.col("single") + F.col("at")).alias("place"), "single", "ranges")
     )
 
 
+def similar(shared: Column, n: Column, n2: Column, threshold: int) -> Column:
+    """Whether sets of n and n2 that share so many are similar enough."""
+    return shared * (100 + threshold) >= (n + n2) * threshold
+
+
 def may_link(x: str, y: str, threshold: int) -> Column:
-    """Length and positional filter for two sets (column prefixes) that share one shingle.
+    """Length, positional and suffix filter for two sets (column prefixes) that share one shingle.
 
-    Before the shared shingle, only shingles that some other set holds can match.
+    Before the shared shingle, only shingles that some other set holds can
+    match; and in no hash range more than the smaller count of those.
     """
     n, place, single, n2, place2, single2 = (F.col(side + c) for side in (x, y) for c in ("n", "place", "single"))
     most = F.least(place - single, place2 - single2) + F.least(n - place, n2 - place2)
-    return (F.least(n, n2) * 100 >= F.greatest(n, n2) * threshold) & (most * (100 + threshold) >= (n + n2) * threshold)
+    ranges = reduce(add, (F.least(F.get(x + "ranges", F.lit(r)), F.get(y + "ranges", F.lit(r))) for r in range(SUFFIX_RANGES)))
+    return (F.least(n, n2) * 100 >= F.greatest(n, n2) * threshold) & similar(most, n, n2, threshold) & similar(ranges, n, n2, threshold)
 
 
 def verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
-    ranges = classes.select("id", "n", F.transform(F.sequence(F.lit(0), F.lit(SUFFIX_RANGES - 1)), lambda r: F.size(F.filter("shingles", lambda g: g.bitwiseAND(SUFFIX_RANGES - 1) == r))).alias("ranges"))
-
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*[F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in table.columns])
-
-    def similar(shared: Column) -> Column:
-        return shared * (100 + threshold) >= (F.col("n_a") + F.col("n_b")) * threshold
-
-    bound = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    near = pairs.join(side(ranges, "a"), "a").join(side(ranges, "b"), "b").where(similar(bound)).select("a", "b")
-    sets = classes.select("id", "n", "shingles")
-    return near.join(side(sets, "a"), "a").join(side(sets, "b"), "b").where(similar(F.size(F.array_intersect("shingles_a", "shingles_b")))).select("a", "b")
+    a, b = classes.select("id", "n", "shingles").toDF("a", "n_a", "set_a"), classes.select("id", "n", "shingles").toDF("b", "n_b", "set_b")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return pairs.join(a, "a").join(b, "b").where(similar(shared, F.col("n_a"), F.col("n_b"), threshold)).select("a", "b")
 
 
 def group_sets(classes: DataFrame, threshold: int) -> DataFrame:
     """(id, component) of every distinct set that has a similar one."""
     prefixes = materialize(rare_first_prefixes(classes, threshold), "prefixes")
-    centre = prefixes.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "single")).alias("c"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    centre = prefixes.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "single", "ranges")).alias("c"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     met = prefixes.join(centre, "gram").where((F.col("id") != F.col("c.id")) & may_link("", "c.", threshold))
     star = materialize(met.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct(), "central-pairs")
     group = materialize(components(verify(star, classes, threshold)), "central-groups")
 
     placed = prefixes.join(group.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    placed = materialize(placed.select("gram", F.struct("id", "n", "place", "single", "group").alias("y")), "grouped-prefixes")
+    placed = materialize(placed.select("gram", F.struct("id", "n", "place", "single", "ranges", "group").alias("y")), "grouped-prefixes")
     mixed = placed.groupBy("gram").agg(F.min_by("y.group", F.struct("y.place", "y.id")).alias("main"), F.min("y.group").alias("low"), F.max("y.group").alias("high")).where("low != high")
     apart = placed.join(mixed.select("gram", "main"), "gram").where("y.group != main").withColumnRenamed("y", "x")
     across = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("main")) | (F.col("x.id") < F.col("y.id")))
