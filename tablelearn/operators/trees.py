@@ -150,25 +150,6 @@ def label_metadata(num_classes: int) -> dict:
 # --- Fitting ----------------------------------------------------------------
 
 
-def _compact_codes(train: DataFrame, categorical: dict[int, int], features: str) -> dict[int, list[float]]:
-    """Observed codes of each categorical feature (at most its arity each)."""
-    aggs = [F.array_sort(F.collect_set(F.get(F.col(features), i))).alias(f"c{i}") for i in categorical]
-    row = train.agg(*aggs).first()
-    return {i: [float(v) for v in row[f"c{i}"]] for i in categorical}
-
-
-def _remap(features: Column, codes: dict[int, list[float]], width: int) -> Column:
-    parts = []
-    for j in range(width):
-        x = F.get(features, j)
-        if j in codes:
-            lookup = F.array(*[F.lit(v) for v in codes[j]])
-            parts.append((F.array_position(lookup, x) - 1).cast("double"))
-        else:
-            parts.append(x)
-    return F.array(*parts)
-
-
 def fit_tree(
     train: DataFrame,
     kind: str,
@@ -184,14 +165,17 @@ def fit_tree(
 ) -> Tree:
     """Fit a regression or classification tree, save it and return its nodes.
 
-    MLlib caps the bin count at the number of training rows and then
-    rejects any categorical arity above it. On such small inputs the codes
-    are renumbered densely over the codes actually present (an equivalent
-    problem: absent codes can never join a left set) and mapped back.
+    MLlib caps the bin count at the number of training rows, which would
+    change how categories are split, or reject them. So a training set with
+    fewer rows than bins is repeated as a whole until it has enough: that
+    leaves all shares, and so every split, as they are. The saved model's row
+    counts hold the repetitions; the returned ones don't. Bins are at least as
+    many as the largest arity.
     """
     from pyspark.ml.classification import DecisionTreeClassifier
     from pyspark.ml.regression import DecisionTreeRegressor
 
+    max_bins = max([max_bins, *categorical.values()])
     if kind == "regressor":
         impurity = impurity or "variance"
         if impurity != "variance":
@@ -205,14 +189,9 @@ def fit_tree(
     else:
         raise ValueError(f"unknown tree kind {kind!r}")
 
-    data = train
-    codes = None
-    if categorical and max(categorical.values()) > 1:
-        needed = max(categorical.values())
-        if train.limit(needed).count() < needed:
-            codes = _compact_codes(train, categorical, features)
-            data = train.withColumn(features, _remap(F.col(features), codes, width))
-            categorical = {i: max(len(c), 2) for i, c in codes.items()}
+    rows = train.limit(max_bins).count()
+    copies = -(-max_bins // rows) if rows else 1
+    data = train.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy") if copies > 1 else train
 
     data = as_ml_vectors(spread(data), width, categorical, features, "_vec")
     if kind == "classifier" and num_classes is not None:
@@ -220,10 +199,8 @@ def fit_tree(
     model = est.setFeaturesCol("_vec").setLabelCol(label).fit(data)
     model.write().save(model_path)
     tree = read_saved_tree(train.sparkSession, model_path, kind)
-    if codes is not None:
-        for n in tree.nodes.values():
-            if n.left_categories is not None and n.feature in codes:
-                n.left_categories = sorted(codes[n.feature][int(c)] for c in n.left_categories)
+    for n in tree.nodes.values():
+        n.rows //= copies
     return tree
 
 

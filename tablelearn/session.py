@@ -14,16 +14,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write models, intermediate tables and outputs under it, so every
     executor sees them and a lost executor does not lose them. The setting is
-    read from the session; when it is unset, a folder inside the session's
-    warehouse (also shared by the cluster) is used. Nothing machine-local is
-    ever invented here.
+    read from the session. When it is unset, a session on one machine uses a
+    folder inside its warehouse; on a cluster that is an error, as executors
+    would write to their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not warehouse or not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
         root = warehouse.rstrip("/") + "/_tablelearn_scratch"
     return root.rstrip("/")

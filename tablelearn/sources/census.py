@@ -14,7 +14,7 @@ from tablelearn.functions.text import NUMBER, to_doubles
 from tablelearn.session import evaluate_once
 
 # Every tab-separated field empty or a number, checked on the whole line.
-_ALL_FIELDS_NUMERIC = f"^({NUMBER})?(\t({NUMBER})?)*$"
+_ALL_FIELDS_NUMERIC = f"^({NUMBER})?(\t({NUMBER})?)*\\z"
 
 CENSUS_WIDTH = 24
 

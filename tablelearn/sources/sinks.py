@@ -20,7 +20,8 @@ def write_text_lines(df: DataFrame, column: str, path: str) -> None:
 
 
 def read_text_lines(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", column)
+    """The lines as written: only a newline ends one, so a trailing carriage return stays."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", column)
 
 
 def write_sharded(

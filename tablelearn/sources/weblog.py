@@ -24,6 +24,7 @@ EVENT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in REQ
 # The line is wrapped in brackets and read as an array: a second object or
 # trailing text then shows up as a parse failure or a second element.
 _WRAPPED_SCHEMA = T.ArrayType(EVENT_SCHEMA)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_utc_time(c) -> "F.Column":
@@ -40,7 +41,7 @@ def parse_event_lines(log: DataFrame) -> DataFrame:
     """Typed events with a ``reason`` column: null, ``not_json``,
     ``missing_field`` or ``bad_time``. The raw line is kept untrimmed."""
     t = trim_ws("line")
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), _WRAPPED_SCHEMA)
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), _WRAPPED_SCHEMA, _STRICT_JSON)
     p = log.select("seq", "line", t.alias("_t"), wrapped.alias("_arr"))
     obj = F.get(F.col("_arr"), 0)
     is_object = (

@@ -33,22 +33,34 @@ def current_cells(cells: Column) -> Column:
             ),
         )
     )
-    n = F.size(sorted_cells)
-    # After an ascending sort the last cell of each name run is the current one.
-    last_of_run = F.filter(
-        sorted_cells,
-        lambda c, i: (i == n - 1) | ~_same_cell(c, F.get(sorted_cells, i + 1)),
-    )
-    return F.transform(
-        last_of_run,
-        lambda c: F.struct(
-            c["family"].alias("family"),
-            c["qualifier"].alias("qualifier"),
-            c["ts"].alias("ts"),
-            c["value"].alias("value"),
-            F.size(F.filter(sorted_cells, lambda x: _same_cell(x, c))).alias("versions"),
-        ),
-    )
+    return _bind(sorted_cells, _newest_of_runs)
+
+
+def _bind(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once per row, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _newest_of_runs(cells: Column) -> Column:
+    """After an ascending sort the last cell of each name's run is the current
+    one, and the distance to the run before counts its versions."""
+
+    def ends_run(i: Column) -> Column:
+        return (i == F.size(cells) - 1) | ~_same_cell(F.get(cells, i), F.get(cells, i + 1))
+
+    def newest(ends: Column) -> Column:
+        return F.transform(
+            ends,
+            lambda end, k: F.struct(
+                F.get(cells, end)["family"].alias("family"),
+                F.get(cells, end)["qualifier"].alias("qualifier"),
+                F.get(cells, end)["ts"].alias("ts"),
+                F.get(cells, end)["value"].alias("value"),
+                (end - F.coalesce(F.get(ends, k - 1), F.lit(-1))).alias("versions"),
+            ),
+        )
+
+    return _bind(F.filter(F.transform(cells, lambda c, i: i), ends_run), newest)
 
 
 def scan_current_cells(rows: DataFrame) -> DataFrame:

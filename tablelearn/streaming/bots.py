@@ -130,11 +130,13 @@ class BotStream:
 
 
 def log_stream(spark: SparkSession, folder: str, table: str = "web_log", files_per_batch: int = 1) -> DataFrame:
-    """A table of the folder read as a stream, a file per micro-batch."""
-    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """A table of the folder read as a stream, a file per micro-batch.
+
+    The table is one Parquet file or a folder of part files.
+    """
+    path = f"{folder}/{table}.parquet"
+    static = spark.read.parquet(path)
+    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", files_per_batch)
+    if all(name.endswith(f"/{table}.parquet") for name in static.inputFiles()):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+    return reader.parquet(path)
