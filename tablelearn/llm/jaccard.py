@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.components import components
 from tablelearn.llm.textkernel import WordHasher, byte_rows, list_column, mix, row_blocks, shingles
-from tablelearn.session import materialize
+from tablelearn.session import evaluate_once, materialize
 
 SUFFIX_RANGES = 16
 
@@ -116,13 +116,14 @@ def rare_first_prefixes(classes: DataFrame, threshold: int) -> DataFrame:
     """
     grams = classes.select("id", "n", F.explode("shingles").alias("gram"))
     frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    shared = grams.join(frequency, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("shared"))
+    shared = evaluate_once(grams.join(frequency, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("shared")))
     single = F.col("n") - F.size("shared")
     ranges = F.transform(F.sequence(F.lit(0), F.lit(SUFFIX_RANGES - 1)), lambda r: F.size(F.filter("shared", lambda s: s["gram"].bitwiseAND(SUFFIX_RANGES - 1) == r)))
     length = F.col("n") - F.ceil(F.col("n") * threshold / 100) + 1 - single
+    prefix = F.slice("shared", F.lit(1), length.cast("int"))
+    sets = evaluate_once(shared.where(length > 0).select("id", "n", single.cast("int").alias("single"), ranges.alias("ranges"), prefix.alias("prefix")))
     return (
-        shared.where(length > 0)
-        .select("id", "n", single.cast("int").alias("single"), ranges.alias("ranges"), F.posexplode(F.slice("shared", F.lit(1), length.cast("int"))).alias("at", "item"))
+        sets.select("id", "n", "single", "ranges", F.posexplode("prefix").alias("at", "item"))
         .select(F.col("item.gram").alias("gram"), "id", "n", (F.col("single") + F.col("at")).alias("place"), "single", "ranges")
     )
 
