@@ -12,13 +12,18 @@ the text.
   encoding of the prefix before it if the last piece there and the new one
   stay apart when merged by themselves; the first such piece is the back
   pointer. This gives the ids that merging the whole text gives.
+
+All paths meet between words, so words new to a batch are encoded side by side:
+each step of the program is one array operation over all of them.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -33,6 +38,10 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 ID_SPAN = 1 << 32
 #: Positions kept before looking for the boundary where all paths meet.
 WINDOW = 256
+#: Longest part that is remembered, and characters of text whose parts are held at once.
+LONGEST_KNOWN, TEXT_BLOCK = 64, 1 << 20
+#: Slots that remember whether two pieces may be neighbours, and room for a code point.
+PAIR_SLOTS, POINT_BITS = 1 << 20, 21
 #: Runs of letters, or of other characters, each with the spaces before it; line breaks alone.
 PARTS = regex.compile(r"▁*(?:\p{L}+|[^\p{L}▁\n]+)|▁+|\n")
 
@@ -66,24 +75,60 @@ class PieceModel:
         self.remember = remember
         self.known: dict[str, tuple[int, ...]] = {}
         self.stays: dict[int, bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by merging the best pair again and again."""
-        parts = list(text)
+        self.traces: dict[int, tuple] = {}
+        self.side_by_side = SideBySide(self) if self.parts and self.kind == BPE else None
+
+    def trace(self, piece: int) -> tuple[bool, list, list]:
+        """How merging the best pair again and again builds a piece from its characters.
+
+        Returns whether it is reached, and for its first and its last part in
+        turn (the lowest score merged to get there, the part).
+        """
+        if piece in self.traces:
+            return self.traces[piece]
+        parts = list(self.pieces[piece])
+        first, last = [(0.0, parts[0])], [(0.0, parts[-1])]
+        low_first = low_last = float("inf")
         while True:
             best, at = None, -1
             for i in range(len(parts) - 1):
-                piece = self.ids.get(parts[i] + parts[i + 1])
-                if piece is not None and (best is None or self.score[piece] > best):
-                    best, at = self.score[piece], i
+                joined = self.ids.get(parts[i] + parts[i + 1])
+                if joined is not None and (best is None or self.score[joined] > best):
+                    best, at = self.score[joined], i
             if best is None:
-                return parts
+                break
+            low_first, low_last = min(low_first, best), min(low_last, best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            if at == 0:
+                first.append((low_first, parts[0]))
+                low_first = float("inf")
+            if at == len(parts) - 1:
+                last.append((low_last, parts[-1]))
+                low_last = float("inf")
+        end = (float("-inf"), "")
+        self.traces[piece] = len(parts) == 1, [*first, end], [*last, end]
+        return self.traces[piece]
+
+    def apart(self, left: int, right: int) -> bool:
+        """Whether two neighbouring pieces stay as they are when merged from their characters."""
+        ends, heads = self.trace(left)[2], self.trace(right)[1]
+        i = j = 0
+        while True:
+            next_left, next_right = ends[i + 1][0], heads[j + 1][0]
+            joined = self.ids.get(ends[i][1] + heads[j][1])
+            # of equal scores, the leftmost pair merges first
+            if joined is not None and self.score[joined] > next_left and self.score[joined] >= next_right:
+                return False
+            if next_left == next_right == float("-inf"):
+                return True
+            if next_left >= next_right:
+                i += 1
+            else:
+                j += 1
 
     def follows(self, left: int, right: int) -> bool:
-        """Whether two neighbouring pieces stay as they are; left -1: whether the right one is reached at all."""
-        pieces = self.pieces
-        stays = self.merged(pieces[right]) == [pieces[right]] if left < 0 else self.merged(pieces[left] + pieces[right]) == [pieces[left], pieces[right]]
+        """``apart``, remembered; left -1: whether the right piece is reached at all."""
+        stays = self.trace(right)[0] if left < 0 else self.apart(left, right)
         if len(self.stays) >= 4 * self.remember:
             self.stays.clear()
         self.stays[left * ID_SPAN + right] = stays
@@ -168,15 +213,40 @@ class PieceModel:
         if not self.parts:
             return list(self.part_ids(text))
         out: list[int] = []
+        for block in text_blocks(text):
+            out += self.block_ids([self.parts.findall(block)])[0]
+        return out
+
+    def encode_all(self, texts: list[str | None]) -> list[list[int] | None]:
+        """``encode`` of every text; short texts share one look at their new parts."""
+        out: list[list[int] | None] = [None if t is None else [] for t in texts]
+        held: dict[int, list[str]] = {}
+        size = 0
+        for i, text in enumerate(texts):
+            if text and (not self.parts or len(text) > TEXT_BLOCK):
+                out[i] = self.encode(text)
+            elif text:
+                held[i] = self.parts.findall(self.prefix + text.replace(" ", SPACE))
+                size += len(text)
+            if held and (size > TEXT_BLOCK or i == len(texts) - 1):
+                for j, ids in zip(held, self.block_ids(list(held.values())), strict=True):
+                    out[j] = ids
+                held, size = {}, 0
+        return out
+
+    def block_ids(self, texts: list[list[str]]) -> list[list[int]]:
+        """The ids of texts given as parts."""
         known = self.known
-        for part in self.parts.findall(text):
-            if (ids := known.get(part)) is None:
-                ids = tuple(self.part_ids(part))
-                if len(part) <= 64:
-                    if len(known) >= self.remember:
-                        known.clear()
-                    known[part] = ids
-            out += ids
+        if len(known) >= self.remember:
+            known.clear()
+        new = list(set(chain.from_iterable(texts)).difference(known))
+        if self.side_by_side:
+            known.update(self.side_by_side.encode([p for p in new if len(p) <= LONGEST_KNOWN]))
+        known.update((p, tuple(self.part_ids(p))) for p in new if p not in known)
+        out = [list(chain.from_iterable(map(known.__getitem__, parts))) for parts in texts]
+        for part in new:
+            if len(part) > LONGEST_KNOWN:
+                del known[part]
         return out
 
     def decode(self, ids: list[int]) -> str:
@@ -198,15 +268,107 @@ class PieceModel:
         text = "".join(out)
         return text[len(self.prefix) :].replace(SPACE, " ") if text.startswith(self.prefix) else text.replace(SPACE, " ")
 
+    def decode_all(self, rows: list[list[int] | None]) -> list[str | None]:
+        return [None if ids is None else self.decode(ids) for ids in rows]
+
+
+def text_blocks(text: str) -> Iterator[str]:
+    """``text`` cut before the first space of a run, where a part always begins."""
+    begin = 0
+    while len(text) - begin > TEXT_BLOCK:
+        end = text.find(SPACE, begin + TEXT_BLOCK)
+        while end > 0 and text[end - 1] == SPACE:
+            end = text.find(SPACE, end + 1)
+        if end < 0:
+            break
+        yield text[begin:end]
+        begin = end
+    yield text[begin:]
+
+
+class SideBySide:
+    """The dynamic program of a BPE model over many short parts at once."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        nodes = {"": 0} | {head: i for i, head in enumerate(model.heads, 1)}
+        steps = np.array([(nodes[h[:-1]] << POINT_BITS) | ord(h[-1]) for h in model.heads], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.target = steps[order], order + 1
+        self.piece_at = np.array([-1, *model.heads.values()], np.int64)
+        self.reached = np.full(len(model.pieces), -1, np.int8)
+        self.pairs, self.apart = np.full(PAIR_SLOTS, -1, np.int64), np.zeros(PAIR_SLOTS, bool)
+
+    def matches(self, points: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(begin, end, piece) of every piece in the parts, short pieces first."""
+        begin, node, found, length = np.arange(len(points)), np.zeros(len(points), np.int64), [], 0
+        while len(begin):
+            key = (node << POINT_BITS) | points[begin + length]
+            at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            hit = self.steps[at] == key
+            begin, node, length = begin[hit], self.target[at[hit]], length + 1
+            piece = self.piece_at[node]
+            found.append((begin[piece >= 0], begin[piece >= 0] + length, piece[piece >= 0]))
+            more = begin + length < stop[begin]
+            begin, node = begin[more], node[more]
+        begin, end, piece = (np.concatenate(c) for c in zip(*found, strict=True))
+        for p in np.unique(piece[self.reached[piece] < 0]).tolist():
+            self.reached[p] = self.model.trace(p)[0]
+        own = self.reached[piece] > 0
+        return begin[own], end[own], piece[own]
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        code = left * len(self.model.pieces) + right
+        slot = (code * 0x9E3779B97F4A7C1 >> 20) & (PAIR_SLOTS - 1)
+        out, new = self.apart[slot], self.pairs[slot] != code
+        if new.any():
+            codes, first, back = np.unique(code[new], return_index=True, return_inverse=True)
+            answers = np.array([self.model.apart(*divmod(c, len(self.model.pieces))) for c in codes.tolist()], bool)
+            out[new] = answers[back]
+            kept, one = np.unique(slot[new][first], return_index=True)  # one pair per slot
+            self.pairs[kept], self.apart[kept] = codes[one], answers[one]
+        return out
+
+    def encode(self, parts: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
+        """(part, ids) of the parts without unknown characters."""
+        if not parts:
+            return
+        lengths = np.array([len(p) for p in parts])
+        points = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        stops = np.cumsum(lengths)
+        starts, stop = stops - lengths, np.repeat(stops, lengths)
+        start = np.repeat(starts, lengths)
+        begin, end, piece = self.matches(points, stop)
+        depth = end - start[begin]
+        order = np.argsort(depth, kind="stable")
+        begin, end, piece = begin[order], end[order], piece[order]
+        bounds = np.searchsorted(depth[order], np.arange(1, lengths.max() + 2))
+        # back pointers: the last piece before each boundary, and where it begins
+        last, since = np.full(len(points), -1, np.int64), np.arange(len(points))
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            left = np.where(begin[a:b] > start[begin[a:b]], last[begin[a:b] - 1], -1)
+            fits = left < 0
+            fits[~fits] = self.stay_apart(left[~fits], piece[a:b][~fits])
+            last[end[a:b][fits] - 1], since[end[a:b][fits] - 1] = piece[a:b][fits], begin[a:b][fits]
+        on_path, at, floor = np.zeros(len(points), bool), stops, starts
+        while len(at):
+            on_path[at - 1] = True
+            at = since[at - 1]
+            at, floor = at[at > floor], floor[at > floor]
+        ids, cuts = last[on_path], np.concatenate([[0], np.cumsum(on_path)[stops - 1]])
+        unknown = np.logical_or.reduceat(ids < 0, cuts[:-1]).tolist()
+        ids, cuts = ids.tolist(), cuts.tolist()
+        yield from ((p, tuple(ids[a:b])) for p, a, b, u in zip(parts, cuts, cuts[1:], unknown, strict=False) if not u)
+
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with (pieces array<int>) added; null stays null, empty gives no ids."""
-    return _apply(docs, model, text, "pieces", "array<int>", pa.list_(pa.int32()), "encode")
+    return _apply(docs, model, text, "pieces", "array<int>", pa.list_(pa.int32()), "encode_all")
 
 
 def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces") -> DataFrame:
     """``docs`` with (decoded string) added: the text of each row's ids."""
-    return _apply(docs, model, pieces, "decoded", "string", pa.string(), "decode")
+    return _apply(docs, model, pieces, "decoded", "string", pa.string(), "decode_all")
 
 
 def _apply(docs: DataFrame, model: bytes, source: str, name: str, kind: str, arrow: pa.DataType, action: str) -> DataFrame:
@@ -217,7 +379,7 @@ def _apply(docs: DataFrame, model: bytes, source: str, name: str, kind: str, arr
         apply = getattr(PieceModel(model), action)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                values = [None if x is None else apply(x) for x in part.column(column).to_pylist()]
+                values = apply(part.column(column).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)], [*part.schema.names, name])
 
     return docs.select(*plain).mapInArrow(run, docs.select(*plain).schema.add(name, _type(kind)))
