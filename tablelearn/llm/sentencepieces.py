@@ -63,9 +63,10 @@ class PieceModel:
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER_DEFINED)}
         self.score = [p.score for p in proto.pieces]
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
-        self.control = {i for i, p in enumerate(proto.pieces) if p.type not in (NORMAL, USER_DEFINED, BYTE, UNKNOWN)}
+        spelling = {UNKNOWN: lambda p: " ⁇ ".encode(), BYTE: lambda p: bytes([int(p[3:5], 16)]), NORMAL: str.encode, USER_DEFINED: str.encode}
+        #: The bytes each id stands for; control pieces have none.
+        self.spelled = [spelling.get(p.type, lambda p: b"")(p.piece) for p in proto.pieces]
         self.worst = min((self.score[i] for i in self.ids.values()), default=0.0) - UNKNOWN_PENALTY
         # Every beginning of a piece, with the piece's id or -1: says when a longer piece can't come.
         self.heads = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
@@ -251,25 +252,20 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; without byte pieces, unknown characters read as the unknown mark."""
-        out, run = [], bytearray()
-        byte_of, pieces = self.byte_of, self.pieces
-        for i in ids:
-            if (b := byte_of.get(i)) is not None:
-                run.append(b)
-                continue
-            if run:
-                out.append(run.decode("utf-8", "replace"))
-                run.clear()
-            if i == self.unknown:
-                out.append(" ⁇ ")
-            elif i not in self.control:
-                out.append(pieces[i])
-        out.append(run.decode("utf-8", "replace"))
-        text = "".join(out)
+        text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
         return text[len(self.prefix) :].replace(SPACE, " ") if text.startswith(self.prefix) else text.replace(SPACE, " ")
 
-    def decode_all(self, rows: list[list[int] | None]) -> list[str | None]:
-        return [None if ids is None else self.decode(ids) for ids in rows]
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        rows = self.encode_all(texts.to_pylist())
+        offsets = np.cumsum([0, *(len(r or ()) for r in rows)])
+        ids = np.fromiter(chain.from_iterable(r for r in rows if r), np.int32, offsets[-1])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=pa.array([r is None for r in rows]))
+
+    def decode_column(self, rows: pa.Array) -> pa.Array:
+        first, offsets = rows.offsets[0].as_py(), rows.offsets.to_pylist()
+        ids = rows.values.slice(first, offsets[-1] - first).to_numpy(zero_copy_only=False).tolist()
+        spans = zip(offsets, offsets[1:], rows.is_valid().to_pylist(), strict=False)
+        return pa.array([self.decode(ids[a - first : b - first]) if valid else None for a, b, valid in spans], pa.string())
 
 
 def text_blocks(text: str) -> Iterator[str]:
@@ -363,15 +359,15 @@ class SideBySide:
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``docs`` with (pieces array<int>) added; null stays null, empty gives no ids."""
-    return _apply(docs, model, text, "pieces", "array<int>", pa.list_(pa.int32()), "encode_all")
+    return _apply(docs, model, text, "pieces", "array<int>", "encode_column")
 
 
 def decode_pieces(docs: DataFrame, model: bytes, pieces: str = "pieces") -> DataFrame:
     """``docs`` with (decoded string) added: the text of each row's ids."""
-    return _apply(docs, model, pieces, "decoded", "string", pa.string(), "decode_all")
+    return _apply(docs, model, pieces, "decoded", "string", "decode_column")
 
 
-def _apply(docs: DataFrame, model: bytes, source: str, name: str, kind: str, arrow: pa.DataType, action: str) -> DataFrame:
+def _apply(docs: DataFrame, model: bytes, source: str, name: str, kind: str, action: str) -> DataFrame:
     plain = [c for c in docs.columns if c != name]
     column = plain.index(source)
 
@@ -379,8 +375,7 @@ def _apply(docs: DataFrame, model: bytes, source: str, name: str, kind: str, arr
         apply = getattr(PieceModel(model), action)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                values = apply(part.column(column).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, arrow)], [*part.schema.names, name])
+                yield pa.RecordBatch.from_arrays([*part.columns, apply(part.column(column))], [*part.schema.names, name])
 
     return docs.select(*plain).mapInArrow(run, docs.select(*plain).schema.add(name, _type(kind)))
 
