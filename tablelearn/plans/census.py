@@ -20,6 +20,7 @@ from tablelearn.operators.sampling import with_split
 from tablelearn.session import fresh_path, read_lines, spread
 from tablelearn.sources.census import CENSUS_WIDTH, parse_census_lines, width_profile
 from tablelearn.sources.flights import rejected_rows, valid_rows
+from tablelearn.sources.sinks import save_rejects
 
 SEED = 11
 TRAIN_FRACTION = 0.9
@@ -40,9 +41,9 @@ def _train(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
-def parse_census_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every census line that parses to numbers: the vector and its width."""
-    parsed = parse_census_lines(read_lines(spark, folder, "census_records"))
+def parse_census_records(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Every census line that parses to numbers: the vector and its width. Rejected lines are saved."""
+    parsed = save_rejects(parse_census_lines(read_lines(spark, folder, "census_records")), "census", rejects_path)
     return valid_rows(parsed).select("line_no", "features", "width")
 
 

@@ -18,6 +18,7 @@ from tablelearn.operators import naive_bayes as nb
 from tablelearn.operators.sampling import with_split
 from tablelearn.session import fresh_path, materialize, read_lines
 from tablelearn.sources.flights import binarize_flags, parse_binary_lines, rejected_rows, valid_rows
+from tablelearn.sources.sinks import save_rejects
 
 WIDTH = 10
 SMOOTHING = 1.0
@@ -44,9 +45,9 @@ def scored_test_rows(spark: SparkSession, folder: str) -> DataFrame:
     return nb.predict(model, rows.where(F.col("split") == "test")).select("line_no", "label", "prediction")
 
 
-def parse_binary_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Flight history as a 0/1 'delayed' label and ten features."""
-    parsed = parse_binary_lines(read_lines(spark, folder, "flight_history"))
+def parse_binary_history(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Flight history as a 0/1 'delayed' label and ten features. Rejected lines are saved."""
+    parsed = save_rejects(parse_binary_lines(read_lines(spark, folder, "flight_history")), "binary-history", rejects_path)
     return valid_rows(parsed).select("line_no", "label", "features")
 
 

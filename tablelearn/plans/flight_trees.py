@@ -36,7 +36,7 @@ from tablelearn.sources.flights import (
     valid_rows,
 )
 from tablelearn.sources.libsvm import parse_libsvm_lines, with_common_size
-from tablelearn.sources.sinks import read_text_lines, write_text_lines
+from tablelearn.sources.sinks import read_text_lines, save_rejects, write_text_lines
 
 SEED = 11
 TRAIN_FRACTION = 0.8
@@ -87,21 +87,22 @@ def scored_history(spark: SparkSession, folder: str) -> DataFrame:
 # --- Parsing and checks --------------------------------------------------------
 
 
-def parse_flight_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Numeric history lines of any width: label and features."""
-    parsed = parse_numeric_lines(read_lines(spark, folder, "flight_history"))
+def parse_flight_history(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Numeric history lines of any width: label and features. Rejected lines are saved."""
+    parsed = save_rejects(parse_numeric_lines(read_lines(spark, folder, "flight_history")), "flight-history", rejects_path)
     return valid_rows(parsed).select("line_no", "label", "features")
 
 
-def parse_flight_bands(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid delay-band lines: class and eleven features."""
-    parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
+def parse_flight_bands(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid delay-band lines: class and eleven features. Rejected lines are saved."""
+    parsed = save_rejects(parse_band_lines(read_lines(spark, folder, "flight_bands")), "flight-bands", rejects_path)
     return valid_rows(parsed).select("line_no", "label", "features")
 
 
-def parse_flight_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid schedule lines: id and ten features."""
-    return schedule_rows(spark, folder).select("line_no", "id", "features")
+def parse_flight_schedule(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid schedule lines: id and ten features. Rejected lines are saved."""
+    parsed = save_rejects(parse_schedule_lines(read_lines(spark, folder, "flight_schedule")), "flight-schedule", rejects_path)
+    return valid_rows(parsed).select("line_no", "id", "features")
 
 
 def flight_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,9 +390,9 @@ def libsvm_classification(
     )
 
 
-def parse_libsvm(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid sparse examples with 0-based indices and the common width."""
-    parsed = parse_libsvm_lines(read_lines(spark, folder, "libsvm_examples"))
+def parse_libsvm(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Valid sparse examples with 0-based indices and the common width. Rejected lines are saved."""
+    parsed = save_rejects(parse_libsvm_lines(read_lines(spark, folder, "libsvm_examples")), "libsvm", rejects_path)
     return with_common_size(valid_rows(parsed))
 
 

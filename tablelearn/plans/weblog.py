@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import bots
 from tablelearn.session import fresh_path, materialize, read_lines
-from tablelearn.sources.sinks import read_text_lines, write_text_lines
+from tablelearn.sources.sinks import read_text_lines, save_rejects, write_text_lines
 from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_events
 
 
@@ -21,9 +21,9 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
     return valid_events(parse_event_lines(read_lines(spark, folder, "web_log")))
 
 
-def parse_web_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed events, one per valid line, with the raw line kept."""
-    return events(spark, folder)
+def parse_web_log(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
+    """Typed events, one per valid line, with the raw line kept. Rejected lines are saved."""
+    return valid_events(save_rejects(parse_event_lines(read_lines(spark, folder, "web_log")), "weblog", rejects_path, key="seq"))
 
 
 def web_log_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.session import fresh_path, materialize
+
+
+def save_rejects(parsed: DataFrame, name: str, path: str | None = None, key: str = "line_no") -> DataFrame:
+    """Write the rejected lines (key, reason, line) to ``path``, by default a
+    new folder under the checkpoint folder, and return the parsed rows.
+
+    The rows are written once and read again, so lines are parsed only once.
+    """
+    parsed = materialize(parsed, f"{name}-parsed")
+    rejects = parsed.where(F.col("reason").isNotNull()).select(key, "reason", "line")
+    rejects.write.mode("errorifexists").parquet(path or fresh_path(parsed.sparkSession, f"{name}-rejects"))
+    return parsed
+
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one string column as plain text, one value per line.

@@ -14,8 +14,9 @@ micro-batch therefore
 
 State and outputs are versioned by batch id (:mod:`.state`), so a restart
 from the checkpoint neither loses nor repeats output. When the input ends,
-:meth:`BotStream.finish` decides what is still pending. The final output
-equals the batch job's.
+:meth:`BotStream.finish` decides what is still pending and commits it as the
+batch after the last. Should more input come after all, that batch takes its
+place. The final output equals the batch job's.
 """
 
 from __future__ import annotations
@@ -27,12 +28,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tablelearn.operators import bots
 from tablelearn.operators.sequences import previous_row
 from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_events
-from tablelearn.streaming.state import BatchState, fresh_folder
+from tablelearn.streaming.state import BatchState
 
 LATENESS_SECONDS = 6 * 3600
 EVENT_COLUMNS = ["seq", "uid", "ts", "action", "line"]
 OUTPUT_COLUMNS = ["seq", "uid", "ts", "action", "prev_action", "gap_ms", "line"]
-FINAL_BATCH = "final"
 
 
 class BotStream:
@@ -49,11 +49,10 @@ class BotStream:
         self.lateness = lateness_seconds
         self.threshold_ms = threshold_ms
         self.pairs = pairs
-        self._final: str | None = None
 
     # -- one micro-batch --------------------------------------------------------
 
-    def _previous(self, batch_id: int | None):
+    def _previous(self, batch_id: int):
         commit = self.state.last_commit(before=batch_id)
         if commit is None:
             return None, None, None
@@ -77,7 +76,7 @@ class BotStream:
         finally:
             parsed.unpersist()
 
-    def _decide(self, pending: DataFrame, last: DataFrame | None, cutoff, batch_id, seen) -> None:
+    def _decide(self, pending: DataFrame, last: DataFrame | None, cutoff, batch_id, seen, final: bool = False) -> None:
         if cutoff is None:
             ready = pending
             rest = pending.limit(0)
@@ -92,11 +91,10 @@ class BotStream:
         ).withColumn("gap_ms", bots.gap_ms())
         fast = bots.is_fast(F.col("gap_ms"), F.col("prev_action"), F.col("action"), self.threshold_ms, self.pairs)
         flagged = decided.where(F.col("_new") & fast).select(*OUTPUT_COLUMNS)
-        if batch_id == FINAL_BATCH:
-            self._final = fresh_folder(self.state.root, "flagged-final")
-            flagged.write.mode("errorifexists").parquet(self._final)
-            return
         self.state.write(flagged, "flagged", batch_id)
+        if final:
+            self.state.commit(batch_id, max_ts=seen)
+            return
         last_rows = context.select("uid", "ts", "seq", "action")
         new_last = last_rows.groupBy("uid").agg(
             F.max_by(F.struct("ts", "seq", "action"), F.struct("ts", "seq")).alias("e")
@@ -113,15 +111,15 @@ class BotStream:
         return writer.start()
 
     def finish(self) -> None:
-        """Decide every pending event once the input has ended."""
-        pending, last, _ = self._previous(None)
-        if pending is not None:
-            self._decide(pending, last, None, FINAL_BATCH, None)
+        """Decide every pending event once the input has ended; doing it twice changes nothing."""
+        commit = self.state.last_commit()
+        if commit is not None and "pending" in commit["paths"]:
+            pending, last = self.state.read("pending", commit), self.state.read("last", commit)
+            self._decide(pending, last, None, commit["batch_id"] + 1, commit["max_ts"], final=True)
 
     def result(self) -> DataFrame:
-        """Every committed batch's flagged events, plus those decided by
-        :meth:`finish` in this run."""
-        flagged = self.state.read_all("flagged", extra=[self._final] if self._final else [])
+        """Every committed batch's flagged events."""
+        flagged = self.state.read_all("flagged")
         if flagged is None:
             return self.spark.createDataFrame(
                 [], "seq bigint, uid string, ts timestamp, action string, prev_action string, gap_ms bigint, line string"

@@ -38,16 +38,19 @@ def test_bot_stream_equals_batch_across_restart(spark, sf01):
     src = os.path.join(work, "src")
     os.makedirs(src)
     root = os.path.join(work, "state")
-    # First run sees two files, then stops; the second run resumes.
+    # The first run sees two files and takes them for the whole log; the second run resumes.
     for i in (0, 1):
         shutil.copytree(os.path.join(staged, f"part{i:03d}"), os.path.join(src, f"part{i:03d}"))
-    BotStream(spark, root).start(_stream_from(spark, src, schema), os.path.join(root, "ck")).awaitTermination()
+    stream = BotStream(spark, root)
+    stream.start(_stream_from(spark, src, schema), os.path.join(root, "ck")).awaitTermination()
+    stream.finish()
     for i in (2, 3):
         shutil.copytree(os.path.join(staged, f"part{i:03d}"), os.path.join(src, f"part{i:03d}"))
     stream = BotStream(spark, root)
     stream.start(_stream_from(spark, src, schema), os.path.join(root, "ck")).awaitTermination()
     stream.finish()
-    got = stream.result()
+    stream.finish()
+    got = BotStream(spark, root).result()  # a reader that knows only what is committed
     expected = weblog.detect_bots(spark, sf01)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

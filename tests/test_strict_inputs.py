@@ -2,9 +2,11 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators.trees import fit_tree, read_saved_tree
+from tablelearn.plans import census, flight_bayes, flight_trees, weblog
 from tablelearn.plans.weblog import detect_bots
 from tablelearn.sources.census import parse_census_lines
 from tablelearn.sources.sinks import read_text_lines, write_text_lines
@@ -20,6 +22,48 @@ def test_only_json_counts_as_json(spark):
     assert [r.reason for r in parse_event_lines(log).orderBy("seq").collect()] == [None, "not_json", "not_json"]
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up log lines for the test.
+    line = '{"visit_id": %s, "uid": "a: 7.10, b", "tstamp": "2026-03-01 00:00:00", "experiments": %s, "action": "x\\" 1.50]", "query": {"k": -0}}'
+    cases = [("7.10", "[1.50, 2]"), ("1e2", "[0, -3 ,1E+2]"), ("12", "[]"), ("01", "[1]"), ("1.", "[1]"), ("7", "[1.5 2]")]
+    lines = [*(line % c for c in cases), (line % cases[0]).replace("-0", "[1 2]")]
+    log = spark.createDataFrame(list(enumerate(lines)), "seq long, line string")
+    rows = parse_event_lines(log).orderBy("seq").collect()
+    assert [r.reason for r in rows] == [None] * 3 + ["not_json"] * 4
+    assert [(r.visit_id, r.experiments) for r in rows[:3]] == [("7.10", "[1.50,2]"), ("1e2", "[0,-3,1E+2]"), ("12", "[]")]
+    assert {(r.uid, r.action, r.query) for r in rows[:3]} == {("a: 7.10, b", 'x" 1.50]', '{"k":-0}')}
+
+
+def test_long_lines_parse(spark):
+    # A made-up log line with many escapes.
+    line = '{"visit_id": 7.0, "uid": "u", "tstamp": "2026-03-01 00:00:00", "experiments": [1], "action": "view", "query": "%s"}' % ("\\u4e2d" * 50000)
+    row = parse_event_lines(spark.createDataFrame([(1, line)], "seq long, line string")).first()
+    assert (row.reason, row.visit_id, len(row.query)) == (None, "7.0", 50000)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (flight_trees.parse_flight_history, "flight_history"),
+        (flight_trees.parse_flight_bands, "flight_bands"),
+        (flight_trees.parse_flight_schedule, "flight_schedule"),
+        (flight_trees.parse_libsvm, "libsvm_examples"),
+        (flight_bayes.parse_binary_history, "flight_history"),
+        (census.parse_census_records, "census_records"),
+        (weblog.parse_web_log, "web_log"),
+    ],
+)
+def test_rejected_lines_are_saved(spark, sf001, tmp_path, job, table):
+    lines = spark.read.parquet(f"{sf001}/{table}.parquet")
+    broken = spark.createDataFrame([(-5, "1,broken:line")], lines.schema)  # made up for the test
+    lines.union(broken).write.parquet(str(tmp_path / f"{table}.parquet"))
+    kept = job(spark, str(tmp_path), rejects_path=str(tmp_path / "rejects"))
+    rejects, key = spark.read.parquet(str(tmp_path / "rejects")), kept.columns[0]
+    assert rejects.columns == [key, "reason", "line"]
+    assert [r.line for r in rejects.where(f"{key} = -5").collect()] == ["1,broken:line"]
+    assert rejects.where("reason is null").count() == 0 and rejects.join(kept, key).count() == 0
+
+
 def test_carriage_return_is_no_number(spark):
     lines = spark.createDataFrame([(1, "1\t2"), (2, "1\t2\r"), (3, "\r"), (4, "1\t\r")], "line_no long, line string")
     assert {r.line_no: r.reason for r in parse_census_lines(lines).collect()} == {1: None, 2: "not_a_number", 3: "not_a_number", 4: "not_a_number"}
