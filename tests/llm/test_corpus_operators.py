@@ -71,6 +71,20 @@ def test_pieces_equal_the_library(spark, kind):
     assert all(r.decoded == r.text for r in back) and len(back) == len(rows)
 
 
+def test_long_texts_are_encoded_in_blocks(monkeypatch):
+    import sentencepiece
+
+    from tablelearn.llm import sentencepieces
+
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        data = file.read()
+    monkeypatch.setattr(sentencepieces, "TEXT_BLOCK", 50)
+    samples = ["".join(texts(30, seed)) for seed in range(20)] + ["a" * 500, " " * 300, "", "x" + "  y" * 200]
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=data), PieceModel(data, remember=40)
+    assert own.encode_all([*samples, None]) == [*library.encode(samples), None]
+    assert [own.encode(t) for t in samples] == library.encode(samples)
+
+
 def test_languages(spark):
     rng = random.Random(4)
     parts = {"aa": ["tion", "ing", "the", "er"], "bb": ["keit", "sch", "und", "ö"], "cc": ["ción", "que", "los", "ñ"]}
