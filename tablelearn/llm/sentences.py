@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents, by sliding sentence spans.
 
-From every sentence on, the shortest run of at least two sentences and 25
-words is hashed. Equal runs meet in one join over the whole corpus, and the
+For every sentence, the shortest runs of at least two sentences and 25 words
+that begin and that end there are hashed, and so is the sentence itself if it
+has 25 words. Equal runs meet in one join over the whole corpus, and the
 sentences of every run but the first, in the order of document ids and
-places, are removed. Overlapping runs cover a repeated passage to its last
-whole sentences.
+places, are removed. Any longer repeated run is covered whole: a sentence too
+near its end for a run that begins there lies in the run that ends with it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ ENDS = np.frombuffer(b".!?", np.uint8)
 
 
 def sentence_runs(hasher: WordHasher, body: np.ndarray, offsets: np.ndarray, sentences: int, words: int) -> tuple[np.ndarray, ...]:
-    """(hash, row, first byte, end byte) of the run that begins at each sentence, where there is one.
+    """(hash, row, first byte, end byte) of the shortest runs that begin or end at a sentence, and of long sentences.
 
     A sentence ends after a word that closes with ``.``, ``!`` or ``?``, at a
     line break, and with the text.
@@ -39,11 +40,15 @@ def sentence_runs(hasher: WordHasher, body: np.ndarray, offsets: np.ndarray, sen
     last[:-1] |= (row[1:] != row[:-1]) | (lines[starts[1:]] > lines[ends[:-1]])
     stop = np.flatnonzero(last) + 1  # in words
     first = np.concatenate([[0], stop[:-1]])
-    to = np.maximum(np.arange(len(first)) + sentences - 1, np.searchsorted(stop, first + words))
-    fits = to < len(first)
-    first, to = first[fits], to[fits]
-    same = row[first] == row[stop[to] - 1]
-    first, after = first[same], stop[to[same]]
+    n = len(first)
+    each = np.arange(n)
+    to = np.maximum(each + sentences - 1, np.searchsorted(stop, first + words))
+    since = np.minimum(each - sentences + 1, np.searchsorted(first, stop - words, "right") - 1)
+    begins, ends_here, alone = to < n, since >= 0, stop - first >= words
+    pairs = np.concatenate([each[begins] * n + to[begins], since[ends_here] * n + each[ends_here], each[alone] * (n + 1)])
+    since, to = np.divmod(np.unique(pairs), n)
+    same = row[first[since]] == row[stop[to] - 1]
+    first, after = first[since[same]], stop[to[same]]
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * powers(WORD_STEP, len(hashes)), out=total[1:])
     down = powers(pow(WORD_STEP, -1, 1 << 64), len(hashes))
@@ -88,6 +93,8 @@ def repeated_runs(docs: DataFrame, sentences: int, words: int) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, sentences: int = 2, words: int = 25) -> DataFrame:
     """doc_id, text without repeated passages, n_bytes, and the removed byte spans.
 
+    A passage is a run of at least ``sentences`` sentences, or a single
+    sentence or line, of at least ``words`` words.
     A null text counts as empty. Rows without a doc_id are returned whole and
     take no part. Rows that repeat a doc_id count as one document.
     """
