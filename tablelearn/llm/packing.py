@@ -39,8 +39,8 @@ def byte_symbols() -> dict[str, int]:
 class DocumentTokenizer:
     """Ids of a byte-level BPE vocabulary file (``tokenizers`` JSON).
 
-    The ids are those of the ``tokenizers`` library with the strings of
-    special tokens read as ordinary text. ``tiktoken`` computes them from the
+    The ids are those of the ``tokenizers`` library: the string of an added
+    token becomes that token's id. ``tiktoken`` computes them from the
     same vocabulary in a quarter of the time; a text it can't split (such as
     millions of spaces) goes through ``tokenizers``.
     """
@@ -51,14 +51,14 @@ class DocumentTokenizer:
         self.vocabulary = vocabulary
         self.slow = None
         model = json.loads(vocabulary)
-        special = {t["content"] for t in model["added_tokens"]}
+        special = {t["content"]: t["id"] for t in model["added_tokens"]}
         byte = byte_symbols()
         ranks = {bytes(byte[c] for c in piece): i for piece, i in model["model"]["vocab"].items() if piece not in special}
-        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str) -> np.ndarray:
         try:
-            return self.fast.encode_to_numpy(text, disallowed_special=())
+            return self.fast.encode_to_numpy(text, allowed_special="all")
         except BaseException as error:  # the splitter's own panics are no Exception
             if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError)):
                 raise
@@ -66,7 +66,6 @@ class DocumentTokenizer:
                 from tokenizers import Tokenizer
 
                 self.slow = Tokenizer.from_buffer(self.vocabulary)
-                self.slow.encode_special_tokens = True
             return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tablelearn.llm.language import identify, train_languages
-from tablelearn.llm.packing import pack_documents
+from tablelearn.llm.packing import DocumentTokenizer, pack_documents
 from tablelearn.llm.sentencepieces import PieceModel, decode_pieces, encode_texts
 from tablelearn.llm.toxicity import score_toxicity, train_toxicity
 
@@ -25,10 +25,11 @@ def test_packing_covers_every_token_once(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
-    docs = [(i, t) for i, t in enumerate([*texts(200), "", "word " * 9000])] + [(900, None)]
+    marked = ["<|endoftext|>", "one  <|endoftext|>  two<|endoftext|><|endoftext|>\n", "<|endoftext| >"]
+    docs = [(i, t) for i, t in enumerate([*texts(200), *marked, "", "word " * 9000])] + [(900, None)]
     rows = pack_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), path, capacity=256).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    assert tokenizer.encode(marked[0], add_special_tokens=False).ids == [50256]
     filled = {}
     for doc_id, text in docs:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
@@ -45,6 +46,22 @@ def test_packing_covers_every_token_once(spark):
     assert all(end == length and length <= 256 and not length & (length - 1) for end, length in filled.values())
 
 
+def test_texts_that_the_fast_tokenizer_refuses():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        own = DocumentTokenizer(file.read())
+
+    class Refusing:
+        def encode_to_numpy(self, *args, **options):
+            raise ValueError
+
+    own.fast = Refusing()
+    text = "one <|endoftext|> two"
+    assert own.ids(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("kind", [1, 2])
 def test_pieces_equal_the_library(spark, kind):
     import sentencepiece
