@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.jaccard import near_duplicate_groups
-from tablelearn.llm.language import identify, train_languages
+from tablelearn.llm.language import drop_unknown_languages, identify, train_languages
 from tablelearn.llm.packing import pack_documents
 from tablelearn.llm.repeats import remove_repeats
 from tablelearn.llm.toxicity import score_toxicity, train_toxicity
@@ -31,9 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a known language, and correct ``lang`` to it.
 
-    Texts that are null or have no letter are in none.
+    Known are the languages of labelled rows. Texts that are null or have no
+    letter are in none.
     """
-    found = identify(docs, train_languages(docs)).where("lang_pred != 'und'")
+    found = drop_unknown_languages(identify(docs, train_languages(docs)))
     return found.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 

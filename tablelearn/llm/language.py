@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Letter slots: a-z have their own, other letters share the rest by code point.
@@ -155,6 +155,28 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     return docs.select(*plain).mapInArrow(predict, schema)
 
 
+def drop_unknown_languages(found: DataFrame, text: str = "text", lang: str = "lang", share: float = 0.4) -> DataFrame:
+    """Rows of ``found`` (from ``identify``) whose text fits the predicted language.
+
+    Texts in a language that no labelled row has score far lower than those of
+    the nearest known one. A text stays if its score is at least ``share`` of
+    what 99% of the rows labelled with that language reach. Scores grow with
+    length, so texts are compared with those of equal length (letters, to a
+    power of two), or of the next shorter one that labelled rows have; texts
+    shorter than all of them stay. ``und`` goes.
+    """
+    size = F.floor(F.log2(F.length(F.regexp_replace(text, r"\P{L}+", "")) + F.lit(0.5)))
+    scored = found.where("lang_pred != 'und'").withColumn("size", size)
+    least = (
+        scored.where(F.col(lang) == F.col("lang_pred"))
+        .groupBy(F.col("lang_pred").alias("known"), F.col("size").alias("since"))
+        .agg((F.percentile_approx("lang_score", 0.01) * share).alias("least"))
+        .withColumn("until", F.lead("since").over(Window.partitionBy("known").orderBy("since")))
+    )
+    fits = (F.col("lang_pred") == F.col("known")) & (F.col("size") >= F.col("since")) & (F.col("until").isNull() | (F.col("size") < F.col("until")))
+    return scored.join(F.broadcast(least), fits, "left").where("least is null or lang_score >= least").select(*found.columns)
+
+
 def learns_language(doc_id: Column) -> Column:
     """Rows a language may be learned from: crc32 of the id as text, modulo 3, is not 1."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1

@@ -1,5 +1,7 @@
 """The corpus pipeline on a small table."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -11,3 +13,17 @@ def test_stages_keep_columns_and_clean_documents(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     kept = packed.select("doc_id").distinct().count()
     assert 0.6 * clean < kept < clean
+
+
+def test_texts_in_unknown_languages_go(spark, sf01):
+    """The added rows have no label; no labelled row is in Finnish, Italian or Russian."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto."
+    italian = "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza."
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах."
+    texts = [finnish, italian, russian, finnish[:30], "12 !?", None]
+    known = docs.where("lang = 'de' and n_chars > 500").limit(1).select(F.lit(-9).cast("long").alias("doc_id"), "text", F.lit(None).cast("string").alias("lang"), "source", "n_chars")
+    added = spark.createDataFrame([(-1 - i, t, None, "made up", 0) for i, t in enumerate(texts)], docs.schema)
+    kept = corpus_pipeline.keep_languages(spark, docs.unionByName(added).unionByName(known), sf01).collect()
+    assert {r.doc_id for r in kept} == {r.doc_id for r in docs.collect()} | {-9}
+    assert [r.lang for r in kept if r.doc_id == -9] == ["de"]
