@@ -38,28 +38,43 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return found.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique long ``row_key`` in the order of doc_id, nulls last.
+
+    It is the doc_id if every row has its own. Otherwise rows are numbered and
+    written once, so that all later reads see the same keys.
+    """
+    keyed = docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    if keyed.groupBy("row_key").count().where("row_key is null or count > 1").isEmpty():
+        return keyed
+    ordered = keyed.withColumn("place", F.monotonically_increasing_id()).orderBy(F.col("row_key").asc_nulls_last(), "place")
+    return materialize(ordered.drop("place").withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows without an id are kept; of rows that repeat an id all stay or go.
+    Rows that repeat an id are compared like others; those without one come last.
     """
-    later = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(docs)
+    groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    later = groups.where("component_id != doc_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(later, "row_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut strings of 100 bytes or more that an earlier document has.
+    """Cut strings of 100 bytes or more that an earlier row has, by id; rows without one come last.
 
     Characters cut in half (and replacement characters) go too, and so do
     documents of which only white space is left.
     """
-    whole = docs.where("doc_id is null").select(*docs.columns)
-    cut = remove_repeats(docs.where("doc_id is not null")).where(F.size("spans") > 0)
+    keyed = with_row_keys(docs)
+    cut = remove_repeats(keyed.select(F.col("row_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = cut.select("doc_id", text.alias("cut_text")).dropDuplicates(["doc_id"])
-    changed = docs.where("doc_id is not null").join(cut, "doc_id", "left").where(F.col("cut_text").isNull() | (F.trim("cut_text") != ""))
+    cut = cut.select(F.col("doc_id").alias("row_key"), text.alias("cut_text"))
+    changed = keyed.join(cut, "row_key", "left").where(F.col("cut_text").isNull() | (F.trim("cut_text") != ""))
     values = {"text": F.coalesce("cut_text", "text"), "n_chars": F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.length("cut_text").cast("long")) if "n_chars" in docs.columns else None}
-    return changed.select(*[values[c].alias(c) if c in values else F.col(c) for c in docs.columns]).unionByName(whole)
+    return changed.select(*[values[c].alias(c) if c in values else F.col(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

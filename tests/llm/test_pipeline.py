@@ -27,3 +27,16 @@ def test_texts_in_unknown_languages_go(spark, sf01):
     kept = corpus_pipeline.keep_languages(spark, docs.unionByName(added).unionByName(known), sf01).collect()
     assert {r.doc_id for r in kept} == {r.doc_id for r in docs.collect()} | {-9}
     assert [r.lang for r in kept if r.doc_id == -9] == ["de"]
+
+
+def test_rows_that_share_an_id_are_compared(spark):
+    """The texts are made up: numbered words, so that only copies are alike."""
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(60)) for k in "abcd")
+    rows = [(5, a), (5, a), (5, b), (None, b), (None, c), (None, c), (2, d), (7, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        kept = [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
+        assert sorted(kept, key=lambda r: r[1]) == [(5, a), (5, b), (None, c), (2, d)], stage
+    mixed = spark.createDataFrame([(1, a), (3, f"{b} {a}"), (3, f"{c} {a}")], "doc_id long, text string")
+    cut = [r.text.split()[0] for r in corpus_pipeline.cut_repeats(spark, mixed, "").collect()]
+    assert sorted(cut) == ["a0", "b0", "c0"]
