@@ -1,14 +1,12 @@
-"""Exact repeated substrings across a corpus, by sparse prefix doubling.
+"""Exact repeated substrings across a corpus, by window anchors.
 
 A byte is removed if a string of ``min_bytes`` bytes that covers it also
 starts earlier: in a document with a smaller id, or earlier in the same one.
 
-Prefix doubling names equal strings at growing lengths and drops positions
-as soon as their name is unique. Naming every position would shuffle many
-times the text, so ranks are kept for anchors only: among the prefixes (a
-third of ``min_bytes``) inside each window of ``min_bytes`` bytes, the one of
-smallest hash. Windows with equal text have equal anchors, so nothing is
-missed.
+Ranking every position would shuffle many times the text, so only anchors are
+ranked: among the prefixes (a third of ``min_bytes``) inside each window of
+``min_bytes`` bytes, the one of smallest hash. Windows with equal text have
+equal anchors, so nothing is missed.
 
 1. Neighbouring windows with one anchor form a run. Runs are sorted by
    (rank of the anchor, rank of the run's whole text). An anchor that occurs
