@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.packing import SPLIT_PATTERN
-from tablelearn.llm.textkernel import list_column
+from tablelearn.llm.textkernel import byte_rows, list_column, row_blocks
 
-#: Texts are split in parts of about this many characters.
-PART_CHARS = 1 << 20
-BLOCK_CHARS = 16 << 20
+#: Bytes of text whose distinct words are sent on together.
+BLOCK_BYTES = 32 << 20
+OTHER, LETTER, NUMBER, SPACE = range(4)
+CONTRACTED = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -39,58 +40,110 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def text_parts(text: str, gap: regex.Pattern) -> Iterator[str]:
-    """Parts of a text that split into the same words as the whole: a word always begins where white space follows something else."""
-    start = 0
-    while len(text) - start > PART_CHARS and (cut := gap.search(text, start + PART_CHARS)):
-        yield text[start : cut.start() + 1]
-        start = cut.start() + 1
-    yield text[start:]
+class WordSplitter:
+    """Where the matches of ``SPLIT_PATTERN`` begin, for many texts at once.
 
+    The pattern takes runs of characters of one kind (letters, numbers, other
+    signs, white space) with these exceptions: a space belongs to the run
+    after it, any other last character of white space before a run stands
+    alone, and an apostrophe that begins a match takes ``CONTRACTED`` letters.
+    """
 
-def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list[int], pa.DictionaryArray]]:
-    """(block id, doc ids, words per document, the words of all of them by position).
+    def __init__(self):
+        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+        kinds = np.full(len(every), OTHER, np.uint8)
+        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+            for run in regex.finditer(pattern, every):
+                kinds[run.start() : run.end()] = kind
+        self.kinds = np.insert(kinds, 0xD800, np.full(0x800, OTHER, np.uint8))
+
+    def kind_of_bytes(self, body: np.ndarray) -> np.ndarray:
+        """The kind of the character that each byte belongs to."""
+        kinds = self.kinds[body]
+        for size, lead in ((2, 0xC0), (3, 0xE0), (4, 0xF0)):
+            at = np.flatnonzero((body >= lead) & (body < lead + (0x100 >> size)))
+            point = body[at].astype(np.int64) - lead
+            for i in range(1, size):
+                point = (point << 6) + (body[at + i] & 0x3F)
+            for i in range(size):
+                kinds[at + i] = self.kinds[point]
+        return kinds
+
+    def starts(self, body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """First byte of every match; matches leave no gaps and end with their text."""
+        if not len(body):
+            return np.zeros(0, np.int64)
+        kinds = self.kind_of_bytes(body)
+        edge = np.zeros(len(body) + 1, bool)
+        edge[offsets] = True
+        start = edge[:-1].copy()
+        start[1:] |= (kinds[1:] != kinds[:-1]) & ((body[:-1] != 0x20) | (kinds[1:] == SPACE))
+        last = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~edge[1:-1])
+        while (inner := (body[last] & 0xC0) == 0x80).any():
+            last = last - inner
+        start[last] = True
+        quote = np.flatnonzero(start & (body == 0x27))
+        for letters in CONTRACTED:
+            stop = quote + 1 + len(letters)
+            at = quote[stop <= len(body)]
+            for i, letter in enumerate(letters, 1):
+                at = at[(body[at + i] == letter) & ~edge[at + i]]
+            start[at + 1] = False
+            stop = at + 1 + len(letters)
+            start[stop[stop < len(body)]] = True
+        return np.flatnonzero(start)
+
+
+def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list[np.ndarray], pa.Array]]:
+    """(block id, doc ids, the numbers of each document's words by position, the distinct words by number).
 
     The block id holds a digest of the distinct words, so blocks of two reads
     have the same id only if their words have the same numbers.
     """
-    pattern, gap = regex.compile(SPLIT_PATTERN), regex.compile(r"\S(?=\s)")
-    doc_ids, sizes, parts, held, blocks = [], [], [], 0, 0
+    splitter, blocks = WordSplitter(), 0
+    none = pa.array([], pa.string())
+    doc_ids, numbers, names, held = [], [], none, 0
 
     def block() -> tuple:
-        words = pa.chunked_array(parts, pa.large_string()).combine_chunks().dictionary_encode()
         digest = hashlib.sha256(repr((TaskContext.get().partitionId(), blocks)).encode())
-        for buffer in words.dictionary.buffers()[1:]:
+        for buffer in names.buffers()[1:]:
             digest.update(buffer or b"")
-        return int.from_bytes(digest.digest()[:8], "little", signed=True), doc_ids, sizes, words
+        return int.from_bytes(digest.digest()[:8], "little", signed=True), doc_ids, numbers, names
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            size = 0
-            for part in text_parts(text.as_py() or "", gap):
-                words = pattern.findall(part)
-                parts.append(pa.array(words, pa.large_string()))
-                size, held = size + len(words), held + len(part)
-            doc_ids.append(doc_id)
-            sizes.append(size)
-            if held >= BLOCK_CHARS:
-                yield block()
-                doc_ids, sizes, parts, held, blocks = [], [], [], 0, blocks + 1
+        body, offsets = byte_rows(batch.column(1))
+        doc_ids += batch.column(0).to_pylist()
+        held += len(body)
+        parts, cuts = [pa.DictionaryArray.from_arrays(pa.array([], pa.int32()), names)], []
+        for a, b in row_blocks(offsets):
+            at = offsets[a : b + 1] - offsets[a]
+            text = body[offsets[a] : offsets[b]]
+            starts = splitter.starts(text, at)
+            bounds = np.append(starts, len(text)).astype(np.int32)
+            parts.append(pa.StringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(text)).dictionary_encode())
+            cuts.append(np.searchsorted(starts, at[1:-1]))
+        known, *found = pa.chunked_array(parts).unify_dictionaries().chunks
+        names = known.dictionary
+        for part, cut in zip(found, cuts, strict=True):
+            numbers += np.split(part.indices.to_numpy().copy(), cut)
+        if held >= BLOCK_BYTES:
+            yield block()
+            doc_ids, numbers, names, held, blocks = [], [], none, 0, blocks + 1
     if doc_ids:
         yield block()
 
 
 def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, _, _, words in word_blocks(batches):
-        n = len(words.dictionary)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), words.dictionary.cast(pa.string())], ["block", "number", "word"])
+    for block, _, _, names in word_blocks(batches):
+        n = len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), names], ["block", "number", "word"])
 
 
 def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, doc_ids, sizes, words in word_blocks(batches):
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        numbers = pa.ListArray.from_arrays(offsets, words.indices.cast(pa.int32()))
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(doc_ids), block)), pa.array(doc_ids, pa.int64()), numbers], ["block", "doc_id", "numbers"])
+    for block, doc_ids, numbers, _ in word_blocks(batches):
+        for i in range(0, len(doc_ids), 1000):
+            ids = pa.array(doc_ids[i : i + 1000], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), block)), ids, list_column(numbers[i : i + 1000], pa.int32())], ["block", "doc_id", "numbers"])
 
 
 def put_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
@@ -133,7 +186,9 @@ def encode_texts_by_word(docs: DataFrame, ranks: str) -> DataFrame:
                 if word != last:
                     last, last_ids = word, np.array(encoding._encode_single_piece(word), np.int32)
                 ids.append(last_ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), list_column(ids, pa.int32()).take(words.indices)], ["block", "number", "ids"])
+            found = pa.table({"block": batch.column(0), "number": batch.column(1), "ids": list_column(ids, pa.int32()).take(words.indices)})
+            # In the order of blocks, rows take less space in the next shuffle.
+            yield from found.take(pa.array(np.lexsort((batch.column(1), batch.column(0))))).to_batches()
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     words = docs.mapInArrow(distinct_words, "block long, number int, word string").repartition("word").sortWithinPartitions("word")

@@ -5,12 +5,15 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tablelearn.llm import word_encoding
 from tablelearn.llm.packing import SPLIT_PATTERN
-from tablelearn.llm.word_encoding import decode_ids, encode_texts_by_word, encoded_documents, read_ranks
+from tablelearn.llm.textkernel import byte_rows
+from tablelearn.llm.word_encoding import WordSplitter, decode_ids, encode_texts_by_word, encoded_documents, read_ranks
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 LETTERS = "  abtheing\n\t.é中字T 　\u0085\x1c'sll😀12²½́,<|endoftext|>"
@@ -28,10 +31,9 @@ def made_up_rows():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("part_chars,block_chars", [(1 << 20, 16 << 20), (7, 500)])
-def test_equals_the_library(spark, library, monkeypatch, part_chars, block_chars):
-    monkeypatch.setattr(word_encoding, "PART_CHARS", part_chars)
-    monkeypatch.setattr(word_encoding, "BLOCK_CHARS", block_chars)
+@pytest.mark.parametrize("block_bytes", [32 << 20, 500])
+def test_equals_the_library(spark, library, monkeypatch, block_bytes):
+    monkeypatch.setattr(word_encoding, "BLOCK_BYTES", block_bytes)
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
     found = decode_ids(encode_texts_by_word(docs, RANKS), RANKS).collect()
@@ -39,6 +41,16 @@ def test_equals_the_library(spark, library, monkeypatch, part_chars, block_chars
     assert {r.doc_id: bytes(r.decoded).decode() for r in found} == {i: text or "" for i, text in rows}
 
 
+def test_words_are_the_matches_of_the_pattern():
+    rng = random.Random(12)
+    texts = ["".join(rng.choice(LETTERS + "relvdm") for _ in range(rng.randint(0, 30))) for _ in range(20_000)]
+    texts += ["'s", "'", "'l", "'ll", "a'", "'", "s", " ", "", "'r", "e", "x\n", "\n'd", " 'd", "\u3000", "a", "\u3000\u3000a"]
+    body, offsets = byte_rows(pa.array(texts))
+    starts = WordSplitter().starts(body, offsets)
+    found = [body[a:b].tobytes().decode() for a, b in zip(starts, [*starts[1:], len(body)], strict=True)]
+    assert found == [word for text in texts for word in regex.findall(SPLIT_PATTERN, text)]
+
+
 def test_odd_tables(spark):
     table = "doc_id long, text string, block string, ids string"
     assert encode_texts_by_word(spark.createDataFrame([], table), RANKS).count() == 0
