@@ -148,23 +148,32 @@ def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def put_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of every text of a block, in place of the numbers of its words."""
-    numbers = texts["numbers"].combine_chunks()
-    flat = numbers.flatten().to_numpy()
     order = np.argsort(words["number"].to_numpy())
-    if len(order) != (int(flat.max()) + 1 if len(flat) else 0):
-        raise RuntimeError("the documents came in another order when read again; write them to a table first")
     ids = words["ids"].combine_chunks().take(pa.array(order)) if len(order) else pa.array([], pa.list_(pa.int32()))
     size, first, values = pc.list_value_length(ids).to_numpy(), ids.offsets.to_numpy(), ids.flatten().to_numpy()
-    sizes = size[flat]
-    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    out = values[np.arange(ends[-1]) + np.repeat(first[flat] - ends[:-1], sizes)]
-    starts = numbers.offsets.to_numpy()
-    return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends[starts - starts[0]].astype(np.int32)), pa.array(out, pa.int32()))})
+    most, parts = -1, []
+    for batch in texts.select(["doc_id", "numbers"]).to_batches(max_chunksize=500):
+        numbers = batch["numbers"].flatten().to_numpy()
+        most = max(most, int(numbers.max(initial=-1)))
+        if most >= len(order):
+            break
+        sizes = size[numbers]
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        found = values[np.arange(ends[-1]) + np.repeat(first[numbers] - ends[:-1], sizes)].astype("<u4")
+        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["numbers"]).to_numpy())])
+        offsets = pa.py_buffer((4 * ends[cuts]).astype(np.int32))
+        parts.append(pa.RecordBatch.from_arrays([batch["doc_id"], pa.BinaryArray.from_buffers(pa.binary(), len(batch), [None, offsets, pa.py_buffer(found)])], ["doc_id", "ids"]))
+    if most + 1 != len(order):
+        raise RuntimeError("the documents came in another order when read again; write them to a table first")
+    return pa.Table.from_batches(parts, pa.schema({"doc_id": pa.int64(), "ids": pa.binary()}))
 
 
 def encode_texts_by_word(docs: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text), without special tokens.
 
+    ``ids`` holds the ids one after another as little-endian unsigned 32-bit
+    integers, as token files do.
+
     ``ranks`` is the path of the vocabulary's rank file, read where the job
     starts. A null or empty text has no ids; repeated rows each have theirs;
     an empty table gives no rows; other columns are ignored.
@@ -194,11 +203,11 @@ def encode_texts_by_word(docs: DataFrame, ranks: str) -> DataFrame:
     words = docs.mapInArrow(distinct_words, "block long, number int, word string").repartition("word").sortWithinPartitions("word")
     encoded = words.mapInArrow(encode, "block long, number int, ids array<int>")
     texts = docs.mapInArrow(numbered_texts, "block long, doc_id long, numbers array<int>")
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_ids, "doc_id long, ids array<int>")
+    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_ids, "doc_id long, ids binary")
 
 
 def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
-    """``encoded`` (with a column ``ids``) and the bytes that its ids stand for, as ``decoded``.
+    """``encoded`` (with ``ids`` as encoding returns them) and the bytes that they stand for, as ``decoded``.
 
     The ids are joined with the table of byte strings, one per id of the
     vocabulary, which every task holds. Null ids have null bytes. An id that
@@ -210,21 +219,14 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if not ids.is_valid else b"".join([strings[i] for i in ids.values.to_pylist()]) for ids in batch.column(column)]
+            texts = [None if not ids.is_valid else b"".join([strings[i] for i in np.frombuffer(ids.as_buffer(), "<u4").tolist()]) for ids in batch.column(column)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*plain, "decoded"])
 
     return encoded.select(*plain).mapInArrow(decode, encoded.select(*plain).schema.add("decoded", "binary"))
 
 
-def id_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [row.values.to_numpy().astype("<u4") for row in batch.column(1)]
-        digests = [hashlib.sha256(row.tobytes()).hexdigest() for row in ids]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(row) for row in ids], pa.int64()), pa.array(digests), batch.column(2)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def encoded_documents(spark, folder: str, ranks: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its token count and digests of the ids and of the decoded bytes."""
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     decoded = decode_ids(encode_texts_by_word(spark.read.parquet(f"{folder}/documents.parquet"), ranks), ranks)
-    return decoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256")).mapInArrow(id_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -37,7 +37,7 @@ def test_equals_the_library(spark, library, monkeypatch, block_bytes):
     rows = made_up_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
     found = decode_ids(encode_texts_by_word(docs, RANKS), RANKS).collect()
-    assert {r.doc_id: r.ids for r in found} == {i: library.encode_ordinary(text or "") for i, text in rows}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in found} == {i: library.encode_ordinary(text or "") for i, text in rows}
     assert {r.doc_id: bytes(r.decoded).decode() for r in found} == {i: text or "" for i, text in rows}
 
 
@@ -56,8 +56,8 @@ def test_odd_tables(spark):
     assert encode_texts_by_word(spark.createDataFrame([], table), RANKS).count() == 0
     rows = [(None, "a b", "x", "y"), (7, "same", "x", "y"), (7, "same", "x", "y"), (8, None, None, None)]
     found = encode_texts_by_word(spark.createDataFrame(rows, table), RANKS).collect()
-    assert sorted((r.doc_id or 0, len(r.ids)) for r in found) == [(0, 2), (7, 1), (7, 1), (8, 0)]
-    assert decode_ids(spark.createDataFrame([(None,)], "ids array<int>"), RANKS).first().decoded is None
+    assert sorted((r.doc_id or 0, len(r.ids) // 4) for r in found) == [(0, 2), (7, 1), (7, 1), (8, 0)]
+    assert decode_ids(spark.createDataFrame([(None,)], "ids binary"), RANKS).first().decoded is None
 
 
 def test_documents(spark, sf001, library):
