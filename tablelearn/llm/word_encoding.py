@@ -131,6 +131,9 @@ def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list,
             doc_ids, numbers, names, held, blocks = [], [], none, 0, blocks + 1
     if doc_ids:
         yield block()
+    # The worker process lives on beside those of later stages.
+    doc_ids, numbers, names = [], [], none
+    pa.default_memory_pool().release_unused()
 
 
 def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
