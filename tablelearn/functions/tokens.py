@@ -18,8 +18,8 @@ regex split into runs stays in the JVM.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
-import pandas as pd
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -80,16 +80,15 @@ def _is_han(ch: str) -> bool:
     return _HAN.match(ch) is not None
 
 
-def cut_run(run: str, words: frozenset[str], longest: int) -> list[str]:
-    """Greedy longest match of one Han run against the dictionary."""
+def cut_run(run: str, words: frozenset[str], sizes: list[int]) -> list[str]:
+    """Greedy longest match of one Han run against the dictionary.
+
+    ``sizes`` are the lengths that words have, longest first; others need no look.
+    """
     out = []
     i, n = 0, len(run)
     while i < n:
-        step = 1
-        for size in range(min(longest, n - i), 1, -1):
-            if run[i : i + size] in words:
-                step = size
-                break
+        step = next((size for size in sizes if size <= n - i and run[i : i + size] in words), 1)
         out.append(run[i : i + step])
         i += step
     return out
@@ -109,23 +108,25 @@ def segment_rows(df: DataFrame, keys: list[str], text, words, out: str = "tokens
     """
     if isinstance(words, DataFrame):
         return segment_rows_by_join(df, keys, text, words, out)
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(words)
-    longest = max((len(w) for w in words), default=1)
+    shared = df.sparkSession.sparkContext.broadcast(words)
+    sizes = sorted({len(w) for w in words if len(w) > 1}, reverse=True)
+    return segment_runs(df, keys, text, lambda run: cut_run(run, shared.value, sizes), out)
+
+
+def segment_runs(df: DataFrame, keys: list[str], text, cut: Callable[[str], list[str]], out: str = "tokens") -> DataFrame:
+    """``keys`` plus ``out``: the text's tokens, every Han run cut by ``cut``."""
     runs = df.select(*keys, token_runs(text).alias("_runs"))
     fields = [f for f in runs.schema.fields if f.name in keys]
     schema = T.StructType(fields + [T.StructField(out, T.ArrayType(T.StringType()))])
 
     def cut_batches(batches):
-        vocab = shared.value
-
         def one(rs):
             if rs is None:
                 return None
             tokens = []
             for r in rs:
                 if r and _is_han(r[0]):
-                    tokens.extend(cut_run(r, vocab, longest))
+                    tokens.extend(cut(r))
                 else:
                     tokens.append(r)
             return tokens

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.tokens import load_dictionary, segment_rows, simple_tokens
+from tablelearn.functions.word_model import load_word_model, segment_with_weights
 from tablelearn.operators.postings import (
     POSTING_COLUMNS,
     document_frequency,
@@ -66,6 +67,12 @@ def segment_with_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     return segment_rows(texts, ["text_id"], F.col("text"), words)
 
 
+def segment_with_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every text, Chinese cut by the statistical model and the dictionary."""
+    model = load_word_model(read_table(spark, folder, "seg_model"), read_table(spark, folder, "seg_words"))
+    return segment_with_weights(read_lines(spark, folder, "segment_texts"), ["text_id"], "text", model)
+
+
 def emit_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token occurrence with its 0-based position in the text."""
     seg = segment_with_dictionary(spark, folder)

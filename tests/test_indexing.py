@@ -132,7 +132,7 @@ def test_index_table_and_frequencies(spark, sf01):
 
 
 def test_cut_run_prefers_longest():
-    assert cut_run("甲乙丙丁", frozenset({"甲乙", "甲乙丙", "丙丁"}), 3) == ["甲乙丙", "丁"]
+    assert cut_run("甲乙丙丁", frozenset({"甲乙", "甲乙丙", "丙丁"}), [3, 2]) == ["甲乙丙", "丁"]
 
 
 def test_index_upsert_equals_rebuild(spark, sf01):
