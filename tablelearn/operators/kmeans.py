@@ -121,41 +121,70 @@ def lloyd_many(
     data = spread(train.select(key, features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         start = initial_centers(data, max(ks), seed, key, features)
-        dim = width or len(start[0])
-        centers = {k: [list(c) for c in start[:k]] for k in ks}
-        previous: dict[int, list[list[float]] | None] = {k: None for k in ks}
-        iterations = {k: 0 for k in ks}
-        running = set(ks)
-        for it in range(1, max_iter + 1):
-            models = {k: (centers[k], previous[k]) for k in sorted(running)}
-            stats = (
-                data.mapInPandas(_assignment_sums(models, features, dim), _sums_schema(dim))
-                .groupBy("k", "cluster")
-                .agg(
-                    F.sum("n").alias("n"),
-                    F.sum("changed").alias("changed"),
-                    *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)],
-                )
-                .collect()
-            )
-            by_k: dict[int, list] = {k: [] for k in running}
-            for r in stats:
-                by_k[r["k"]].append(r)
-            for k in sorted(running):
-                iterations[k] = it
-                moved = [list(c) for c in centers[k]]
-                for r in by_k[k]:
-                    moved[r["cluster"]] = [r[f"s{j}"] / r["n"] for j in range(dim)]
-                previous[k], centers[k] = centers[k], moved
-                if sum(r["changed"] for r in by_k[k]) == 0:
-                    running.discard(k)
-            if not running:
-                break
-        return {k: KMeansResult(order_centers(centers[k]), iterations[k]) for k in ks}
+        return _lloyd_steps(data, {k: start[:k] for k in ks}, max_iter, features, width)
     finally:
         data.unpersist()
 
 
+def best_lloyd(
+    train: DataFrame,
+    k: int,
+    max_iter: int,
+    seeds: list[int],
+    key: str = "line_no",
+    features: str = "features",
+    width: int | None = None,
+) -> tuple[KMeansResult, float]:
+    """:func:`lloyd` from the start of each seed, all runs sharing each scan.
+
+    Returns the run of lowest training cost (ties: the first seed) and that cost.
+    """
+    data = spread(train.select(key, features)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        starts = {run: initial_centers(data, k, seed, key, features) for run, seed in enumerate(seeds)}
+        results = _lloyd_steps(data, starts, max_iter, features, width)
+        costs = costs_by_model(data, {run: r.centers for run, r in results.items()}, features)
+    finally:
+        data.unpersist()
+    best = min(costs, key=lambda run: (costs[run], run))
+    return results[best], costs[best]
+
+
+def _lloyd_steps(data: DataFrame, starts: dict[int, list], max_iter: int, features: str, width: int | None) -> dict[int, KMeansResult]:
+    """Lloyd iterations of several models at once, each by its own number."""
+    dim = width or len(next(iter(starts.values()))[0])
+    centers = {m: [list(c) for c in start] for m, start in starts.items()}
+    previous: dict[int, list[list[float]] | None] = {m: None for m in starts}
+    iterations = {m: 0 for m in starts}
+    running = set(starts)
+    for it in range(1, max_iter + 1):
+        models = {m: (centers[m], previous[m]) for m in sorted(running)}
+        stats = (
+            data.mapInPandas(_assignment_sums(models, features, dim), _sums_schema(dim))
+            .groupBy("k", "cluster")
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum("changed").alias("changed"),
+                *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)],
+            )
+            .collect()
+        )
+        by_model: dict[int, list] = {m: [] for m in running}
+        for r in stats:
+            by_model[r["k"]].append(r)
+        for m in sorted(running):
+            iterations[m] = it
+            moved = [list(c) for c in centers[m]]
+            for r in by_model[m]:
+                moved[r["cluster"]] = [r[f"s{j}"] / r["n"] for j in range(dim)]
+            previous[m], centers[m] = centers[m], moved
+            if sum(r["changed"] for r in by_model[m]) == 0:
+                running.discard(m)
+        if not running:
+            break
+    return {m: KMeansResult(order_centers(centers[m]), iterations[m]) for m in starts}
+
+
 def _sums_schema(dim: int) -> str:
     cols = ", ".join(f"s{j} double" for j in range(dim))
     return f"k int, cluster int, n bigint, changed bigint, {cols}"

@@ -54,6 +54,22 @@ def previous_row(
     )
 
 
+def last_match(df: DataFrame, keys: list[str], order: list[str], bucket: Column, condition: Column, carry: list[str], name: str) -> DataFrame:
+    """Append ``name``: a struct of ``carry`` from the nearest earlier row of
+    the same ``keys`` that meets ``condition``, however far back, or null.
+
+    Like :func:`previous_row`, it looks within (key, bucket) first, and then at
+    the last match of each earlier bucket.
+    """
+    rows = df.withColumn("_bucket", bucket).withColumn("_match", F.when(condition, F.struct(*carry)))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    near = rows.select("*", F.last("_match", ignorenulls=True).over(inner).alias(name))
+    last = rows.groupBy(*keys, "_bucket").agg(F.max_by("_match", F.when(condition, F.struct(*order))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    return near.join(carried, [*keys, "_bucket"], "left").select(*df.columns, F.coalesce(name, "_carried").alias(name))
+
+
 def rank_in_order(df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "rn") -> DataFrame:
     """Append ``name``: the 1-based position of each row within its key,
     counted as rank within (key, bucket) plus the rows of earlier buckets."""

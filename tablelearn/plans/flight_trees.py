@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.hashing import keyed_hex
 from tablelearn.operators import metrics
 from tablelearn.operators import trees
 from tablelearn.operators.sampling import bernoulli_sample, split_draws, with_split
+from tablelearn.operators.tree_depth import tune_depth
 from tablelearn.plans.flight_bayes import FLIGHT_FIELDS_SQL, NUMBER_RE
 from tablelearn.session import fresh_path, materialize, read_lines, read_table
 from tablelearn.sources.flights import (
@@ -41,6 +43,8 @@ from tablelearn.sources.sinks import read_text_lines, save_rejects, write_text_l
 SEED = 11
 TRAIN_FRACTION = 0.8
 MAX_DEPTH = 5
+TUNING_FOLDS = 3
+TUNING_DEPTH = 8
 # Bins: the largest categorical arity plus one.
 HISTORY_BINS = 286
 BANDS_BINS = 353
@@ -155,6 +159,14 @@ def tree_predict(spark: SparkSession, folder: str) -> DataFrame:
     return trees.predict_leaf(tree, test).select("line_no", F.col("leaf_id").cast("int").alias("leaf_id"), "prediction")
 
 
+def delay_tune_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the delay tree at depths 0 to 8 by three-fold cross-validation, and the depth to choose."""
+    rows = valid_rows(parse_history_lines(read_lines(spark, folder, "flight_history")))
+    fold = F.conv(F.substring(keyed_hex("fold:", F.col("line_no")), 1, 8), 16, 10).cast("long") % TUNING_FOLDS
+    rows = rows.select(fold.cast("int").alias("fold"), "label", "features")
+    return tune_depth(rows, HISTORY_WIDTH, HISTORY_CATEGORICAL, TUNING_FOLDS, TUNING_DEPTH, HISTORY_BINS)
+
+
 def tree_score_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Each scheduled flight's predicted delay score, keyed by its id."""
     _, tree = _fitted(spark, folder)

@@ -52,7 +52,7 @@ def segment_texts(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("text_id", simple_tokens("text").alias("tokens"))
 
 
-def _dictionary(spark: SparkSession, folder: str):
+def dictionary(spark: SparkSession, folder: str):
     """The segmentation words: a set to broadcast when it is small enough,
     else the word table itself, to be matched by joins."""
     words = read_table(spark, folder, "seg_words")
@@ -62,7 +62,7 @@ def _dictionary(spark: SparkSession, folder: str):
 
 def segment_with_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every text, Chinese cut by longest dictionary match."""
-    words = _dictionary(spark, folder)
+    words = dictionary(spark, folder)
     texts = read_lines(spark, folder, "segment_texts")
     return segment_rows(texts, ["text_id"], F.col("text"), words)
 
@@ -127,7 +127,7 @@ def write_index_shards(spark: SparkSession, folder: str, index_path: str | None
 def index_table(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """The indexing job: dictionary-segmented postings in three shards."""
     path = index_path or fresh_path(spark, "index")
-    words = _dictionary(spark, folder)
+    words = dictionary(spark, folder)
     p = postings(documents(spark, folder, words)).withColumn("shard", shard_of(F.col("row_key")))
     write_sharded(p, path, "shard", ["token", "row_key"])
     return spark.read.parquet(path).select(*POSTING_COLUMNS, "shard")
@@ -142,7 +142,7 @@ def index_upsert(spark: SparkSession, folder: str, index_path: str | None = None
     re-applying the same changes yields the same index.
     """
     path = index_path or fresh_path(spark, "index")
-    words = _dictionary(spark, folder)
+    words = dictionary(spark, folder)
     rows = read_lines(spark, folder, "wide_rows")
     base = postings(documents_of(rows, words)).withColumn("shard", shard_of(F.col("row_key")))
     write_sharded(base, f"{path}/v0", "shard", ["token", "row_key"])
@@ -175,14 +175,14 @@ def index_live_updates(spark: SparkSession, folder: str, root: str | None = None
     from tablelearn.streaming.index import IndexStream
 
     root = root or fresh_path(spark, "index-stream")
-    stream = IndexStream(spark, root, read_lines(spark, folder, "wide_rows"), _dictionary(spark, folder))
+    stream = IndexStream(spark, root, read_lines(spark, folder, "wide_rows"), dictionary(spark, folder))
     stream.start(log_stream(spark, folder, "wide_changes"), f"{root}/checkpoint").awaitTermination()
     return stream.result()
 
 
 def term_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Per token of the dictionary-segmented index: documents and occurrences."""
-    words = _dictionary(spark, folder)
+    words = dictionary(spark, folder)
     return document_frequency(postings(documents(spark, folder, words)))
 
 

@@ -140,7 +140,7 @@ def test_index_upsert_equals_rebuild(spark, sf01):
     from tablelearn.session import fresh_path, read_table
 
     got = jobs.index_upsert(spark, sf01)
-    words = jobs._dictionary(spark, sf01)
+    words = jobs.dictionary(spark, sf01)
     edited = apply_changes(read_table(spark, sf01, "wide_rows"), read_table(spark, sf01, "wide_changes"))
     rebuilt = postings(jobs.documents_of(edited, words))
     assert got.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(got).count() == 0

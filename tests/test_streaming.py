@@ -74,7 +74,7 @@ def test_index_stream_equals_upsert_across_restart(spark, sf01):
     os.makedirs(src)
     root = os.path.join(work, "state")
     rows = read_table(spark, sf01, "wide_rows")
-    words = indexing._dictionary(spark, sf01)
+    words = indexing.dictionary(spark, sf01)
     shutil.copytree(os.path.join(staged, "part000"), os.path.join(src, "part000"))
     IndexStream(spark, root, rows, words).start(_stream_from(spark, src, schema), os.path.join(root, "ck")).awaitTermination()
     for i in (1, 2):
