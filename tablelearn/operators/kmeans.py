@@ -266,11 +266,25 @@ def total_cost(train: DataFrame, centers: list[list[float]], features: str = "fe
 
 
 def costs_by_model(train: DataFrame, models: dict, features: str = "features") -> dict:
-    """Training cost of several centre sets in one pass: model -> cost."""
-    parts = [
-        F.struct(F.lit(m).alias("m"), nearest(F.col(features), centers)[1].alias("d"))
-        for m, centers in models.items()
-    ]
-    rows = train.select(F.inline(F.array(*parts))).groupBy("m").agg(F.sum("d").alias("cost")).collect()
-    got = {r["m"]: float(r["cost"]) for r in rows}
-    return {m: got.get(m, 0.0) for m in models}
+    """Training cost of several centre sets in one pass: model -> cost.
+
+    Like the Lloyd steps, a numpy kernel: with several models, unrolled
+    expressions outgrow what the JVM compiles.
+    """
+    import numpy as np
+    import pandas as pd
+
+    arrays = {m: np.asarray(centers, dtype=float) for m, centers in models.items()}
+
+    def run(batches):
+        cost = dict.fromkeys(arrays, 0.0)
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = np.stack(batch[features].to_numpy()).astype(float)
+            for m, c in arrays.items():
+                cost[m] += float(((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).min(axis=1).sum())
+        yield pd.DataFrame(list(cost.items()), columns=["model", "cost"])
+
+    rows = train.select(features).mapInPandas(run, "model int, cost double").groupBy("model").agg(F.sum("cost").alias("cost")).collect()
+    return dict.fromkeys(models, 0.0) | {r["model"]: r["cost"] for r in rows}
