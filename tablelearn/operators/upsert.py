@@ -12,9 +12,8 @@ comes after the change that wrote it and has ``ts >=`` the cell's ts, and
 the last delete (greatest (ts, change_id)) has both the greatest ts and
 the latest position. So each key needs one aggregate, not a replay.
 
-Everything is keyed by row key: the edited rows are rebuilt only for keys
-that have changes, and the index update replaces exactly those keys'
-postings.
+Everything is keyed by row key: rows are rebuilt only for keys that have
+changes.
 """
 
 from __future__ import annotations
@@ -62,9 +61,3 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     changed = edited_rows(rows, changes)
     untouched = rows.join(changed.select("row_key"), "row_key", "left_anti")
     return untouched.unionByName(changed)
-
-
-def replace_postings(index: DataFrame, changed_keys: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The index with every changed key's postings replaced by ``fresh``."""
-    kept = index.join(changed_keys.select("row_key"), "row_key", "left_anti")
-    return kept.unionByName(fresh.select(*index.columns))

@@ -23,7 +23,7 @@ from tablelearn.operators.postings import (
     with_row_postings,
     shard_of,
 )
-from tablelearn.operators.upsert import apply_changes, edited_rows, replace_postings
+from tablelearn.operators.segments import SegmentedIndex
 from tablelearn.session import fresh_path, read_lines, read_table
 from tablelearn.sources.sinks import write_sharded
 from tablelearn.sources.wide import extract_family, family_values, scan_current_cells
@@ -114,14 +114,15 @@ def build_postings(spark: SparkSession, folder: str) -> DataFrame:
     return postings(documents(spark, folder))
 
 
-def write_index_shards(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
+def write_index_shards(spark: SparkSession, folder: str, index_path: str | None = None, overwrite: bool = False) -> DataFrame:
     """Store the postings in three shard folders, sorted by token, then read
-    them back. An existing index folder is refused: a rebuild goes to a new
-    folder, and nothing the caller points at is ever deleted."""
-    path = index_path or fresh_path(spark, "index")
-    p = build_postings(spark, folder).withColumn("shard", shard_of(F.col("row_key")))
-    write_sharded(p, path, "shard", ["token", "row_key"])
-    return spark.read.parquet(path).select(*POSTING_COLUMNS, "shard")
+    them back. An existing index is refused unless ``overwrite`` is set; then
+    readers follow the new one, and nothing is deleted."""
+    index = SegmentedIndex(spark, index_path or fresh_path(spark, "index"))
+    if not overwrite and index.exists():
+        raise FileExistsError(f"there is an index at {index_path}; set overwrite to replace it")
+    index.write_whole(build_postings(spark, folder))
+    return index.read()
 
 
 def index_table(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
@@ -134,37 +135,17 @@ def index_table(spark: SparkSession, folder: str, index_path: str | None = None)
 
 
 def index_upsert(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
-    """Build the index of the snapshot, then apply the change log to it.
+    """Build the index of the snapshot unless there is one, then apply the change log to it.
 
-    Only row keys with changes are re-tokenized; their postings replace the
-    old ones and all other postings are carried over. Each version goes to
-    its own folder, so a failed run never leaves a half-written index, and
-    re-applying the same changes yields the same index.
+    Only row keys with new changes are tokenized and written; running the job
+    again on the same index and changes writes nothing.
     """
-    path = index_path or fresh_path(spark, "index")
-    words = dictionary(spark, folder)
-    rows = read_lines(spark, folder, "wide_rows")
-    base = postings(documents_of(rows, words)).withColumn("shard", shard_of(F.col("row_key")))
-    write_sharded(base, f"{path}/v0", "shard", ["token", "row_key"])
-    updated = apply_change_log(spark, f"{path}/v0", f"{path}/v1", rows, read_table(spark, folder, "wide_changes"), words)
-    return updated.select(*POSTING_COLUMNS)
-
-
-def apply_change_log(
-    spark: SparkSession,
-    index_in: str,
-    index_out: str,
-    rows: DataFrame,
-    changes: DataFrame,
-    words: frozenset[str] | None,
-) -> DataFrame:
-    """Write to ``index_out`` the index at ``index_in`` with the changed
-    keys' postings rebuilt from ``rows`` plus ``changes``; return it."""
-    index = spark.read.parquet(index_in)
-    changed = edited_rows(rows, changes)
-    fresh = postings(documents_of(changed, words)).withColumn("shard", shard_of(F.col("row_key")))
-    write_sharded(replace_postings(index, changed, fresh), index_out, "shard", ["token", "row_key"])
-    return spark.read.parquet(index_out)
+    index = SegmentedIndex(spark, index_path or fresh_path(spark, "index"))
+    words, rows = dictionary(spark, folder), read_lines(spark, folder, "wide_rows")
+    if not index.exists():
+        index.write_whole(postings(documents_of(rows, words)))
+    index.apply_changes(rows, read_table(spark, folder, "wide_changes"), lambda changed: postings(documents_of(changed, words)))
+    return index.read().select(*POSTING_COLUMNS)
 
 
 def index_live_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -38,23 +38,19 @@ def read_text_lines(spark: SparkSession, path: str, column: str = "value") -> Da
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", column)
 
 
-def write_sharded(
-    df: DataFrame,
-    path: str,
-    shard_col: str,
-    sort_cols: list[str],
-    num_partitions: int | None = None,
-) -> None:
+def write_sharded(df: DataFrame, path: str, shard_col: str, sort_cols: list[str]) -> None:
     """Write one folder per shard, each sorted by ``sort_cols``; an existing
     ``path`` is refused, never replaced.
 
     Rows are range-partitioned on (shard, sort keys) and sorted within each
     partition, so the part files of a shard folder, taken in name order, hold
-    its rows in sorted order, and a hot key is spread over several tasks.
+    its rows in sorted order, and a hot key is spread over several tasks. The
+    ranges come from a sample, so the rows are written once before that and
+    not computed twice. Their number follows the session's shuffle settings.
     """
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartitionByRange(parts, shard_col, *sort_cols)
+        materialize(df, "unsorted-shards")
+        .repartitionByRange(shard_col, *sort_cols)
         .sortWithinPartitions(shard_col, *sort_cols)
         .write.mode("errorifexists")
         .partitionBy(shard_col)

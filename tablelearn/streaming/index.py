@@ -1,66 +1,35 @@
 """Keeping the search index current from a stream of table changes.
 
 The index starts as the postings of the table snapshot. Each micro-batch of
-changes is added to the stored change log; the row keys it touches are
-rebuilt from the snapshot plus every logged change of those keys (so the
-order in which changes arrive does not matter), and their postings replace
-the old ones in a new index version. Versions, the change log and commits
-are keyed by batch id (:mod:`.state`), so a replayed batch rewrites the
-same version and a restart from the checkpoint loses or doubles nothing.
+changes adds a segment to it (:mod:`tablelearn.operators.segments`) with the
+row keys it touches, rebuilt from the snapshot plus every change of those
+keys, so the order in which changes arrive does not matter. Segments are keyed
+by batch id, so a replayed batch takes the place of its first attempt and a
+restart from the checkpoint loses or doubles nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablelearn.operators.postings import POSTING_COLUMNS, postings, shard_of
-from tablelearn.operators.upsert import edited_rows, replace_postings
-from tablelearn.streaming.state import BatchState
-
-BASE_BATCH = -1
-CHANGE_COLUMNS = ["change_id", "row_key", "op", "ts", "cells"]
+from tablelearn.operators.postings import POSTING_COLUMNS, postings
+from tablelearn.operators.segments import SegmentedIndex
 
 
 class IndexStream:
     def __init__(self, spark: SparkSession, root: str, rows: DataFrame, words: frozenset[str] | None):
         from tablelearn.plans.indexing import documents_of
 
-        self.spark = spark
-        self.state = BatchState(spark, root)
+        self.index = SegmentedIndex(spark, root)
         self.rows = rows
-        self.words = words
-        self._documents = documents_of
-
-    def _postings(self, rows: DataFrame) -> DataFrame:
-        return postings(self._documents(rows, self.words)).withColumn("shard", shard_of(F.col("row_key")))
-
-    def ensure_base(self) -> None:
-        """Index the snapshot once, as the version before any change."""
-        if self.state.last_commit() is None:
-            self.state.write(self._postings(self.rows), "index", BASE_BATCH)
-            self.state.commit(BASE_BATCH, None)
+        self.index_rows = lambda changed: postings(documents_of(changed, words))
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
-        prev = self.state.last_commit(before=batch_id)
-        batch = changes.select(*CHANGE_COLUMNS).persist()
-        try:
-            logged = self.state.read_all("changes", before=batch_id)
-            log = batch
-            if logged is not None:
-                log = logged.select(*CHANGE_COLUMNS).unionByName(batch)
-            keys = batch.select("row_key").distinct()
-            key_log = log.join(keys, "row_key", "left_semi")
-            changed = edited_rows(self.rows, key_log)
-            index = self.state.read("index", prev).select(*POSTING_COLUMNS, "shard")
-            self.state.write(replace_postings(index, keys, self._postings(changed)), "index", batch_id)
-            self.state.write(batch, "changes", batch_id)
-            self.state.commit(batch_id, None)
-        finally:
-            batch.unpersist()
+        self.index.apply_changes(self.rows, changes, self.index_rows, batch_id)
 
     def start(self, source: DataFrame, checkpoint: str):
-        self.ensure_base()
+        if not self.index.exists():
+            self.index.write_whole(self.index_rows(self.rows))
         return (
             source.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
@@ -69,4 +38,4 @@ class IndexStream:
         )
 
     def result(self) -> DataFrame:
-        return self.state.read("index", self.state.last_commit()).select(*POSTING_COLUMNS)
+        return self.index.read().select(*POSTING_COLUMNS)

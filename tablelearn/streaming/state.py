@@ -29,14 +29,24 @@ class BatchState:
     def write(self, df: DataFrame, name: str, batch_id) -> str:
         """Write one table of this batch into a new folder; it becomes
         visible with :meth:`commit`."""
-        path = f"{self.root}/{name}/batch={batch_id}/{uuid.uuid4().hex}"
+        path = self.new_path(name, batch_id)
         df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def new_path(self, name: str, batch_id) -> str:
+        """A new folder for one table of this batch, for the caller to write."""
+        path = f"{self.root}/{name}/batch={batch_id}/{uuid.uuid4().hex}"
         self._pending[name] = path
         return path
 
-    def commit(self, batch_id: int, max_ts: int | None) -> None:
-        """Record the batch's folders; ``max_ts`` is the largest event time seen."""
-        paths, self._pending = self._pending, {}
+    def forget(self) -> None:
+        """Leave what was written since the last commit out of the next one."""
+        self._pending = {}
+
+    def commit(self, batch_id: int, max_ts: int | None, keep: dict[str, str] | None = None) -> None:
+        """Record the batch's folders; ``max_ts`` is the largest event time
+        seen. ``keep`` names folders of earlier commits that still count."""
+        paths, self._pending = self._pending | (keep or {}), {}
         row = [(int(batch_id), None if max_ts is None else int(max_ts), None, paths)]
         df = self.spark.createDataFrame(row, COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp())
         df.write.mode("errorifexists").parquet(f"{self.root}/commits/{uuid.uuid4().hex}")
@@ -49,6 +59,11 @@ class BatchState:
         latest = Window.partitionBy("batch_id").orderBy(F.col("committed_at").desc())
         return commits.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
 
+    def commits(self) -> list[dict]:
+        """The commit of every batch, in the order of batches."""
+        commits = self._commits()
+        return [] if commits is None else [r.asDict() for r in commits.orderBy("batch_id").collect()]
+
     def last_commit(self, before: int | None = None) -> dict | None:
         """The commit of the latest committed batch (before ``before``)."""
         commits = self._commits()

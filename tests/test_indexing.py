@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.tokens import cut_run, segment_rows, simple_tokens
 from tablelearn.operators.postings import postings
+from tablelearn.operators.segments import SegmentedIndex
 from tablelearn.plans import indexing as jobs
 from tablelearn.sources.wide import extract_family
 
@@ -139,18 +140,54 @@ def test_index_upsert_equals_rebuild(spark, sf01):
     from tablelearn.operators.upsert import apply_changes
     from tablelearn.session import fresh_path, read_table
 
-    got = jobs.index_upsert(spark, sf01)
+    path = fresh_path(spark, "upsert-twice")
+    got = jobs.index_upsert(spark, sf01, path)
     words = jobs.dictionary(spark, sf01)
     edited = apply_changes(read_table(spark, sf01, "wide_rows"), read_table(spark, sf01, "wide_changes"))
     rebuilt = postings(jobs.documents_of(edited, words))
     assert got.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(got).count() == 0
     # Applying the same changes again to the updated index changes nothing.
-    path = fresh_path(spark, "upsert-twice")
-    got.withColumn("shard", F.lit(0)).write.parquet(path + "/a")
-    again = jobs.apply_change_log(
-        spark, path + "/a", path + "/b", read_table(spark, sf01, "wide_rows"), read_table(spark, sf01, "wide_changes"), words
-    ).select(*got.columns)
+    index = SegmentedIndex(spark, path)
+    segments = index.segments()
+    again = jobs.index_upsert(spark, sf01, path)
     assert again.exceptAll(got).count() == 0 and got.exceptAll(again).count() == 0
+    assert index.segments() == segments and len(segments) == 2
+    index.compact()
+    assert len(index.segments()) == 1
+    merged = index.read().select(*got.columns)
+    assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_a_change_writes_only_its_own_key(spark, tmp_path):
+    cells = "cells array<struct<family:string,qualifier:string,ts:timestamp,value:string>>"
+    rows = spark.createDataFrame([(k, [("f", "q1", dt(1), f"{k} old")]) for k in "abc"], f"row_key string, {cells}")
+
+    def change(number, key, op, second, *values):
+        row = (number, key, op, dt(second), [("f", "q1", dt(second), v) for v in values])
+        return spark.createDataFrame([row], f"change_id bigint, row_key string, op string, ts timestamp, {cells}")
+
+    def index_rows(some):
+        return postings(jobs.documents_of(some))
+
+    index = SegmentedIndex(spark, str(tmp_path / "index"))
+    index.write_whole(index_rows(rows))
+    assert index.apply_changes(rows, change(1, "b", "put", 5, "b new"), index_rows)
+    written = spark.read.parquet(index.segments()[-1]["paths"]["index"])
+    assert {(r.token, r.row_key) for r in written.collect()} == {("b", "b"), ("new", "b")}
+    assert not index.apply_changes(rows, change(1, "b", "put", 5, "b new"), index_rows)
+    index.compact()
+    # An earlier change that arrives late, and a row that goes for good.
+    assert index.apply_changes(rows, change(2, "b", "put", 3, "late"), index_rows)
+    assert index.apply_changes(rows, change(3, "c", "delete", 9), index_rows)
+    assert {(r.token, r.row_key) for r in index.read().collect()} == {("a", "a"), ("old", "a"), ("b", "b"), ("new", "b")}
+
+
+def test_an_index_is_only_replaced_when_asked(spark, sf001, odd, tmp_path):
+    path = str(tmp_path / "index")
+    jobs.write_index_shards(spark, odd, path)
+    with pytest.raises(FileExistsError):
+        jobs.write_index_shards(spark, sf001, path)
+    assert_matches(jobs.write_index_shards(spark, sf001, path, overwrite=True).drop("shard"), sf001, jobs.BUILD_POSTINGS_SQL)
 
 
 def test_change_rules(spark):
