@@ -29,7 +29,8 @@ EXEMPT_PAIRS = [("adclick", "landed")]
 # minute buckets (under 1 GB each); the per-bucket summary that stitches them
 # together has one narrow row per (user, active minute).
 TIME_BUCKET_SECONDS = 60
-# Width of the sequence-number blocks used for arrival order.
+# Width of the sequence-number blocks used for arrival order. Their summaries are
+# linked in blocks of blocks, so a task sees at most 65,536 of them up to 2^48 lines.
 SEQ_BUCKET = 1 << 16
 
 
@@ -83,7 +84,7 @@ def flag_events(
 
 def flag_events_arrival(events: DataFrame, threshold_ms: int = GAP_MS, pairs=EXEMPT_PAIRS) -> DataFrame:
     """Flags in each user's arrival (seq) order; negative gaps count as fast."""
-    g = previous_row(events, keys=["uid"], order=["seq"], bucket=seq_bucket(), carry=["action", "ts"])
+    g = previous_row(events, keys=["uid"], order=["seq"], bucket=seq_bucket(), carry=["action", "ts"], levels=2)
     g = g.withColumn("gap_ms", gap_ms())
     return g.withColumn("is_bot", is_fast(F.col("gap_ms"), F.col("prev_action"), F.col("action"), threshold_ms, pairs))
 
@@ -105,6 +106,7 @@ def flag_events_adjacent(
         order=["seq"],
         bucket=seq_bucket(),
         carry=["valid", "uid", "action", "ts"],
+        levels=2,
     )
     g = g.where(F.col("valid")).withColumn("gap_ms", gap_ms())
     same_user = F.coalesce(F.col("prev_valid"), F.lit(False)) & (F.col("prev_uid") == F.col("uid"))

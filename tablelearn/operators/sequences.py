@@ -19,6 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Buckets of one level that the next level's buckets hold.
+LEVEL_WIDTH = 1 << 16
+
+
 def previous_row(
     df: DataFrame,
     keys: list[str],
@@ -26,32 +30,36 @@ def previous_row(
     bucket: Column,
     carry: list[str],
     prefix: str = "prev_",
+    levels: int = 1,
 ) -> DataFrame:
     """Append ``prefix + c`` for each column in ``carry``: its value on the
     previous row of the same ``keys`` in ``order`` (null for the first row).
 
-    ``bucket`` must not decrease along ``order`` within a key.
+    ``bucket`` must not decrease along ``order`` within a key. With more than
+    one of ``levels``, the buckets' last rows are themselves linked in buckets
+    of ``LEVEL_WIDTH``, so no task holds all of a key's buckets.
     """
-    b = "_bucket"
+    b, first, last, carried = (f"_{name}{levels}" for name in ("bucket", "first", "last", "carried"))
     rows = df.withColumn(b, bucket)
     inner = Window.partitionBy(*keys, b).orderBy(*order)
     lagged = rows.select(
         "*",
-        (F.row_number().over(inner) == 1).alias("_first"),
+        (F.row_number().over(inner) == 1).alias(first),
         *[F.lag(c).over(inner).alias(prefix + c) for c in carry],
     )
 
     # Last row of every (key, bucket), then the previous bucket's last row.
     order_struct = F.struct(*[F.col(c) for c in order])
-    last = rows.groupBy(*keys, b).agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order_struct).alias("_last"))
-    per_key = Window.partitionBy(*keys).orderBy(b)
-    carried = last.select(*keys, b, F.lag("_last").over(per_key).alias("_carry"))
-
-    joined = lagged.join(carried, on=[*keys, b], how="left")
-    fixed = {prefix + c: F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)) for c in carry}
-    return joined.select(
-        *[fixed.get(c, F.col(c)).alias(c) for c in lagged.columns if c not in ("_first", b)]
-    )
+    ends = rows.groupBy(*keys, b).agg(F.max_by(F.struct(*[F.col(c) for c in carry]), order_struct).alias(last))
+    if levels > 1:
+        linked = previous_row(ends, keys, [b], F.floor(F.col(b) / LEVEL_WIDTH), [last], "_before", levels - 1)
+        ends = linked.select(*keys, b, F.col(f"_before{last}").alias(carried))
+    else:
+        ends = ends.select(*keys, b, F.lag(last).over(Window.partitionBy(*keys).orderBy(b)).alias(carried))
+
+    joined = lagged.join(ends, on=[*keys, b], how="left")
+    fixed = {prefix + c: F.when(F.col(first), F.col(carried)[c]).otherwise(F.col(prefix + c)) for c in carry}
+    return joined.select(*[fixed.get(c, F.col(c)).alias(c) for c in lagged.columns if c not in (first, b)])
 
 
 def last_match(df: DataFrame, keys: list[str], order: list[str], bucket: Column, condition: Column, carry: list[str], name: str) -> DataFrame:

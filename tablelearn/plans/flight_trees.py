@@ -54,9 +54,12 @@ THRESHOLD = 0.8
 
 
 def history_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid history rows (11 numbers, codes within arity) with their split."""
+    """Valid history rows (11 numbers, codes within arity) with their split.
+
+    The text is parsed once and written; fitting and scoring read the rows many times.
+    """
     parsed = parse_history_lines(read_lines(spark, folder, "flight_history"))
-    return with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
+    return materialize(with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED), "flight-rows")
 
 
 def schedule_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,7 +164,7 @@ def tree_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_tune_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of the delay tree at depths 0 to 8 by three-fold cross-validation, and the depth to choose."""
-    rows = valid_rows(parse_history_lines(read_lines(spark, folder, "flight_history")))
+    rows = history_rows(spark, folder)
     fold = F.conv(F.substring(keyed_hex("fold:", F.col("line_no")), 1, 8), 16, 10).cast("long") % TUNING_FOLDS
     rows = rows.select(fold.cast("int").alias("fold"), "label", "features")
     return tune_depth(rows, HISTORY_WIDTH, HISTORY_CATEGORICAL, TUNING_FOLDS, TUNING_DEPTH, HISTORY_BINS)
@@ -255,8 +258,8 @@ def delay_forecast(
     """The full job: quarantine bad history and schedule lines, train on 80%
     of history, score the schedule, save the scores as text, and report
     train and test MSE (printed)."""
-    history = parse_history_lines(read_lines(spark, folder, "flight_history"))
-    schedule = parse_schedule_lines(read_table(spark, folder, "flight_schedule"))
+    history = materialize(parse_history_lines(read_lines(spark, folder, "flight_history")), "flight-history-parsed")
+    schedule = materialize(parse_schedule_lines(read_table(spark, folder, "flight_schedule")), "flight-schedule-parsed")
     rejects = rejected_rows(history).withColumn("source", F.lit("flight_history")).unionByName(
         rejected_rows(schedule).withColumn("source", F.lit("flight_schedule"))
     )
@@ -287,8 +290,7 @@ def write_schedule_predictions(spark: SparkSession, folder: str, output_path: st
 
 def delay_holdout_report(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Per split: MSE and the share off by at least 0.5; bad lines quarantined."""
-    history = parse_history_lines(read_lines(spark, folder, "flight_history"))
-    rejected_rows(history).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "holdout-rejects"))
+    history = save_rejects(parse_history_lines(read_lines(spark, folder, "flight_history")), "holdout", rejects_path)
     rows = with_split(valid_rows(history).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
     tree = fit_delay_tree(spark, rows)
     return metrics.holdout_report(trees.predict(tree, rows))
@@ -310,9 +312,9 @@ def delay_full_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def band_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid delay-band rows with their split."""
+    """Valid delay-band rows with their split, parsed once and written."""
     parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
-    return with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
+    return materialize(with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED), "band-rows")
 
 
 def fit_band_tree(spark: SparkSession, rows: DataFrame) -> trees.Tree:
@@ -337,8 +339,7 @@ def tree_train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_multiclass(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
     """Per split: the band classifier's error rate; bad lines quarantined."""
-    parsed = parse_band_lines(read_lines(spark, folder, "flight_bands"))
-    rejected_rows(parsed).write.mode("errorifexists").parquet(rejects_path or fresh_path(spark, "band-rejects"))
+    parsed = save_rejects(parse_band_lines(read_lines(spark, folder, "flight_bands")), "band", rejects_path)
     rows = with_split(valid_rows(parsed).drop("line"), fraction=TRAIN_FRACTION, seed=SEED)
     tree = fit_band_tree(spark, rows)
     return metrics.error_by_split(trees.predict(tree, rows))

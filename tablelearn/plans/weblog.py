@@ -17,8 +17,8 @@ from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid events of the log."""
-    return valid_events(parse_event_lines(read_lines(spark, folder, "web_log")))
+    """Valid events of the log, parsed once and written: the rules read them more than once."""
+    return materialize(valid_events(parse_event_lines(read_lines(spark, folder, "web_log"))), "weblog-events")
 
 
 def parse_web_log(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
@@ -55,9 +55,7 @@ def bot_flags_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def bot_flags_adjacent(spark: SparkSession, folder: str) -> DataFrame:
     """Events flagged when compared with the line just before in the log."""
-    log = read_lines(spark, folder, "web_log")
-    ev = valid_events(parse_event_lines(log))
-    f = bots.flag_events_adjacent(log.select("seq"), ev)
+    f = bots.flag_events_adjacent(read_lines(spark, folder, "web_log").select("seq"), events(spark, folder))
     return f.where("is_bot").select("seq", "uid", "ts", "action", "gap_ms")
 
 

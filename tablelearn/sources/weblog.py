@@ -29,20 +29,23 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The parser rewrites fractions, exponents and -0. Such numbers are turned into
 # strings that begin with the control character U+0001, and back after parsing.
+# Where a text has that character itself, it is doubled in between.
 _VALUE_ENDS = r"(?=\s*+[,\]}])"
 _PLAIN_PART = rf"""[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?:-?[1-9][0-9]*+|0){_VALUE_ENDS}"""
 _REWRITTEN_NUMBER = rf"(?s)\G((?:{_PLAIN_PART})*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?){_VALUE_ENDS}"
-_MARKED_NUMBER = r"""^\x01|"\\u0001([-+.0-9eE]++)\""""
+_OWN_MARK = r"(?<!\\)((?:\\\\)*+)\\u0001"
+_MARKS = r'\x01(\x01?)|"\\u0001([-+.0-9eE]++)"|\\u0001(\\u0001)'
 
 
 def protect_numbers(json: Column) -> Column:
     """JSON text in which every number that parsing would rewrite is a marked string."""
+    json = F.when(json.contains("\\u0001"), F.regexp_replace(json, _OWN_MARK, r"$1\\u0001\\u0001")).otherwise(json)
     return F.regexp_replace(json, _REWRITTEN_NUMBER, r'$1"\\u0001$2"')
 
 
 def number_text(value: Column) -> Column:
     """A parsed string field with its marked numbers as they were written."""
-    return F.when(value.contains("\x01") | value.contains("\\u0001"), F.regexp_replace(value, _MARKED_NUMBER, "$1")).otherwise(value)
+    return F.when(value.contains("\x01") | value.contains("\\u0001"), F.regexp_replace(value, _MARKS, "$1$2$3")).otherwise(value)
 
 
 def parse_utc_time(c) -> "F.Column":

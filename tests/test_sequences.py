@@ -46,3 +46,14 @@ def test_global_order_without_keys(spark):
     got = previous_row(df, [], ["seq"], F.floor(F.col("seq") / 16), ["uid"])
     want = df.select("*", F.lag("uid").over(Window.orderBy("seq")).alias("prev_uid"))
     assert got.exceptAll(want.select(got.columns)).count() == 0
+
+
+@pytest.mark.parametrize("levels", [2, 3])
+def test_blocks_linked_in_levels(spark, monkeypatch, levels):
+    monkeypatch.setattr("tablelearn.operators.sequences.LEVEL_WIDTH", 4)
+    df = _events(spark, 5).where("seq % 7 != 3 and (seq < 100 or seq > 180)")
+    for keys in ([], ["uid"]):
+        got = previous_row(df, keys, ["seq"], F.floor(F.col("seq") / 8), ["uid", "t"], levels=levels)
+        w = Window.partitionBy(*keys).orderBy("seq")
+        want = df.select("*", F.lag("uid").over(w).alias("prev_uid"), F.lag("t").over(w).alias("prev_t"))
+        assert got.exceptAll(want.select(got.columns)).count() == 0 and got.count() == df.count()

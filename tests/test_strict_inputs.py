@@ -108,3 +108,17 @@ def test_tree_does_not_depend_on_row_count(spark, tmp_path):
         assert tree.nodes[0].rows == 50 * times
         trees.append(shape)
     assert trees[0] == trees[1] == trees[2]
+
+
+def test_control_characters_in_log_fields_stay(spark):
+    """Made-up lines whose fields hold the character that marks numbers while a line is parsed."""
+    from tablelearn.sources.weblog import parse_event_lines
+
+    fields = '"visit_id": "v", "tstamp": "2026-03-01 00:00:00", "action": "view"'
+    values = {"\\u0001a": "\x01a", "\\u00015": "\x015", "a\\u0001\\u0001": "a\x01\x01", "a": "a", "\\\\u0001": "\\u0001"}
+    lines = [(i, '{%s, "experiments": [1.50, "\\u00017"], "uid": "%s"}' % (fields, v)) for i, v in enumerate(values)]
+    rows = parse_event_lines(spark.createDataFrame(lines, "seq long, line string")).orderBy("seq").collect()
+    assert [r.uid for r in rows] == list(values.values())
+    assert {r.experiments for r in rows} == {'[1.50,"\\u00017"]'}
+    number = spark.createDataFrame([(1, '{%s, "experiments": [], "uid": 1.50}' % fields)], "seq long, line string")
+    assert parse_event_lines(number).first().uid == "1.50"
