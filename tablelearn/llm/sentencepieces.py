@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -38,6 +39,7 @@ NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 ID_SPAN = 1 << 32
 #: Positions kept before looking for the boundary where all paths meet.
 WINDOW = 256
+ID_TYPE = np.dtype("<i4")
 #: Longest part that is remembered, and characters of text whose parts are held at once.
 LONGEST_KNOWN, TEXT_BLOCK = 64, 1 << 20
 #: Slots that remember whether two pieces may be neighbours, and room for a code point.
@@ -49,7 +51,7 @@ PARTS = regex.compile(r"▁*(?:\p{L}+|[^\p{L}▁\n]+)|▁+|\n")
 class PieceModel:
     """Pieces, scores and text rules of a SentencePiece model file."""
 
-    def __init__(self, model: bytes, remember: int = 1_000_000):
+    def __init__(self, model: bytes, remember: int = 250_000):
         from sentencepiece import sentencepiece_model_pb2
 
         proto = sentencepiece_model_pb2.ModelProto()
@@ -68,16 +70,28 @@ class PieceModel:
         #: The bytes each id stands for; control pieces have none.
         self.spelled = [spelling.get(p.type, lambda p: b"")(p.piece) for p in proto.pieces]
         self.worst = min((self.score[i] for i in self.ids.values()), default=0.0) - UNKNOWN_PENALTY
-        # Every beginning of a piece, with the piece's id or -1: says when a longer piece can't come.
-        self.heads = {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
-        # No piece joins what PARTS keeps apart, in the usual vocabularies: all paths meet there,
-        # so the parts are encoded alone and remembered.
-        self.parts = PARTS if all(len(PARTS.findall(p)) == 1 for p in self.ids) else None
         self.remember = remember
-        self.known: dict[str, tuple[int, ...]] = {}
+        #: The ids of parts met before, as 32-bit integers: about 200 bytes a part.
+        self.known: dict[str, bytes] = {}
         self.stays: dict[int, bool] = {}
         self.traces: dict[int, tuple] = {}
-        self.side_by_side = SideBySide(self) if self.parts and self.kind == BPE else None
+
+    # What only encoding needs is made when it first does.
+
+    @cached_property
+    def heads(self) -> dict[str, int]:
+        """Every beginning of a piece, with the piece's id or -1: says when a longer piece can't come."""
+        return {p[:n]: -1 for p in self.ids for n in range(1, len(p))} | self.ids
+
+    @cached_property
+    def parts(self) -> regex.Pattern | None:
+        """No piece joins what PARTS keeps apart, in the usual vocabularies: all paths meet there,
+        so the parts are encoded alone and remembered."""
+        return PARTS if all(len(PARTS.findall(p)) == 1 for p in self.ids) else None
+
+    @cached_property
+    def side_by_side(self) -> SideBySide | None:
+        return SideBySide(self) if self.parts and self.kind == BPE else None
 
     def trace(self, piece: int) -> tuple[bool, list, list]:
         """How merging the best pair again and again builds a piece from its characters.
@@ -130,7 +144,7 @@ class PieceModel:
     def follows(self, left: int, right: int) -> bool:
         """``apart``, remembered; left -1: whether the right piece is reached at all."""
         stays = self.trace(right)[0] if left < 0 else self.apart(left, right)
-        if len(self.stays) >= 4 * self.remember:
+        if len(self.stays) >= self.remember:
             self.stays.clear()
         self.stays[left * ID_SPAN + right] = stays
         return stays
@@ -213,19 +227,21 @@ class PieceModel:
         text = (self.prefix + text.replace(" ", SPACE)) if text else ""
         if not self.parts:
             return list(self.part_ids(text))
-        out: list[int] = []
-        for block in text_blocks(text):
-            out += self.block_ids([self.parts.findall(block)])[0]
-        return out
+        blocks = (self.block_ids([self.parts.findall(block)])[0] for block in text_blocks(text))
+        return np.frombuffer(b"".join(blocks), ID_TYPE).tolist()
 
     def encode_all(self, texts: list[str | None]) -> list[list[int] | None]:
-        """``encode`` of every text; short texts share one look at their new parts."""
-        out: list[list[int] | None] = [None if t is None else [] for t in texts]
+        """``encode`` of every text."""
+        return [None if ids is None else np.frombuffer(ids, ID_TYPE).tolist() for ids in self.encode_bytes(texts)]
+
+    def encode_bytes(self, texts: list[str | None]) -> list[bytes | None]:
+        """``encode`` of every text, as 32-bit integers; short texts share one look at their new parts."""
+        out: list[bytes | None] = [None if t is None else b"" for t in texts]
         held: dict[int, list[str]] = {}
         size = 0
         for i, text in enumerate(texts):
             if text and (not self.parts or len(text) > TEXT_BLOCK):
-                out[i] = self.encode(text)
+                out[i] = np.array(self.encode(text), ID_TYPE).tobytes()
             elif text:
                 held[i] = self.parts.findall(self.prefix + text.replace(" ", SPACE))
                 size += len(text)
@@ -235,7 +251,7 @@ class PieceModel:
                 held, size = {}, 0
         return out
 
-    def block_ids(self, texts: list[list[str]]) -> list[list[int]]:
+    def block_ids(self, texts: list[list[str]]) -> list[bytes]:
         """The ids of texts given as parts."""
         known = self.known
         if len(known) >= self.remember:
@@ -243,8 +259,8 @@ class PieceModel:
         new = list(set(chain.from_iterable(texts)).difference(known))
         if self.side_by_side:
             known.update(self.side_by_side.encode([p for p in new if len(p) <= LONGEST_KNOWN]))
-        known.update((p, tuple(self.part_ids(p))) for p in new if p not in known)
-        out = [list(chain.from_iterable(map(known.__getitem__, parts))) for parts in texts]
+        known.update((p, np.fromiter(self.part_ids(p), ID_TYPE).tobytes()) for p in new if p not in known)
+        out = [b"".join(map(known.__getitem__, parts)) for parts in texts]
         for part in new:
             if len(part) > LONGEST_KNOWN:
                 del known[part]
@@ -256,9 +272,9 @@ class PieceModel:
         return text[len(self.prefix) :].replace(SPACE, " ") if text.startswith(self.prefix) else text.replace(SPACE, " ")
 
     def encode_column(self, texts: pa.Array) -> pa.Array:
-        rows = self.encode_all(texts.to_pylist())
-        offsets = np.cumsum([0, *(len(r or ()) for r in rows)])
-        ids = np.fromiter(chain.from_iterable(r for r in rows if r), np.int32, offsets[-1])
+        rows = self.encode_bytes(texts.to_pylist())
+        offsets = np.cumsum([0, *(len(r or b"") // 4 for r in rows)])
+        ids = np.frombuffer(b"".join(r for r in rows if r), ID_TYPE)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids), mask=pa.array([r is None for r in rows]))
 
     def decode_column(self, rows: pa.Array) -> pa.Array:
@@ -325,8 +341,8 @@ class SideBySide:
             self.pairs[kept], self.apart[kept] = codes[one], answers[one]
         return out
 
-    def encode(self, parts: list[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """(part, ids) of the parts without unknown characters."""
+    def encode(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """(part, ids as 32-bit integers) of the parts without unknown characters."""
         if not parts:
             return
         lengths = np.array([len(p) for p in parts])
@@ -353,8 +369,8 @@ class SideBySide:
             at, floor = at[at > floor], floor[at > floor]
         ids, cuts = last[on_path], np.concatenate([[0], np.cumsum(on_path)[stops - 1]])
         unknown = np.logical_or.reduceat(ids < 0, cuts[:-1]).tolist()
-        ids, cuts = ids.tolist(), cuts.tolist()
-        yield from ((p, tuple(ids[a:b])) for p, a, b, u in zip(parts, cuts, cuts[1:], unknown, strict=False) if not u)
+        ids, cuts = ids.astype(ID_TYPE).tobytes(), (4 * cuts).tolist()
+        yield from ((p, ids[a:b]) for p, a, b, u in zip(parts, cuts, cuts[1:], unknown, strict=False) if not u)
 
 
 def encode_texts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
