@@ -209,7 +209,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
-    return spark.read.parquet(f"{folder}/manifest").select("file").repartition("file").mapInArrow(read, RECORDS)
+    files = spark.read.parquet(f"{folder}/manifest").select("file")
+    # The names are few bytes, so without a count Spark would give them all to one task.
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark, folder: str) -> DataFrame:

@@ -166,15 +166,15 @@ def drop_unknown_languages(found: DataFrame, text: str = "text", lang: str = "la
     shorter than all of them stay. ``und`` goes.
     """
     size = F.floor(F.log2(F.length(F.regexp_replace(text, r"\P{L}+", "")) + F.lit(0.5)))
-    scored = found.where("lang_pred != 'und'").withColumn("size", size)
+    scored = found.where("lang_pred != 'und'").withColumn("_size", size)
     least = (
         scored.where(F.col(lang) == F.col("lang_pred"))
-        .groupBy(F.col("lang_pred").alias("known"), F.col("size").alias("since"))
-        .agg((F.percentile_approx("lang_score", 0.01) * share).alias("least"))
-        .withColumn("until", F.lead("since").over(Window.partitionBy("known").orderBy("since")))
+        .groupBy(F.col("lang_pred").alias("_known"), F.col("_size").alias("_since"))
+        .agg((F.percentile_approx("lang_score", 0.01) * share).alias("_least"))
+        .withColumn("_until", F.lead("_since").over(Window.partitionBy("_known").orderBy("_since")))
     )
-    fits = (F.col("lang_pred") == F.col("known")) & (F.col("size") >= F.col("since")) & (F.col("until").isNull() | (F.col("size") < F.col("until")))
-    return scored.join(F.broadcast(least), fits, "left").where("least is null or lang_score >= least").select(*found.columns)
+    fits = (F.col("lang_pred") == F.col("_known")) & (F.col("_size") >= F.col("_since")) & (F.col("_until").isNull() | (F.col("_size") < F.col("_until")))
+    return scored.join(F.broadcast(least), fits, "left").where("_least is null or lang_score >= _least").select(*found.columns)
 
 
 def learns_language(doc_id: Column) -> Column:

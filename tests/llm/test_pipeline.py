@@ -40,3 +40,16 @@ def test_rows_that_share_an_id_are_compared(spark):
     mixed = spark.createDataFrame([(1, a), (3, f"{b} {a}"), (3, f"{c} {a}")], "doc_id long, text string")
     cut = [r.text.split()[0] for r in corpus_pipeline.cut_repeats(spark, mixed, "").collect()]
     assert sorted(cut) == ["a0", "b0", "c0"]
+
+
+def test_columns_named_like_the_stages_own_stay(spark, sf001):
+    names = ["row_key", "place", "cut_text", "known", "since", "size", "toxicity", "lang_pred", "rest", "a.b"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names])
+    # An id that occurs twice, so that rows are numbered.
+    docs = docs.unionByName(docs.orderBy("doc_id").limit(1))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert len(rows) > 100 and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names), name
