@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.jaccard import near_duplicate_groups
@@ -22,10 +22,23 @@ from tablelearn.llm.toxicity import score_toxicity, train_toxicity
 from tablelearn.session import materialize
 
 
+def folded(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but ``used`` in one, ``rest``, so that no stage's own columns meet theirs."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*rest) if rest else F.lit(0)).alias("rest"))
+
+
+def unfolded(found: DataFrame, docs: DataFrame, values: dict[str, Column | str]) -> DataFrame:
+    """The columns of ``docs`` again: ``values``, and the others out of ``rest``."""
+    own = {c: F.col(v) if isinstance(v, str) else v for c, v in values.items()}
+    return found.select(*[own.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the classifier, fitted on all labels, scores below 0.5."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return score_toxicity(docs, train_toxicity(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
+    model = train_toxicity(docs.select("doc_id", "text"), labels)
+    return unfolded(score_toxicity(folded(docs, "text"), model).where("toxicity < 0.5"), docs, {"text": "text"})
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +47,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Known are the languages of labelled rows. Texts that are null or have no
     letter are in none.
     """
-    found = drop_unknown_languages(identify(docs, train_languages(docs)))
-    return found.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+    found = drop_unknown_languages(identify(folded(docs, "text", "lang"), train_languages(docs)))
+    return unfolded(found, docs, {"text": "text", "lang": "lang_pred"})
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -56,10 +69,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that repeat an id are compared like others; those without one come last.
     """
-    keyed = with_row_keys(docs)
+    keyed = with_row_keys(folded(docs, "doc_id", "text"))
     groups = near_duplicate_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     later = groups.where("component_id != doc_id").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(later, "row_key", "left_anti").select(*docs.columns)
+    return unfolded(keyed.join(later, "row_key", "left_anti"), docs, {"doc_id": "doc_id", "text": "text"})
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -68,13 +81,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Characters cut in half (and replacement characters) go too, and so do
     documents of which only white space is left.
     """
-    keyed = with_row_keys(docs)
+    used = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
+    keyed = with_row_keys(folded(docs, *used))
     cut = remove_repeats(keyed.select(F.col("row_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     cut = cut.select(F.col("doc_id").alias("row_key"), text.alias("cut_text"))
-    changed = keyed.join(cut, "row_key", "left").where(F.col("cut_text").isNull() | (F.trim("cut_text") != ""))
-    values = {"text": F.coalesce("cut_text", "text"), "n_chars": F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.length("cut_text").cast("long")) if "n_chars" in docs.columns else None}
-    return changed.select(*[values[c].alias(c) if c in values else F.col(c) for c in docs.columns])
+    found = keyed.join(cut, "row_key", "left").where(F.col("cut_text").isNull() | (F.trim("cut_text") != ""))
+    values = {"doc_id": "doc_id", "text": F.coalesce("cut_text", "text")}
+    if "n_chars" in used:
+        values["n_chars"] = F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.length("cut_text").cast("long"))
+    return unfolded(found, docs, values)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
