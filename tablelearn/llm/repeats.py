@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelearn.llm.textkernel import BASE, byte_rows, mix, powers, row_blocks
 from tablelearn.session import materialize
@@ -223,9 +224,9 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_out(docs: DataFrame, spans: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` (doc_id, text) without the byte ranges of ``spans`` (doc_id, start,
-    stop), which may overlap: doc_id, kept, n_bytes, and the merged spans."""
+    stop), which may overlap: doc_id, kept, n_bytes, the merged spans, and the columns to ``keep``."""
     joined = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,27 +240,30 @@ def cut_out(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 sizes.append(len(body))
                 removed.append([{"start": a, "stop": min(b, len(body))} for a, b in gone])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, kind)], ["doc_id", "kept", "n_bytes", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, kind), *batch.columns[3:]], ["doc_id", "kept", "n_bytes", "spans", *keep])
 
-    return docs.join(joined, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, spans array<struct<start: long, stop: long>>")
+    schema = StructType.fromDDL("doc_id long, kept binary, n_bytes long, spans array<struct<start: long, stop: long>>")
+    schema = StructType(schema.fields + docs.select(*keep).schema.fields)
+    return docs.join(joined, "doc_id", "left").select("doc_id", "text", "spans", *keep).mapInArrow(cut, schema)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a repeat of at least ``min_bytes`` bytes.
 
-    ``docs`` has doc_id and text; other columns are ignored. Returns doc_id,
+    ``docs`` has doc_id and text; other columns come along if ``keep`` names
+    them (``kept``, ``n_bytes`` and ``spans`` can't). Returns doc_id,
     kept (binary: the bytes that stay, which may begin or end inside a
     character), n_bytes, and spans (the removed byte ranges, disjoint, in
     order). A null text counts as empty. Rows without a doc_id are returned
     whole and take no part. Rows that repeat a doc_id count as one document:
     they don't remove each other, and what is found in one is removed from all.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
     found = materialize(resolve_runs(find_runs(docs, min_bytes)), "repeated-runs")
-    texts = docs.where("doc_id is not null and text is not null")
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     more = compare_windows(texts, found.where("anchor is not null"), min_bytes)
     spans = found.where("anchor is null").select("doc_id", "start", "stop").unionByName(more)
-    return cut_out(docs, spans)
+    return cut_out(docs, spans, keep)
 
 
 def repeated_bytes(spark, folder: str) -> DataFrame:
