@@ -82,14 +82,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     documents of which only white space is left.
     """
     used = [c for c in ("doc_id", "text", "n_chars") if c in docs.columns]
-    keyed = with_row_keys(folded(docs, *used))
-    cut = remove_repeats(keyed.select(F.col("row_key").alias("doc_id"), "text")).where(F.size("spans") > 0)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = cut.select(F.col("doc_id").alias("row_key"), text.alias("cut_text"))
-    found = keyed.join(cut, "row_key", "left").where(F.col("cut_text").isNull() | (F.trim("cut_text") != ""))
-    values = {"doc_id": "doc_id", "text": F.coalesce("cut_text", "text")}
+    keyed = with_row_keys(folded(docs, *used)).withColumn("without", F.col("text").isNull())
+    row = F.struct(*[c for c in keyed.columns if c not in ("row_key", "text")])
+    found = remove_repeats(keyed.select(F.col("row_key").alias("doc_id"), "text", row.alias("row")), keep=("row",))
+    whole, changed = F.col("kept").cast("string"), F.size("spans") > 0
+    text = F.when(changed, F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))).when(~F.col("row.without"), whole)
+    found = found.select("row.*", text.alias("text"), changed.alias("changed")).where(~F.col("changed") | (F.trim("text") != ""))
+    values = {"doc_id": "doc_id", "text": "text"}
     if "n_chars" in used:
-        values["n_chars"] = F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.length("cut_text").cast("long"))
+        values["n_chars"] = F.when(F.col("changed"), F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return unfolded(found, docs, values)
 
 
