@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.operators.sequences import total_before
+from tablelearn.session import materialize
+
 
 def squared_error(label: str = "label", prediction: str = "prediction") -> Column:
     d = F.col(label) - F.col(prediction)
@@ -103,3 +106,28 @@ def filter_outcomes(scored: DataFrame, modes=("hit", "miss", "tolerance"), toler
     }
     tags = F.array(*[F.when(conds[m], F.lit(m)) for m in modes])
     return scored.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("mode"))
+
+
+def ranking_report(rows: DataFrame, scores: dict[str, tuple[Column, float]], label: str = "label", ranges: int = 256) -> DataFrame:
+    """(name, rows, accuracy, auc) of several scores of the same rows.
+
+    ``scores`` maps a name to a score and the cutoff above which it says 1.
+    ``auc`` is the chance that a row of label 1 outscores one of label 0, ties
+    counting half; null without rows of both. Rows of equal score are counted
+    first, and the counts are then added up along the score in ``ranges``
+    ranges of about equal size, so no task sorts all of them.
+    """
+    spark = rows.sparkSession
+    each = F.array(*[F.struct(F.lit(name).alias("name"), score.alias("score"), F.lit(cutoff).alias("cutoff")) for name, (score, cutoff) in scores.items()])
+    counts = rows.select(F.col(label).alias("label"), F.inline(each)).groupBy("name", "score", "cutoff")
+    counts = materialize(counts.agg(F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") != 1).alias("zeros")), "score-counts")
+    cuts = counts.groupBy("name").agg(F.percentile_approx("score", [i / ranges for i in range(1, ranges)], 10 * ranges).alias("cuts"))
+    place = F.size(F.filter("cuts", lambda c: c <= F.col("score")))
+    ranked = total_before(counts.join(cuts, "name"), ["name"], ["score"], place, F.col("zeros"), "below")
+    won = F.sum(F.col("ones").cast("double") * (F.coalesce("below", F.lit(0)) + F.col("zeros") / 2))
+    right = F.sum(F.when(F.col("score") > F.col("cutoff"), F.col("ones")).otherwise(F.col("zeros")))
+    n = F.sum(F.col("ones") + F.col("zeros"))
+    pairs = F.sum("ones").cast("double") * F.sum("zeros")
+    found = ranked.groupBy("name").agg(n.alias("rows"), (right / n).alias("accuracy"), F.when(pairs > 0, won / pairs).alias("auc"))
+    names = spark.createDataFrame([(name,) for name in scores], "name string")
+    return names.join(found, "name", "left").fillna(0, subset=["rows"])

@@ -15,6 +15,8 @@ The result equals the plain window exactly; only the partitioning differs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,6 +80,33 @@ def last_match(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
     return near.join(carried, [*keys, "_bucket"], "left").select(*df.columns, F.coalesce(name, "_carried").alias(name))
 
 
+def total_before(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    value: Column,
+    name: str,
+    total: Callable[[Column | str], Column] = F.sum,
+    merge: Callable[[Column, Column], Column] = lambda a, b: a + b,
+) -> DataFrame:
+    """Append ``name``: the total of ``value`` over all earlier rows of the same
+    ``keys``, or null if there are none.
+
+    ``total`` may be any aggregate whose parts ``merge`` puts together, such as
+    ``F.max`` with ``F.greatest``. Rows are totalled within (key, bucket), and
+    earlier buckets are added as a whole.
+    """
+    rows = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    near = rows.select("*", total("_value").over(inner).alias("_near"))
+    parts = rows.groupBy(*keys, "_bucket").agg(total("_value").alias("_part"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*keys, "_bucket", total("_part").over(earlier).alias("_far"))
+    both = F.coalesce(F.when(F.col("_near").isNotNull() & F.col("_far").isNotNull(), merge(F.col("_near"), F.col("_far"))), "_near", "_far")
+    return near.join(parts, [*keys, "_bucket"], "left").select(*df.columns, both.alias(name))
+
+
 def rank_in_order(df: DataFrame, keys: list[str], order: list[str], bucket: Column, name: str = "rn") -> DataFrame:
     """Append ``name``: the 1-based position of each row within its key,
     counted as rank within (key, bucket) plus the rows of earlier buckets."""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.tokens import load_dictionary, segment_rows, simple_tokens
 from tablelearn.functions.word_model import load_word_model, segment_with_weights
+from tablelearn.operators import cell_history as history
+from tablelearn.operators import new_words
 from tablelearn.operators.postings import (
     POSTING_COLUMNS,
     document_frequency,
@@ -41,6 +43,11 @@ def scan_wide_cells(spark: SparkSession, folder: str) -> DataFrame:
     return scan_current_cells(read_lines(spark, folder, "wide_rows"))
 
 
+def cell_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each value of the wide table was current, from its snapshot and its later changes."""
+    return history.cell_history(read_lines(spark, folder, "wide_rows"), read_table(spark, folder, "wide_changes"))
+
+
 def extract_family_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's f-family values in qualifier order."""
     return extract_family(read_lines(spark, folder, "wide_rows"), FAMILY)
@@ -73,6 +80,11 @@ def segment_with_model(spark: SparkSession, folder: str) -> DataFrame:
     return segment_with_weights(read_lines(spark, folder, "segment_texts"), ["text_id"], "text", model)
 
 
+def discover_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent Chinese words of the texts that the dictionary lacks, for its owner to add."""
+    return new_words.discover_words(read_lines(spark, folder, "segment_texts"), read_table(spark, folder, "seg_words"))
+
+
 def emit_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """One row per token occurrence with its 0-based position in the text."""
     seg = segment_with_dictionary(spark, folder)

@@ -11,6 +11,9 @@ functions: no shuffle is needed, however many rows the table has.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +66,28 @@ def _newest_of_runs(cells: Column) -> Column:
     return _bind(F.filter(F.transform(cells, lambda c, i: i), ends_run), newest)
 
 
+def cell_periods(cells: Column) -> Column:
+    """From when to when each version in the row was the current one.
+
+    A version is current from its ``ts`` until the next one's. Cells that are
+    null or have a null field are left out, and so are versions that another
+    of the same ``ts`` replaces at once.
+    """
+    fields = ("family", "qualifier", "ts", "value")
+    known = F.filter(cells, lambda c: reduce(and_, (c[f].isNotNull() for f in fields)))
+    versions = F.array_sort(F.array_distinct(F.transform(known, lambda c: F.struct(*[c[f].alias(f) for f in fields]))))
+
+    def periods(found: Column) -> Column:
+        def period(c: Column, i: Column) -> Column:
+            later = F.get(found, i + 1)
+            end = F.when(_same_cell(c, later), later["ts"])
+            return F.struct(c["family"].alias("family"), c["qualifier"].alias("qualifier"), c["ts"].alias("valid_from"), end.alias("valid_to"), c["value"].alias("value"))
+
+        return F.filter(F.transform(found, period), lambda p: p["valid_to"].isNull() | (p["valid_to"] > p["valid_from"]))
+
+    return _bind(versions, periods)
+
+
 def scan_current_cells(rows: DataFrame) -> DataFrame:
     """One row per (row_key, family, qualifier) with its current ts and value."""
     cells = rows.select("row_key", current_cells(F.col("cells")).alias("_cells"))
