@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Whether Spark removes shuffle files at the end of each execution.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -104,11 +107,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     A full job that quarantines, reports on and returns the same rows would
     otherwise recompute them for every use; the written copy is computed
-    once, survives the loss of executors and cuts the lineage.
+    once, survives the loss of executors and cuts the lineage. What was
+    shuffled for it is of no more use then, and is removed from the executors'
+    disks at once instead of when the driver next collects garbage.
     """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
