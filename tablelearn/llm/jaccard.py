@@ -42,7 +42,7 @@ def least_overlap(n, threshold: int):
 
 def extra_matches(n, threshold: int):
     """How many shared shingles screening counts on, for a set of n."""
-    return 1 + n // 20
+    return 1 + n // 8
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -108,23 +108,35 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(read, "doc_id long, key long, key2 long, shingles array<long>")
 
 
-def rare_first_prefixes(classes: DataFrame, threshold: int) -> DataFrame:
+def prefix_length(n: Column, shared: Column, threshold: int) -> Column:
+    """How many of its ``shared`` rarest-first shingles are in a set's prefix.
+
+    Those that no other set holds come before them.
+    """
+    return (shared + 1 - F.ceil(n * threshold / 100)).cast("int")
+
+
+def shared_shingles(classes: DataFrame, threshold: int) -> DataFrame:
+    """(id, n, shared): the shingles that other sets hold too, rarest first, of
+    every set that has enough of them to have a similar one."""
+    grams = classes.select("id", "n", F.explode("shingles").alias("gram"))
+    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    ordered = evaluate_once(grams.join(frequency, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("shared")))
+    return ordered.where(prefix_length(F.col("n"), F.size("shared"), threshold) > 0).select("id", "n", F.col("shared.gram").alias("shared"))
+
+
+def rare_first_prefixes(sets: DataFrame, threshold: int) -> DataFrame:
     """(gram, id, n, place, single, ranges): the prefix shingles that other sets hold too.
 
     ``single`` counts the set's shingles that no other set holds, ``ranges``
     the others by hash range.
     """
-    grams = classes.select("id", "n", F.explode("shingles").alias("gram"))
-    frequency = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    shared = evaluate_once(grams.join(frequency, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("shared")))
     single = F.col("n") - F.size("shared")
-    ranges = F.transform(F.sequence(F.lit(0), F.lit(SUFFIX_RANGES - 1)), lambda r: F.size(F.filter("shared", lambda s: s["gram"].bitwiseAND(SUFFIX_RANGES - 1) == r)))
-    length = F.col("n") - F.ceil(F.col("n") * threshold / 100) + 1 - single
-    prefix = F.slice("shared", F.lit(1), length.cast("int"))
-    sets = evaluate_once(shared.where(length > 0).select("id", "n", single.cast("int").alias("single"), ranges.alias("ranges"), prefix.alias("prefix")))
-    return (
-        sets.select("id", "n", "single", "ranges", F.posexplode("prefix").alias("at", "item"))
-        .select(F.col("item.gram").alias("gram"), "id", "n", (F.col("single") + F.col("at")).alias("place"), "single", "ranges")
+    ranges = F.transform(F.sequence(F.lit(0), F.lit(SUFFIX_RANGES - 1)), lambda r: F.size(F.filter("shared", lambda s: s.bitwiseAND(SUFFIX_RANGES - 1) == r)))
+    prefix = F.slice("shared", F.lit(1), prefix_length(F.col("n"), F.size("shared"), threshold))
+    found = evaluate_once(sets.select("id", "n", single.cast("int").alias("single"), ranges.alias("ranges"), prefix.alias("prefix")))
+    return found.select("id", "n", "single", "ranges", F.posexplode("prefix").alias("at", "gram")).select(
+        "gram", "id", "n", (F.col("single") + F.col("at")).alias("place"), "single", "ranges"
     )
 
 
@@ -145,20 +157,24 @@ def may_link(x: str, y: str, threshold: int) -> Column:
     return (F.least(n, n2) * 100 >= F.greatest(n, n2) * threshold) & similar(most, n, n2, threshold) & similar(ranges, n, n2, threshold)
 
 
-def verify(pairs: DataFrame, classes: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    a, b = classes.select("id", "n", "shingles").toDF("a", "n_a", "set_a"), classes.select("id", "n", "shingles").toDF("b", "n_b", "set_b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(a, "a").join(b, "b").where(similar(shared, F.col("n_a"), F.col("n_b"), threshold)).select("a", "b")
+def verify(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar. Only sets in a pair move, with
+    only the shingles that several sets hold."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    paired = sets.join(ends, "id", "left_semi").select("id", "n", "shared")
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    both = pairs.join(paired.toDF("a", "n_a", "set_a"), "a").join(paired.toDF("b", "n_b", "set_b"), "b")
+    return both.where(similar(common, F.col("n_a"), F.col("n_b"), threshold)).select("a", "b")
 
 
 def group_sets(classes: DataFrame, threshold: int) -> DataFrame:
     """(id, component) of every distinct set that has a similar one."""
-    prefixes = materialize(rare_first_prefixes(classes, threshold), "prefixes")
+    sets = materialize(shared_shingles(classes, threshold), "shared-shingles")
+    prefixes = materialize(rare_first_prefixes(sets, threshold), "prefixes")
     centre = prefixes.groupBy("gram").agg(F.min(F.struct("place", "id", "n", "single", "ranges")).alias("c"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     met = prefixes.join(centre, "gram").where((F.col("id") != F.col("c.id")) & may_link("", "c.", threshold))
     star = materialize(met.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct(), "central-pairs")
-    group = materialize(components(verify(star, classes, threshold)), "central-groups")
+    group = materialize(components(verify(star, sets, threshold)), "central-groups")
 
     placed = prefixes.join(group.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     placed = materialize(placed.select("gram", F.struct("id", "n", "place", "single", "ranges", "group").alias("y")), "grouped-prefixes")
@@ -167,7 +183,7 @@ def group_sets(classes: DataFrame, threshold: int) -> DataFrame:
     across = (F.col("x.group") != F.col("y.group")) & ((F.col("y.group") == F.col("main")) | (F.col("x.id") < F.col("y.id")))
     rest = apart.join(placed, (apart["gram"] == placed["gram"]) & across & may_link("x.", "y.", threshold))
     rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    links = verify(materialize(rest, "remaining-pairs"), classes, threshold)
+    links = verify(materialize(rest, "remaining-pairs"), sets, threshold)
     for end in ("a", "b"):  # between the groups found first
         links = links.join(group.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
     joined = components(links)
