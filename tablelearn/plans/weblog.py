@@ -104,7 +104,7 @@ def write_flagged_events(spark: SparkSession, folder: str, output_path: str | No
 
 
 def detect_bots_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The bot filter run as a stream over the log, a file per micro-batch,
+    """The bot filter run as a stream over the log, in micro-batches of files,
     with a 6-hour lateness allowance; returns the flagged events once the
     input is exhausted. Rerunning with the same ``root`` resumes from its
     checkpoint."""

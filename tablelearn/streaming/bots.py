@@ -31,6 +31,9 @@ from tablelearn.sources.weblog import parse_event_lines, rejected_events, valid_
 from tablelearn.streaming.state import BatchState
 
 LATENESS_SECONDS = 6 * 3600
+#: Size of the files in a micro-batch. Each batch costs a fixed set of jobs and
+#: reads the state again, so small ones would take longer than their lines do.
+BATCH_BYTES = 1 << 30
 EVENT_COLUMNS = ["seq", "uid", "ts", "action", "line"]
 OUTPUT_COLUMNS = ["seq", "uid", "ts", "action", "prev_action", "gap_ms", "line"]
 
@@ -127,14 +130,16 @@ class BotStream:
         return flagged.select(*OUTPUT_COLUMNS)
 
 
-def log_stream(spark: SparkSession, folder: str, table: str = "web_log", files_per_batch: int = 1) -> DataFrame:
-    """A table of the folder read as a stream, a file per micro-batch.
+def log_stream(spark: SparkSession, folder: str, table: str = "web_log", bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """A table of the folder read as a stream, in micro-batches of whole files.
 
-    The table is one Parquet file or a folder of part files.
+    The table is one Parquet file or a folder of part files. A micro-batch
+    takes files up to ``bytes_per_batch``, and at least one, so the number of
+    batches follows the size of the table and not the number of its files.
     """
     path = f"{folder}/{table}.parquet"
     static = spark.read.parquet(path)
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(static.schema).option("maxBytesPerTrigger", bytes_per_batch)
     if all(name.endswith(f"/{table}.parquet") for name in static.inputFiles()):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
     return reader.parquet(path)

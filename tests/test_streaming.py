@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tablelearn.plans import weblog
-from tablelearn.streaming.bots import BotStream
+from tablelearn.streaming.bots import BotStream, log_stream
 
 
 def _split_into_files(spark, folder, table, key, parts, out):
@@ -92,3 +92,14 @@ def test_index_live_updates_query(spark, sf001):
     got = indexing.index_live_updates(spark, sf001)
     expected = indexing.index_upsert(spark, sf001)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_batches_follow_size_and_not_the_number_of_files(spark, sf001, tmp_path):
+    table = spark.read.parquet(os.path.join(sf001, "web_log.parquet"))
+    table.repartition(6).write.parquet(str(tmp_path / "web_log.parquet"))
+    for size, batches in ((None, 1), (1, 6)):
+        source = log_stream(spark, str(tmp_path), **({"bytes_per_batch": size} if size else {}))
+        rows = []
+        query = source.writeStream.foreachBatch(lambda df, _, rows=rows: rows.append(df.count())).trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert len(rows) == batches and sum(rows) == table.count()
