@@ -161,8 +161,8 @@ def index_upsert(spark: SparkSession, folder: str, index_path: str | None = None
 
 
 def index_live_updates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Index the snapshot, then consume the change table as a stream (a
-    file per micro-batch) and return the index once the stream has caught
+    """Index the snapshot, then consume the change table as a stream (in
+    micro-batches of files) and return the index once the stream has caught
     up. Rerunning with the same ``root`` resumes from its checkpoint."""
     from tablelearn.streaming.bots import log_stream
     from tablelearn.streaming.index import IndexStream

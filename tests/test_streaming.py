@@ -103,3 +103,16 @@ def test_batches_follow_size_and_not_the_number_of_files(spark, sf001, tmp_path)
         query = source.writeStream.foreachBatch(lambda df, _, rows=rows: rows.append(df.count())).trigger(availableNow=True).start()
         query.awaitTermination()
         assert len(rows) == batches and sum(rows) == table.count()
+
+
+def test_changes_in_many_files_make_one_segment(spark, sf001, tmp_path):
+    from tablelearn.operators.segments import SegmentedIndex
+    from tablelearn.plans import indexing
+
+    for name in ("wide_rows", "seg_words"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    spark.read.parquet(os.path.join(sf001, "wide_changes.parquet")).repartition(5).write.parquet(str(tmp_path / "wide_changes.parquet"))
+    root = str(tmp_path / "index")
+    got, expected = indexing.index_live_updates(spark, str(tmp_path), root), indexing.index_upsert(spark, sf001)
+    assert len(SegmentedIndex(spark, root).segments()) == 2  # the snapshot and the changes
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
