@@ -30,6 +30,10 @@ from tablelearn.llm.textkernel import byte_rows, list_column, row_blocks
 
 #: Bytes of text whose distinct words are sent on together.
 BLOCK_BYTES = 32 << 20
+#: Encoded words that are packed by block together on their way back.
+PACKED_WORDS = 500_000
+TEXTS = pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "numbers": pa.binary()})
+WORDS = pa.schema({"block": pa.int64(), "steps": pa.binary(), "sizes": pa.binary(), "ids": pa.binary()})
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTED = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
@@ -142,30 +146,58 @@ def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), names], ["block", "number", "word"])
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Small whole numbers compressed: byte by byte, as their high bytes are mostly zero."""
+    planes = np.ascontiguousarray(values, "<i4").view(np.uint8).reshape(-1, 4).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    count = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * count, "zstd", asbytes=True), np.uint8).reshape(4, count)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def numbered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, doc_ids, numbers, _ in word_blocks(batches):
-        for i in range(0, len(doc_ids), 1000):
-            ids = pa.array(doc_ids[i : i + 1000], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), block)), ids, list_column(numbers[i : i + 1000], pa.int32())], ["block", "doc_id", "numbers"])
+        for i in range(0, len(doc_ids), 500):
+            part = numbers[i : i + 500]
+            row = {"block": block, "doc_ids": doc_ids[i : i + 500], "sizes": [len(n) for n in part], "numbers": pack(np.concatenate(part))}
+            yield pa.RecordBatch.from_pylist([row], TEXTS)
+
+
+def packed_words(found: pa.Table) -> pa.RecordBatch:
+    """One row per block of ``found`` (block, number, ids)."""
+    found = found.take(pa.array(np.lexsort((found["number"], found["block"]))))
+    blocks, first = np.unique(found["block"].to_numpy(), return_index=True)
+    rows = []
+    for block, a, b in zip(blocks.tolist(), first, [*first[1:], len(found)], strict=True):
+        part = found.slice(a, b - a)
+        steps = np.diff(part["number"].to_numpy(), prepend=0)
+        rows.append({"block": block, "steps": pack(steps), "sizes": pack(pc.list_value_length(part["ids"]).to_numpy()), "ids": pack(pc.list_flatten(part["ids"]).to_numpy())})
+    return pa.RecordBatch.from_pylist(rows, WORDS)
 
 
 def put_ids(texts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of every text of a block, in place of the numbers of its words."""
-    order = np.argsort(words["number"].to_numpy())
-    ids = words["ids"].combine_chunks().take(pa.array(order)) if len(order) else pa.array([], pa.list_(pa.int32()))
-    size, first, values = pc.list_value_length(ids).to_numpy(), ids.offsets.to_numpy(), ids.flatten().to_numpy()
+    none = [np.zeros(0, np.int32)]
+    order = np.argsort(np.concatenate(none + [np.cumsum(unpack(p)) for p in words["steps"].to_pylist()]))
+    size = np.concatenate(none + [unpack(p) for p in words["sizes"].to_pylist()])
+    values = np.concatenate(none + [unpack(p) for p in words["ids"].to_pylist()])
+    first = (np.cumsum(size, dtype=np.int64) - size)[order]
+    size = size[order]
     most, parts = -1, []
-    for batch in texts.select(["doc_id", "numbers"]).to_batches(max_chunksize=500):
-        numbers = batch["numbers"].flatten().to_numpy()
+    for row in texts.select(["doc_ids", "sizes", "numbers"]).to_batches(max_chunksize=1):
+        numbers = unpack(row["numbers"][0].as_py())
         most = max(most, int(numbers.max(initial=-1)))
         if most >= len(order):
             break
         sizes = size[numbers]
         ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         found = values[np.arange(ends[-1]) + np.repeat(first[numbers] - ends[:-1], sizes)].astype("<u4")
-        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["numbers"]).to_numpy())])
-        offsets = pa.py_buffer((4 * ends[cuts]).astype(np.int32))
-        parts.append(pa.RecordBatch.from_arrays([batch["doc_id"], pa.BinaryArray.from_buffers(pa.binary(), len(batch), [None, offsets, pa.py_buffer(found)])], ["doc_id", "ids"]))
+        cuts = np.concatenate([[0], np.cumsum(row["sizes"].flatten().to_numpy())])
+        offsets, doc_ids = pa.py_buffer((4 * ends[cuts]).astype(np.int32)), row["doc_ids"].flatten()
+        parts.append(pa.RecordBatch.from_arrays([doc_ids, pa.BinaryArray.from_buffers(pa.binary(), len(doc_ids), [None, offsets, pa.py_buffer(found)])], ["doc_id", "ids"]))
     if most + 1 != len(order):
         raise RuntimeError("the documents came in another order when read again; write them to a table first")
     return pa.Table.from_batches(parts, pa.schema({"doc_id": pa.int64(), "ids": pa.binary()}))
@@ -190,7 +222,7 @@ def encode_texts_by_word(docs: DataFrame, ranks: str) -> DataFrame:
         import tiktoken
 
         encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        last, last_ids = None, None
+        last, last_ids, held = None, None, []
         for batch in batches:
             words = batch.column(2).dictionary_encode()
             ids = []
@@ -198,14 +230,17 @@ def encode_texts_by_word(docs: DataFrame, ranks: str) -> DataFrame:
                 if word != last:
                     last, last_ids = word, np.array(encoding._encode_single_piece(word), np.int32)
                 ids.append(last_ids)
-            found = pa.table({"block": batch.column(0), "number": batch.column(1), "ids": list_column(ids, pa.int32()).take(words.indices)})
-            # In the order of blocks, rows take less space in the next shuffle.
-            yield from found.take(pa.array(np.lexsort((batch.column(1), batch.column(0))))).to_batches()
+            held.append(pa.table({"block": batch.column(0), "number": batch.column(1), "ids": list_column(ids, pa.int32()).take(words.indices)}))
+            if sum(map(len, held)) >= PACKED_WORDS:
+                yield packed_words(pa.concat_tables(held))
+                held = []
+        if held:
+            yield packed_words(pa.concat_tables(held))
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     words = docs.mapInArrow(distinct_words, "block long, number int, word string").repartition("word").sortWithinPartitions("word")
-    encoded = words.mapInArrow(encode, "block long, number int, ids array<int>")
-    texts = docs.mapInArrow(numbered_texts, "block long, doc_id long, numbers array<int>")
+    encoded = words.mapInArrow(encode, "block long, steps binary, sizes binary, ids binary")
+    texts = docs.mapInArrow(numbered_texts, "block long, doc_ids array<long>, sizes array<int>, numbers binary")
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(put_ids, "doc_id long, ids binary")
 
 

@@ -13,7 +13,7 @@ import tiktoken
 from tablelearn.llm import word_encoding
 from tablelearn.llm.packing import SPLIT_PATTERN
 from tablelearn.llm.textkernel import byte_rows
-from tablelearn.llm.word_encoding import WordSplitter, decode_ids, encode_texts_by_word, encoded_documents, read_ranks
+from tablelearn.llm.word_encoding import WordSplitter, decode_ids, encode_texts_by_word, encoded_documents, pack, read_ranks, unpack
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 LETTERS = "  abtheing\n\t.é中字T 　\u0085\x1c'sll😀12²½́,<|endoftext|>"
@@ -69,3 +69,10 @@ def test_documents(spark, sf001, library):
         row = found[doc.doc_id]
         assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
         assert row.decoded_sha256 == hashlib.sha256((doc.text or "").encode()).hexdigest()
+
+
+def test_numbers_of_words_move_packed():
+    numbers = np.minimum(np.random.default_rng(5).zipf(1.3, 50_000), 400_000).astype(np.int32)
+    for values in (numbers, numbers[:1], numbers[:0]):
+        assert unpack(pack(values)).tolist() == values.tolist()
+    assert len(pack(numbers)) < 2 * len(numbers)
