@@ -1,12 +1,13 @@
 """Exact BM25 top-k search with block-max WAND, shard by shard.
 
-Each batch of documents is a shard with an inverted index. Its postings lie
-in blocks of 64 documents, and every (term, block) keeps its largest score
-contribution. The sum of these over a query's terms bounds every document of
-the block, so blocks that can't reach the query's k-th best score are never
-scored. The score uses document frequencies and lengths of the whole corpus,
-so the shards' lists merge exactly. Queries go against all shards in blocks
-of bounded size.
+Each batch of documents is a shard with an inverted index. Common terms hold
+most of the postings and weigh little, so they are not read for every query:
+documents lie in small blocks, and every (common term, block) keeps its largest
+score contribution. The sum of these over a query's terms, together with the
+exact scores of its rare terms, bounds every document of the block. Documents
+that can't reach the query's k-th best score are never scored. The score uses
+document frequencies and lengths of the whole corpus, so the shards' lists merge
+exactly. Queries go against all shards in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,10 +24,15 @@ from tablelearn.llm.nearest import MATCHES, BestMatches, merge_matches
 from tablelearn.llm.textkernel import WordHasher, byte_rows, row_blocks
 from tablelearn.llm.toxicity import BREAKS
 
-QUERY_BLOCK = 4096
-BLOCK_BITS = 6
+#: Queries searched at once, at most. Each block of queries reads all documents again.
+QUERY_BLOCK = 32_768
+QUERY_GROUP = 512  #: queries whose bounds are held at once
+BLOCK_ROWS = 2
 SATURATION, LENGTH_SHARE = 1.2, 0.75  #: k1 and b of BM25
-FIRST_BLOCKS = 4
+FIRST_ROWS = 16  #: scored before the others of a batch
+COMMON_TERMS = 512
+#: More than single precision can lose in the sum of as many scores.
+ROUNDING = 1e-4
 
 
 def term_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -86,37 +92,60 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """The inverted index of one batch, with the largest score per term and block."""
+    """The inverted index of one batch, with the largest score per common term and block."""
 
     def __init__(self, column: pa.Array, vocabulary: np.ndarray, weight: np.ndarray, mean_length: float):
         term, self.row, frequency, lengths = postings(column, vocabulary)
         norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * lengths / mean_length)
         self.score = weight[term] * frequency * (SATURATION + 1) / (frequency + norm[self.row])
         self.rows = len(column)
-        self.blocks = (self.rows >> BLOCK_BITS) + 1
-        head = np.ones(len(term), bool)
-        head[1:] = (term[1:] != term[:-1]) | (self.row[1:] >> BLOCK_BITS != self.row[:-1] >> BLOCK_BITS)
-        self.start = np.flatnonzero(head)
-        self.size = np.diff(np.append(self.start, len(term)))
-        self.block = self.row[self.start] >> BLOCK_BITS
-        self.most = np.maximum.reduceat(self.score, self.start) if len(term) else self.score
-        self.of_term = np.searchsorted(term[self.start], np.arange(len(vocabulary) + 1))
-
-    def search(self, terms: np.ndarray, own: np.ndarray, ids: np.ndarray, best: BestMatches, query: int) -> None:
-        entries = expand(self.of_term[terms], self.of_term[terms + 1] - self.of_term[terms])
-        bound = np.bincount(self.block[entries], self.most[entries], self.blocks)
-        open_blocks = bound > 0
-        first = np.zeros(self.blocks, bool)
-        first[np.argsort(-bound)[:FIRST_BLOCKS]] = True
-        for chosen in (first, ~first):  # the most promising blocks first: they raise the floor
-            chosen = chosen & open_blocks & (bound * (1 + 1e-9) >= best.floor(query))
-            if chosen.any():
-                picked = entries[chosen[self.block[entries]]]
-                at = expand(self.start[picked], self.size[picked])
-                scores = np.bincount(self.row[at], self.score[at], self.rows)
-                scores[own] = 0
-                hits = np.flatnonzero((scores > 0) & (scores >= best.floor(query)))
-                best.add(query, ids[hits], scores[hits])
+        self.first = np.searchsorted(term, np.arange(len(vocabulary) + 1))
+        common = np.argsort(-np.diff(self.first), kind="stable")[:COMMON_TERMS]
+        self.place = np.full(len(vocabulary), -1)  #: of each common term among them
+        self.place[common] = np.arange(len(common))
+        held = np.flatnonzero(self.place[term] >= 0)
+        block = self.row[held] // BLOCK_ROWS
+        start = np.flatnonzero(np.diff(term[held], prepend=-1) | np.diff(block, prepend=-1))
+        self.most = np.zeros((-(-self.rows // BLOCK_ROWS), len(common)), np.float32)
+        if len(held):
+            self.most[block[start], self.place[term[held[start]]]] = np.maximum.reduceat(self.score[held], start)
+        # The same postings row by row, to score single rows.
+        by_row = np.argsort(self.row.astype(np.min_scalar_type(self.rows)), kind="stable")
+        self.row_term, self.row_score = term[by_row], self.score[by_row]
+        self.row_size = np.bincount(self.row, minlength=self.rows)
+        self.row_start = np.cumsum(self.row_size) - self.row_size
+        self.wanted = np.zeros(len(vocabulary), bool)
+
+    def bounds(self, queries: list[np.ndarray]) -> np.ndarray:
+        """What each query's common terms add at most to a document, by block."""
+        place = self.place[np.concatenate(queries)]
+        owner = np.repeat(np.arange(len(queries)), [len(terms) for terms in queries])
+        chosen = np.zeros((len(queries), self.most.shape[1]), np.float32)
+        chosen[owner[place >= 0], place[place >= 0]] = 1
+        return chosen @ self.most.T
+
+    def full_scores(self, rows: np.ndarray) -> np.ndarray:
+        """The scores of ``rows`` for the wanted terms."""
+        size = self.row_size[rows]
+        at = expand(self.row_start[rows], size)
+        return np.bincount(np.repeat(np.arange(len(rows)), size), self.row_score[at] * self.wanted[self.row_term[at]], len(rows))
+
+    def search(self, terms: np.ndarray, bound: np.ndarray, own: np.ndarray, ids: np.ndarray, best: BestMatches, query: int) -> None:
+        rare = terms[self.place[terms] < 0]
+        at = expand(self.first[rare], self.first[rare + 1] - self.first[rare])
+        most = np.bincount(self.row[at], self.score[at], self.rows) + np.repeat(bound, BLOCK_ROWS)[: self.rows]
+        most *= 1 + ROUNDING
+        most[own] = 0
+        self.wanted[terms] = True
+        for first in (True, False):  # the most promising rows first: they raise the floor
+            rows = np.flatnonzero((most > 0) & (most >= best.floor(query)))
+            if first and len(rows) > FIRST_ROWS:
+                rows = rows[np.argpartition(most[rows], -FIRST_ROWS)[-FIRST_ROWS:]]
+            scores = self.full_scores(rows)
+            hits = np.flatnonzero((scores > 0) & (scores >= best.floor(query)))
+            best.add(query, ids[rows[hits]], scores[hits])
+            most[rows] = 0
+        self.wanted[terms] = False
 
 
 def search_block(docs: DataFrame, queries: QueryBlock, k: int, rows: int, mean_length: float) -> DataFrame:
@@ -128,8 +157,10 @@ def search_block(docs: DataFrame, queries: QueryBlock, k: int, rows: int, mean_l
         for batch in batches:
             ids = batch.column(0).to_numpy()
             shard = Shard(batch.column(1), queries.vocabulary, weight, mean_length)
-            for q, terms in enumerate(queries.terms):
-                shard.search(terms, np.flatnonzero(ids == queries.ids[q]), ids, best, q)
+            for a in range(0, len(queries.ids), QUERY_GROUP):
+                group = queries.terms[a : a + QUERY_GROUP]
+                for q, (terms, bound) in enumerate(zip(group, shard.bounds(group), strict=True), a):
+                    shard.search(terms, bound, np.flatnonzero(ids == queries.ids[q]), ids, best, q)
         yield best.rows(queries.ids)
 
     return docs.mapInArrow(search, MATCHES)

@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tablelearn.llm.hamming import nearest_vectors
-from tablelearn.llm.search import bm25_search
+from tablelearn.llm.nearest import BestMatches
+from tablelearn.llm.search import Shard, bm25_search, term_counts
 from tablelearn.llm.sentences import remove_repeated_passages
 
 
@@ -35,6 +37,26 @@ def test_bm25_equals_full_scoring(spark):
         assert out[q] == [(d, round(s, 9)) for d, s in best]
 
 
+def test_few_documents_are_scored(monkeypatch):
+    rng = random.Random(4)
+    common, rare = [f"c{i}" for i in range(600)], [f"r{i}" for i in range(5000)]
+    texts = pa.array([" ".join(rng.choices(common, k=60) + rng.sample(rare, 20)) for _ in range(3000)])
+    sets = [np.unique(words[i:j]) for _, words, at, _ in term_counts(texts) for i, j in zip(at[:-1], at[1:], strict=True)]
+    vocabulary, frequency = np.unique(np.concatenate(sets), return_counts=True)
+    shard = Shard(texts, vocabulary, np.log(1 + (3000 - frequency + 0.5) / (frequency + 0.5)), 80)
+    queries, scored, full_scores = [np.searchsorted(vocabulary, s) for s in sets[:50]], [], shard.full_scores
+    monkeypatch.setattr(shard, "full_scores", lambda rows: scored.append(len(rows)) or full_scores(rows))
+    best = BestMatches(50, 3)
+    for q, (terms, bound) in enumerate(zip(queries, shard.bounds(queries), strict=True)):
+        shard.search(terms, bound, np.array([q]), np.arange(3000), best, q)
+        shard.wanted[terms] = True
+        scores = full_scores(np.arange(3000))
+        shard.wanted[terms] = False
+        scores[q] = 0
+        assert best.ids[q].tolist() == np.lexsort((np.arange(3000), -scores))[:3].tolist()
+    assert sum(scored) < 0.2 * 50 * 3000
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 24)).astype(np.float32)
