@@ -3,8 +3,10 @@
 import random
 import re
 
+from tablelearn.llm import jaccard
 from tablelearn.llm.components import components
 from tablelearn.llm.jaccard import near_duplicate_groups
+from tablelearn.session import using
 
 
 def brute_force(docs, size=5, threshold=80):
@@ -68,6 +70,23 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_only_texts_of_candidates_are_shuffled(spark, tmp_path, monkeypatch, capsys):
+    docs, plans, write = corpus(2), [], jaccard.materialize
+
+    def planned(df, name):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return write(df, name)
+
+    monkeypatch.setattr(jaccard, "materialize", planned)
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as for large tables
+        rows = near_duplicate_groups(spark.read.parquet(f"{tmp_path}/docs")).collect()
+    joined = [plan for plan in plans if "text#" in plan and "Join" in plan]
+    assert joined and all("might_contain" in plan for plan in joined)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(docs)
+
+
 def test_components_of_chain_and_star(spark):
     chain = [(i, i + 1) for i in range(100, 110)]
     star = [(50, i) for i in (7, 60, 61, 62, 63)]
