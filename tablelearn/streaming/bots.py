@@ -62,49 +62,65 @@ class BotStream:
         return self.state.read("pending", commit), self.state.read("last", commit), commit["max_ts"]
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_event_lines(lines).persist()
+        parsed = parse_event_lines(lines).select(*EVENT_COLUMNS, "reason").persist()
         try:
             self.state.write(rejected_events(parsed), "rejects", batch_id)
-            new = valid_events(parsed).select(*EVENT_COLUMNS)
+            new = valid_events(parsed)
             pending, last, max_ts = self._previous(batch_id)
             if pending is not None:
                 new = pending.unionByName(new)
-            new = new.dropDuplicates(["seq"]).persist()
-            batch_max = new.agg(F.max(F.unix_seconds("ts"))).first()[0]
+            copies, batch_max = self._copies_and_latest(new)
+            if copies > 1:
+                new = new.dropDuplicates(["seq"])
             known = [v for v in (max_ts, batch_max) if v is not None]
             seen = max(known) if known else None
             cutoff = None if seen is None else seen - self.lateness
             self._decide(new, last, cutoff, batch_id, seen)
-            new.unpersist()
         finally:
             parsed.unpersist()
 
-    def _decide(self, pending: DataFrame, last: DataFrame | None, cutoff, batch_id, seen, final: bool = False) -> None:
-        if cutoff is None:
-            ready = pending
-            rest = pending.limit(0)
-        else:
-            ready = pending.where(F.unix_seconds("ts") <= cutoff)
-            rest = pending.where(F.unix_seconds("ts") > cutoff)
-        context = ready.withColumn("_new", F.lit(True))
+    @staticmethod
+    def _copies_and_latest(events: DataFrame) -> tuple[int, int | None]:
+        """How often the most repeated ``seq`` occurs, and the latest time in seconds.
+
+        Only these two columns move, so the lines themselves are shuffled to drop
+        copies only in a batch that has some.
+        """
+        lines = events.groupBy("seq").agg(F.count("*").alias("n"), F.max(F.unix_seconds("ts")).alias("latest"))
+        copies, latest = lines.agg(F.max("n"), F.max("latest")).first()
+        return copies or 0, latest
+
+    @staticmethod
+    def _by_user(pending: DataFrame, last: DataFrame | None) -> DataFrame:
+        """Pending events (``_new``) and each user's last decided one, laid out as the
+        rule reads them: by user and minute, in time order. Whatever is derived from a
+        kept copy then needs no further shuffle or sort of the lines."""
+        context = pending.withColumn("_new", F.lit(True))
         if last is not None:
             context = context.unionByName(last.withColumn("line", F.lit(None).cast("string")).withColumn("_new", F.lit(False)))
-        decided = previous_row(
-            context, keys=["uid"], order=["ts", "seq"], bucket=bots.time_bucket("ts"), carry=["action", "ts"]
-        ).withColumn("gap_ms", bots.gap_ms())
-        fast = bots.is_fast(F.col("gap_ms"), F.col("prev_action"), F.col("action"), self.threshold_ms, self.pairs)
-        flagged = decided.where(F.col("_new") & fast).select(*OUTPUT_COLUMNS)
-        self.state.write(flagged, "flagged", batch_id)
-        if final:
+        context = context.withColumn("_minute", bots.time_bucket("ts"))
+        return context.repartition("uid", "_minute").sortWithinPartitions("uid", "_minute", "ts", "seq")
+
+    def _decide(self, pending: DataFrame, last: DataFrame | None, cutoff, batch_id, seen, final: bool = False) -> None:
+        context = self._by_user(pending, last).persist()
+        try:
+            waits = F.lit(False) if cutoff is None else F.col("_new") & (F.unix_seconds("ts") > cutoff)
+            ready = context.where(~waits)
+            decided = previous_row(
+                ready, keys=["uid"], order=["ts", "seq"], bucket=F.col("_minute"), carry=["action", "ts"]
+            ).withColumn("gap_ms", bots.gap_ms())
+            fast = bots.is_fast(F.col("gap_ms"), F.col("prev_action"), F.col("action"), self.threshold_ms, self.pairs)
+            flagged = decided.where(F.col("_new") & fast).select(*OUTPUT_COLUMNS)
+            self.state.write(flagged, "flagged", batch_id)
+            if not final:
+                new_last = ready.groupBy("uid").agg(
+                    F.max_by(F.struct("ts", "seq", "action"), F.struct("ts", "seq")).alias("e")
+                ).select("uid", "e.ts", "e.seq", "e.action")
+                self.state.write(context.where(waits).select(*EVENT_COLUMNS), "pending", batch_id)
+                self.state.write(new_last, "last", batch_id)
             self.state.commit(batch_id, max_ts=seen)
-            return
-        last_rows = context.select("uid", "ts", "seq", "action")
-        new_last = last_rows.groupBy("uid").agg(
-            F.max_by(F.struct("ts", "seq", "action"), F.struct("ts", "seq")).alias("e")
-        ).select("uid", "e.ts", "e.seq", "e.action")
-        self.state.write(rest, "pending", batch_id)
-        self.state.write(new_last, "last", batch_id)
-        self.state.commit(batch_id, max_ts=seen)
+        finally:
+            context.unpersist()
 
     # -- the stream ------------------------------------------------------------------
 

@@ -62,6 +62,40 @@ def test_detect_bots_stream_query(spark, sf001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def _log_lines(spark, events):
+    """Made-up log lines for (seq, uid, time of day, action)."""
+    line = '{{"visit_id":"v1","uid":"{}","tstamp":"2026-03-08 {}","experiments":[],"action":"{}"}}'
+    return spark.createDataFrame([(seq, line.format(*event)) for seq, *event in events], "seq long, line string")
+
+
+def test_lines_that_come_again_count_once(spark, tmp_path):
+    stream = BotStream(spark, str(tmp_path / "state"))
+    first = [(1, "a", "10:00:00", "view"), (2, "a", "10:00:04", "search"), (2, "a", "10:00:04", "search"), (3, "b", "10:00:05", "view")]
+    stream.process(_log_lines(spark, first), 0)
+    stream.process(_log_lines(spark, [first[1], (4, "b", "10:00:59", "view"), (4, "b", "10:00:59", "search"), (5, "b", "10:01:01", "view")]), 1)
+    # The lines of the evening decide those of the morning.
+    stream.process(_log_lines(spark, [(6, "b", "23:00:00", "view")]), 2)
+    stream.process(_log_lines(spark, [(7, "b", "23:00:03", "view")]), 3)
+    stream.finish()
+    assert sorted((r.seq, r.gap_ms) for r in stream.result().collect()) == [(2, 4000), (5, 2000), (7, 3000)]
+
+
+def test_batch_lays_out_its_lines_once(spark, tmp_path):
+    """What a batch derives from its events reads one kept copy, without shuffling or sorting the lines again."""
+    stream, plans = BotStream(spark, str(tmp_path / "state")), {}
+    write = stream.state.write
+
+    def watched(df, name, batch_id):
+        df.collect()  # the plan is final once it has run
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name, batch_id)
+
+    stream.state.write = watched
+    stream.process(_log_lines(spark, [(1, "a", "10:00:00", "view"), (2, "a", "10:00:04", "view")]), 0)
+    lines = plans["flagged"].split("InMemoryTableScan")[0]  # from the output down to the first read
+    assert "Window" in lines and "Exchange" not in lines and "Sort " not in lines
+
+
 def test_index_stream_equals_upsert_across_restart(spark, sf01):
     from tablelearn.plans import indexing
     from tablelearn.session import read_table
