nb_classify_documents: count terms without a struct each, read the model less

Symptom: Training took most of the time, and the table of terms was read five times in one run.
Fix: Terms are emitted as plain strings with their position, which tells occurrences from distinct terms. The totals are taken while the table is written, and the terms that are not common are told by the list of common ones instead of by their weights.
Effect: at 1 GB of input CPU 680 -> 488 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.06 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 178 -> 178 MB; at 6 GB of input CPU 2891 -> 1940 s, shuffle 3.17 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 18.34 -> 18.19 GB, longest task 52 -> 26 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 292 -> 297 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.61 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 114 -> 114 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMON_TERMS = 10_000
@@ -50,15 +50,15 @@ def term_statistics(examples: DataFrame, labels: list[str], text: str = "text",
     """Per term: the texts that contain it (``df``) and its occurrences in each class.
 
     One pass and one shuffle, after partial sums. Every text emits its terms
-    as they come, and once more each, to count texts.
+    as they come, and after them each distinct one, to count texts.
     """
     terms = examples.select(label, text_terms(text).alias("_terms"))
-    seen = F.transform("_terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("texts")))
-    once = F.transform(F.array_distinct("_terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("texts")))
     # The outer generator keeps Spark from computing the arrays a second time in a filter.
-    rows = terms.select(label, F.inline_outer(F.concat(seen, once))).where("term is not null")
-    counts = [F.sum(F.when(F.col(label) == c, F.col("n")).otherwise(0)).alias(f"_n{i}") for i, c in enumerate(labels)]
-    return rows.groupBy("term").agg(F.sum("texts").alias("df"), *counts).select("term", "df", F.array(*[f"_n{i}" for i in range(len(labels))]).alias("counts"))
+    emitted = F.posexplode_outer(F.concat("_terms", F.array_distinct("_terms"))).alias("_at", "term")
+    rows = terms.select(label, F.size("_terms").alias("_size"), emitted).where("term is not null")
+    occurs = F.col("_at") < F.col("_size")
+    counts = F.array(*[F.count_if(occurs & (F.col(label) == c)) for c in labels])
+    return rows.groupBy("term").agg(F.count_if(~occurs).alias("df"), counts.alias("counts"))
 
 
 def train(examples: DataFrame, model_path: str, smoothing: float = 1.0, text: str = "text", label: str = "label") -> TextModel:
@@ -75,9 +75,12 @@ def train(examples: DataFrame, model_path: str, smoothing: float = 1.0, text: st
     labels, rows = sorted(texts, key=str.encode), sum(texts.values())
     idf = F.log(F.lit(rows + 1.0) / (F.col("df") + 1))
     terms = term_statistics(examples, labels, text, label).select("term", "df", idf.alias("idf"), F.transform("counts", lambda n: n * idf).alias("sums"))
-    terms.write.mode("errorifexists").parquet(f"{model_path}/terms")
+    # The totals are taken while the table is written, which saves reading it for them.
+    written = Observation()
+    totals = [F.coalesce(F.sum(F.get("sums", i)), F.lit(0.0)).alias(f"total{i}") for i in range(len(labels))]
+    terms.observe(written, F.count("*").alias("size"), *totals).write.mode("errorifexists").parquet(f"{model_path}/terms")
     terms = spark.read.parquet(f"{model_path}/terms")
-    size, *totals = terms.agg(F.count("*"), *[F.coalesce(F.sum(F.get("sums", i)), F.lit(0.0)) for i in range(len(labels))]).first()
+    size, totals = written.get["size"], [written.get[f"total{i}"] for i in range(len(labels))]
     classes = [
         TextClass(c, texts[c], math.log(texts[c] + smoothing) - math.log(rows + len(labels) * smoothing), math.log(total + size * smoothing) if size else 0.0)
         for c, total in zip(labels, totals, strict=True)
@@ -105,10 +108,10 @@ def predict(model: TextModel, docs: DataFrame, key: str, text: str = "text", com
     weights = model.terms.select("term", "idf", *[(F.col("idf") * F.get("weights", i)).alias(f"_w{i}") for i in range(n)])
     common = model.terms.orderBy(F.desc("df"), "term").limit(common_terms).select("term")
     found = docs.select(key, F.explode_outer(text_terms(text)).alias("term")).where("term is not null")
-    near = found.join(F.broadcast(weights.join(F.broadcast(common), "term")), "term", "left")
-    far = near.where("idf is null").select(key, "term").join(weights, "term")
+    near = found.join(F.broadcast(weights.join(F.broadcast(common), "term")), "term")
+    far = found.join(F.broadcast(common), "term", "left_anti").join(weights, "term")
     sums = ["idf", *[f"_w{i}" for i in range(n)]]
-    totals = near.where("idf is not null").select(key, *sums).union(far.select(key, *sums)).groupBy(key).agg(*[F.sum(s).alias(s) for s in sums])
+    totals = near.select(key, *sums).union(far.select(key, *sums)).groupBy(key).agg(*[F.sum(s).alias(s) for s in sums])
     mass = F.coalesce("idf", F.lit(0.0))
     scores = F.array(*[F.lit(c.log_prior) + F.coalesce(f"_w{i}", F.lit(0.0)) - mass * c.log_total for i, c in enumerate(model.classes)])
     scored = docs.join(totals, key, "left").withColumn("_scores", scores)

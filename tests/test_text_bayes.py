@@ -50,6 +50,28 @@ def test_common_terms_do_not_gather(spark, tmp_path):
     assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_scoring_reads_the_model_for_common_terms_once(spark, tmp_path):
+    """Three reads of the terms: to find the common ones, for their weights and for those of the others."""
+    model = text_bayes.train(spark.createDataFrame(EXAMPLES, "label string, text string"), str(tmp_path / "model"))
+    scored = text_bayes.predict(model, spark.createDataFrame(list(enumerate(TEXTS)), "id long, text string"), "id", common_terms=2)
+    scored.collect()  # the plan is final once it has run
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 3
+
+
+def test_training_texts_without_terms(spark, tmp_path):
+    """Only the number of texts in each class counts then."""
+    model = text_bayes.train(spark.createDataFrame([("a", None), ("b", "-"), ("b", "")], "label string, text string"), str(tmp_path / "model"))
+    found = text_bayes.predict(model, spark.createDataFrame([(1, "x"), (1, None)], "id long, text string"), "id").collect()
+    assert [(r.prediction, round(r.log_score, 12)) for r in found] == [("b", round(math.log(3 / 5), 12))] * 2
+
+
+def test_texts_that_share_a_key_are_scored_together(spark, tmp_path):
+    model = text_bayes.train(spark.createDataFrame(EXAMPLES, "label string, text string"), str(tmp_path / "model"))
+    score = lambda rows: [r.log_score for r in text_bayes.predict(model, spark.createDataFrame(rows, "id long, text string"), "id", common_terms=1).collect()]
+    assert score([(1, "x y"), (1, "z")]) == pytest.approx(score([(2, "x y z")]) * 2)
+
+
 def test_training_needs_rows(spark, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         text_bayes.train(spark.createDataFrame([], "label string, text string"), str(tmp_path / "model"))
